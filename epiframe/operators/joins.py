@@ -48,3 +48,15 @@ def stack_sources(frames: Mapping[str, DataFrame], key: str, value: str) -> Data
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def beside(rows: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Append the columns of a single-row global aggregate to every row.
+
+    ``one_row`` must be an ungrouped aggregate, so it holds exactly one row
+    and is safe to broadcast; each row of ``rows`` gains its values and
+    nothing fans out.
+    """
+    return (rows.withColumn("_one", F.lit(1))
+                .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one", "inner")
+                .drop("_one"))

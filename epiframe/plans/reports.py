@@ -16,23 +16,12 @@ from pyspark.sql import functions as F
 from epiframe.functions.columns import finite_or_null, round_half_even, safe_rate
 from epiframe.operators.aggregates import sum_or_zero, token_counts
 from epiframe.operators.filters import filter_date_range
+from epiframe.operators.joins import beside
 from epiframe.operators.ranking import cap_rows, check_range, first_rows, slice_order
 from epiframe.operators.requests import Countries, requested_names, restrict
 from epiframe.operators.series import latest_per_key
 
 
-def beside(rows: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Append the columns of a single-row global aggregate to every row.
-
-    ``one_row`` is an ungrouped aggregate, so it holds exactly one row and
-    is safe to broadcast; each row of ``rows`` gains its values and nothing
-    fans out.
-    """
-    return (rows.withColumn("_one", F.lit(1))
-                .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one", "inner")
-                .drop("_one"))
-
-
 def with_slice_size(rows: DataFrame, slice_df: DataFrame, name: str) -> DataFrame:
     """Attach the slice's row count to every row of ``rows``."""
     return beside(rows, slice_df.agg(F.count("*").alias(name)))
