@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from epiframe.operators.requests import requested_names
+from epiframe.operators.requests import every_name, requested_names
 from epiframe.plans.cases import every_country
 
 # Every reported date lies in this range; jobs that take one cover it whole.
@@ -17,6 +17,9 @@ YEAR = 2021
 
 
 def all_countries(*frames: tuple[DataFrame, str]) -> DataFrame:
-    """Request frame naming every country stored in the given columns."""
+    """Request frame naming every country stored in the given columns.
+
+    Restrict only the given tables with it (see ``every_name``).
+    """
     source = every_country(*frames)
-    return requested_names(source.sparkSession, source)
+    return every_name(requested_names(source.sparkSession, source))

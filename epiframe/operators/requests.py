@@ -26,6 +26,9 @@ REQUEST_SCHEMA = T.StructType([
 
 Countries = Iterable[str] | DataFrame | None
 
+# Marker column of a request naming every country its source tables name.
+EVERY = "_every_name"
+
 
 def clean_names(names: Iterable[str] | None) -> list[str]:
     """Trim each name and drop blanks and nulls, keeping list order."""
@@ -43,7 +46,8 @@ def requested_names(spark: SparkSession, countries: Countries) -> DataFrame | No
         return None
     if isinstance(countries, DataFrame):
         if {"country", "name_key", "position"} <= set(countries.columns):
-            return countries.select("country", "name_key", "position")
+            keep = [c for c in ("country", "name_key", "position", EVERY) if c in countries.columns]
+            return countries.select(*keep)
         return _names_from_frame(countries)
     names = clean_names(countries)
     first: dict[str, str] = {}
@@ -93,6 +97,15 @@ def names_in(df: DataFrame, column: str) -> DataFrame:
     return df.select(F.col(column).alias("country"))
 
 
+def every_name(request: DataFrame) -> DataFrame:
+    """Mark a request built from every name stored in some tables.
+
+    Only restrict those same tables with it: ``restrict`` then filters rows
+    instead of joining them to the request.
+    """
+    return request.withColumn(EVERY, F.lit(True))
+
+
 def restrict(df: DataFrame, column: str, request: DataFrame | None) -> DataFrame:
     """Keep rows whose ``column`` equals a requested name ignoring case.
 
@@ -104,5 +117,12 @@ def restrict(df: DataFrame, column: str, request: DataFrame | None) -> DataFrame
     """
     if request is None:
         return df
+    if EVERY in request.columns:
+        # The request holds the trimmed form of every name stored in the
+        # tables it was built from, so for those tables a stored name matches
+        # exactly when it is already trimmed and not blank: a row filter, with
+        # no join and no second pass over the names.
+        c = F.col(column)
+        return df.filter(c.isNotNull() & (c != "") & (c == trim_ws(c)))
     keys = request.select("name_key")
     return df.join(keys, F.upper(df[column]) == keys["name_key"], "left_semi")

@@ -264,6 +264,13 @@ def predict_infections(case_series: DataFrame, countries: Countries = None,
     """
     h = check_range("days_ahead", days_ahead, 1, 30)
     daily, request = confirmed_series(case_series, countries)
+    # The series are small in bytes but costly to fit, so adaptive execution
+    # would coalesce them into a few tasks; an explicit partition count keeps
+    # one slot per core busy.  The grouping reuses this hash partitioning.
+    spark = case_series.sparkSession
+    slots = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    daily = daily.repartition(slots, "name_key")
     out = daily.groupBy("name_key").applyInPandas(forecast_group(h), FORECAST_SCHEMA)
     if request is not None:
         out = out.join(request.select("name_key", "country"), "name_key", "inner")
