@@ -19,7 +19,7 @@ from epiframe.functions.columns import finite_or_null, round_half_even, safe_rat
 from epiframe.operators.aggregates import bucket_mean, ols_slope, pearson, sum_or_zero
 from epiframe.operators.filters import as_date, filter_date_range, filter_year
 from epiframe.operators.ranking import check_range
-from epiframe.operators.requests import Countries, requested_names, restrict
+from epiframe.operators.requests import EVERY, Countries, requested_names, restrict
 from epiframe.operators.series import collapse_daily_max, cumulative_to_daily
 
 CASE_TYPES = ("cases", "confirmed", "deaths", "recovered")
@@ -145,7 +145,11 @@ def mortality_by_country(case_series: DataFrame, country_stats: DataFrame, year:
     """
     base = mortality_base(case_series, country_stats, year)
     request = requested_names(_spark(case_series), countries)
-    if request is not None:
+    if request is not None and EVERY in request.columns:
+        # Every name of the case series is requested: a filter, no join.
+        rows = restrict(base, "country", request).withColumn(
+            "position", F.lit(None).cast("int"))
+    elif request is not None:
         rows = base.join(request.select("name_key", "position"),
                          F.upper(base["country"]) == F.col("name_key"), "inner")
     else:
