@@ -102,23 +102,31 @@ def source_comparison_summary(case_series, ecdc, who, vacc, travel, countries: C
 
 
 def source_availability(case_series, ecdc, who, vacc, travel, countries: Countries,
-                        start, end) -> DataFrame:
-    """Requested countries covered by each of the five sources (always five rows)."""
+                        start, end, count_empty: bool = False) -> DataFrame:
+    """Requested countries covered by each of the five sources (always five rows).
+
+    A source covers a country when it has matching rows.  With
+    ``count_empty=True`` the WHO and notice sources count every requested
+    country, as a row count that is never missing would.
+    """
     b = comparison_base(case_series, ecdc, who, vacc, travel, countries, start, end)
+    every = F.count("*")
     counts = b.agg(
         F.count_if(F.col("jhu_max_cases").isNotNull()).alias("jhu"),
         F.count_if(F.col("_ecdc_rows") > 0).alias("ecdc"),
-        F.count_if(F.col("who_reports_count") > 0).alias("who"),
+        (every if count_empty else F.count_if(F.col("who_reports_count") > 0)).alias("who"),
         F.count_if(F.col("_vaccination_rows") > 0).alias("vaccination"),
-        F.count_if(F.col("restrictions_total_restrictions") > 0).alias("restrictions"))
+        (every if count_empty else F.count_if(F.col("restrictions_total_restrictions") > 0))
+        .alias("restrictions"))
     return counts.unpivot([], list(SOURCES), "source", "countries_with_data").select(
         "source", F.col("countries_with_data").cast("long").alias("countries_with_data"))
 
 
 def source_quality(case_series, ecdc, who, vacc, travel, countries: Countries,
-                   start, end) -> DataFrame:
+                   start, end, count_empty: bool = False) -> DataFrame:
     """Coverage percentage, rating and advice per source."""
-    avail = source_availability(case_series, ecdc, who, vacc, travel, countries, start, end)
+    avail = source_availability(case_series, ecdc, who, vacc, travel, countries, start, end,
+                                count_empty)
     request = requested_names(case_series.sparkSession, countries)
     n = request.agg(F.count("*").alias("_n"))
     p = F.when(F.col("_n") > 0,
@@ -131,9 +139,9 @@ def source_quality(case_series, ecdc, who, vacc, travel, countries: Countries,
 
 
 def overall_quality(case_series, ecdc, who, vacc, travel, countries: Countries,
-                    start, end) -> DataFrame:
+                    start, end, count_empty: bool = False) -> DataFrame:
     """Mean of the five rounded coverages, with a rating and a completeness level."""
-    q = source_quality(case_series, ecdc, who, vacc, travel, countries, start, end)
+    q = source_quality(case_series, ecdc, who, vacc, travel, countries, start, end, count_empty)
     a = q.agg(F.avg("coverage_percentage").alias("a"))
     return a.select(
         round_half_even("a", 2).alias("average_coverage"),

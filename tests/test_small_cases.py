@@ -210,3 +210,26 @@ def test_case_variants_join_only_ignoring_case(spark):
     rows = [("Aland", D(2021, 1, 1), "Deaths", 0), ("Aland", D(2021, 1, 2), "Deaths", 5)]
     stats = spark.createDataFrame([("aland", 1000.0, 100000, None)], COUNTRY_STATS)
     assert cases.mortality_base(_cases(spark, rows), stats, 2021).count() == 0
+
+
+def test_source_quality_ratings_and_count_empty(spark):
+    names = ["A", "B", "C", "D", "E"]
+    ts = dt.datetime(2021, 6, 1)
+    c = spark.createDataFrame([(n, None, D(2021, 1, 1), "Confirmed", 5, ts) for n in names],
+                              CASE_SERIES)
+    e = spark.createDataFrame([(n, D(2021, 1, 1), 1, 1, 1, 1, 100) for n in names[:4]],
+                              ECDC_GLOBAL)
+    w = spark.createDataFrame([(n, D(2021, 1, 1), 1, 1, 1, 1, None, 0) for n in names[:3]],
+                              WHO_REPORTS)
+    v = spark.createDataFrame([(n, D(2021, 1, 1)) + (1,) * 4 + (1.0,) * 4 + ("V",)
+                               for n in names[:2]], VACCINATIONS)
+    t = spark.createDataFrame([], TRAVEL_RESTRICTIONS)
+    args = (c, e, w, v, t, names, "2021-01-01", "2021-12-31")
+    q = {r.source: (r.coverage_percentage, r.quality_rating)
+         for r in comparison.source_quality(*args).collect()}
+    assert q == {"jhu": (100.0, "excellent"), "ecdc": (80.0, "good"), "who": (60.0, "fair"),
+                 "vaccination": (40.0, "poor"), "restrictions": (0.0, "very_poor")}
+    o = comparison.overall_quality(*args).first()
+    assert (o.average_coverage, o.rating, o.data_completeness) == (56.0, "poor", "low")
+    o = comparison.overall_quality(*args, count_empty=True).first()
+    assert (o.average_coverage, o.rating, o.data_completeness) == (84.0, "good", "high")
