@@ -10,6 +10,7 @@ from epiframe.llm.simhash import one_per_group
 
 def test_every_stage_takes_effect_and_keeps_most(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    docs = docs.unionByName(docs.limit(1).withColumn("text", F.lit("1234 5678")).withColumn("doc_id", F.lit(-1).cast("long")))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, sf001)
         assert kept.schema == docs.schema
