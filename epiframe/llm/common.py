@@ -51,3 +51,8 @@ def broadcast_if_small(table: DataFrame, most: int = 1_000_000) -> DataFrame:
     A larger one is returned as it is and joined by a shuffle.
     """
     return F.broadcast(table) if table.count() <= most else table
+
+
+def byte_words(text: str | None) -> list[bytes]:
+    """The text's words as UTF-8, A-Z lower-cased; bytes know only ASCII letters and white space."""
+    return (text or "").encode().lower().split()

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm.common import broadcast_if_small, read_table, stored
+from epiframe.llm.common import broadcast_if_small, byte_words, read_table, stored
 from epiframe.llm.components import component_ids, join_sets
 
 # Fingerprints compared by one task at a time; larger sets are dealt out in parts.
@@ -38,7 +38,7 @@ def fingerprint(text: str | None, width: int = 4) -> int:
     it, repeats counted.  A text of fewer than ``width`` words is one shingle;
     one without words, or null, has fingerprint 0.
     """
-    words = (text or "").encode().lower().split()  # bytes: ASCII letters and white space only
+    words = byte_words(text)
     if not words:
         return 0
     joined = b" ".join(words)
