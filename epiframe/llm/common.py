@@ -46,7 +46,7 @@ def fold(key: Column, parts: int) -> Column:
 
 
 def broadcast_if_small(table: DataFrame, most: int = 1_000_000) -> DataFrame:
-    """Mark a stored table for broadcast if it has at most ``most`` narrow rows.
+    """Mark a stored table of narrow rows for broadcast if it has at most ``most`` of them.
 
     A larger one is returned as it is and joined by a shuffle.
     """

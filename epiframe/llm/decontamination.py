@@ -57,9 +57,9 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
     items shorter than every mask; an item shorter than the window can be
     missed if words of it are substituted.
     """
-    items = benchmark.where("text is not null").select("item_id", F.filter(
+    items = stored(benchmark.where("text is not null").select("item_id", F.filter(
         F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "").alias("w")).select(
-        "item_id", F.transform("w", lambda w: F.xxhash64(w)).alias("item"))
+        "item_id", F.transform("w", lambda w: F.xxhash64(w)).alias("item")), "items")
     wanted = stored(items.select("item_id", F.explode(seeds(F.col("item"), masks)).alias("s")).select(
         F.col("s.seed").alias("seed"), "item_id", F.col("s.at").alias("item_at")), "seeds")
     keyed = docs.where("text is not null").select("text", F.xxhash64("text").alias("text_key"))
@@ -69,10 +69,10 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
     hits = stored(found.join(broadcast_if_small(wanted), "seed").select(
         "text_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "hits")
     suspects = broadcast_if_small(stored(hits.select("text_key").distinct(), "suspects"))
-    texts = keyed.join(suspects, "text_key", "left_semi").dropDuplicates(["text_key"]).select(
-        "text_key", word_hashes(F.col("text")).alias("w"))
+    texts = keyed.join(suspects, "text_key", "left_semi").select("text_key", word_hashes(F.col("text")).alias("w"))
     share = F.ceil(F.least(F.lit(window), F.size("item")) * agree - 1e-9)
-    return (hits.join(items, "item_id").join(texts, "text_key")
+    # Small hits go to the texts, so texts stay where they were read.
+    return (texts.join(broadcast_if_small(hits), "text_key").join(broadcast_if_small(items, 100_000), "item_id")
             .withColumn("matched", best_overlap(F.col("w"), F.col("item"), F.col("shift"), window))
             .where(F.col("matched") >= share)
             .groupBy("text_key", "item_id").agg(F.max("matched").alias("matched")))
