@@ -1,7 +1,7 @@
 """A small causal self-attention model over subword ids, trained and run in NumPy.
 
 One attention layer looks back over the nearest pieces.  Its output weighs a
-hundred or so distributions over the vocabulary, whose mixture is the prediction.
+few dozen distributions over the vocabulary, whose mixture is the prediction.
 A mixture needs only the next piece's entry of each distribution, not a sum
 over the vocabulary, which keeps scoring cheap.
 """
@@ -13,8 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 
 # Each window scores FRESH pieces and repeats the BEFORE pieces ahead of them as context.
-FRESH, BEFORE = 32, 16
-WIDTH, PARTS = 16, 128
+FRESH, BEFORE = 16, 8
+WIDTH, PARTS = 16, 64
 MASKED = -1e4
 
 
@@ -37,7 +37,8 @@ def windows(length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Attention:
     """Tables have a row per piece and a last one for places outside the text.
 
-    Keys carry one more column, a weight of their own, which masks those places.
+    Keys carry one more column, a weight of their own, which masks those places;
+    queries have a constant 1 against it.
     """
 
     query: np.ndarray
@@ -59,9 +60,18 @@ class Attention:
         key[-1] = 0
         key[-1, -1] = MASKED
         mixture = usual[:, None] * np.exp(rng.normal(0, 1, (n - 1, PARTS)))
-        return cls(draw(n, WIDTH), key, draw(n, WIDTH), draw(n, WIDTH), np.zeros(BEFORE + FRESH, np.float32),
+        query = draw(n, WIDTH + 1)
+        query[:, -1] = 1
+        return cls(query, key, draw(n, WIDTH), draw(n, WIDTH), np.zeros(BEFORE + FRESH, np.float32),
                    draw(WIDTH, PARTS), np.zeros(PARTS, np.float32), (mixture / mixture.sum(axis=0)).astype(np.float32))
 
+    def spread(self, small: np.ndarray, others: np.ndarray, usual: np.ndarray) -> Attention:
+        """Tables for the whole vocabulary; ``others`` share one row, split by their usual shares in the mixture."""
+        row = np.append(small, len(self.own) - 1)
+        mixture = self.mixture[small]
+        mixture[others] *= (usual[others] / max(usual[others].sum(), 1e-300))[:, None].astype(np.float32)
+        return Attention(self.query[row], self.key[row], self.value[row], self.own[row], self.near, self.out, self.bias, mixture)
+
     def distance(self) -> np.ndarray:
         """Weight of each key for each query by how far back it lies; later keys are masked."""
         back = np.arange(BEFORE, BEFORE + FRESH)[:, None] - np.arange(BEFORE + FRESH)
@@ -69,37 +79,35 @@ class Attention:
 
     def look(self, pieces: np.ndarray) -> tuple:
         """Attention of the fresh places of each window, and what they see."""
-        query = self.query[pieces[:, BEFORE:]]
-        key, value = self.key[pieces], self.value[pieces]
-        weight = query @ key[:, :, :-1].transpose(0, 2, 1)
-        weight += key[:, None, :, -1]
+        fresh = pieces[:, BEFORE:]
+        query, key, value = self.query[fresh], self.key[pieces], self.value[pieces]
+        weight = query @ key.transpose(0, 2, 1)
         weight += self.distance()
-        np.clip(weight, MASKED, 60, out=weight)
+        np.minimum(weight, 60, out=weight)
         np.exp(weight, out=weight)
         total = weight.sum(axis=2, keepdims=True) + np.float32(1e-30)
-        return query, key, value, weight, total, self.own[pieces[:, BEFORE:]] + (weight @ value) / total
+        return query, key, value, weight, total, self.own[fresh] + (weight @ value) / total
 
     def predict(self, seen: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Share of each distribution, its entry for the next piece, and the mixture's probability."""
-        part = seen @ self.out + self.bias
-        np.exp(np.clip(part, -60, 60, out=part), out=part)
-        part /= part.sum(axis=1, keepdims=True)
+        """Weight of each distribution, its entry for the next piece, and the mixture's probability."""
+        part = seen @ self.out
+        part += self.bias
+        np.exp(np.minimum(part, 60, out=part), out=part)
         entry = self.mixture[following]
-        return part, entry, np.einsum("ij,ij->i", part, entry)
+        return part, entry, np.einsum("ij,ij->i", part, entry) / part.sum(axis=1)
 
-    def log10(self, pieces: np.ndarray, following: np.ndarray, length: np.ndarray, rows: int = 1024) -> np.ndarray:
+    def log10(self, pieces: np.ndarray, following: np.ndarray, length: np.ndarray, rows: int = 256) -> np.ndarray:
         """Log10 probability of each sequence: ``following[i]`` comes after ``pieces[i]``."""
         place, owner = windows(length)
         pieces = np.append(pieces, len(self.own) - 1)
-        out = np.zeros(len(length))
+        chance = np.empty(len(following))
         for i in range(0, len(place), rows):
             at = place[i:i + rows]
             fresh = at[:, BEFORE:]
             real = fresh >= 0
-            seen = self.look(pieces[at])[-1][real]
-            chance = np.log10(self.predict(seen, following[fresh[real]])[2].astype(np.float64))
-            out += np.bincount(np.repeat(owner[i:i + rows], real.sum(axis=1)), chance, len(length))
-        return out
+            fresh = fresh[real]
+            chance[fresh] = self.predict(self.look(pieces[at])[-1][real], following[fresh])[2]
+        return np.bincount(np.repeat(np.arange(len(length)), length), np.log10(chance), len(length))
 
 
 def _row_sums(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -113,13 +121,20 @@ def _row_sums(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 
 def train(pieces: np.ndarray, following: np.ndarray, length: np.ndarray, usual: np.ndarray,
-          passes: int = 3, rows: int = 64, rate: float = 0.02, seed: int = 11) -> Attention:
+          passes: int = 6, rows: int = 128, rate: float = 0.03, seed: int = 11) -> Attention:
     """Fit a model to sequences of pieces below ``len(usual)``.
 
     The network takes Adam steps; the distributions are re-estimated from the
     shares they had in predicting each piece, leaning towards ``usual``.
     """
     rng = np.random.default_rng(seed)
+    # Only pieces of the sample need tables while training; the others stand together as one.
+    seen_pieces = np.unique(np.concatenate([pieces, following]))
+    others = np.setdiff1d(np.arange(len(usual)), seen_pieces)
+    small = np.full(len(usual), len(seen_pieces))
+    small[seen_pieces] = np.arange(len(seen_pieces))
+    everything, usual = usual, np.append(usual[seen_pieces], usual[others].sum())
+    pieces, following = small[pieces], small[following]
     model = Attention.start(usual, rng)
     names = ("query", "key", "value", "own", "near", "out", "bias")
     mean = {n: np.zeros_like(getattr(model, n)) for n in names}
@@ -139,6 +154,7 @@ def train(pieces: np.ndarray, following: np.ndarray, length: np.ndarray, usual:
             weight = weight / total
             target = following[at[:, BEFORE:][real]]
             part, entry, chance = model.predict(seen[real], target)
+            part /= part.sum(axis=1, keepdims=True)
             share = part * entry / chance[:, None]
             credit += _row_sums(target, share, len(usual))
             off = (part - share) / len(target)
@@ -146,10 +162,10 @@ def train(pieces: np.ndarray, following: np.ndarray, length: np.ndarray, usual:
             at_seen[real] = off @ model.out.T
             at_weight = at_seen @ value.transpose(0, 2, 1)
             at_weight = weight * (at_weight - (weight * at_weight).sum(axis=2, keepdims=True))
-            at_key = np.concatenate([at_weight.transpose(0, 2, 1) @ query, at_weight.sum(axis=1)[:, :, None]], axis=2)
+            at_key = at_weight.transpose(0, 2, 1) @ query
             n, fresh = len(usual) + 1, window[:, BEFORE:].ravel()
             slope = {
-                "query": _row_sums(fresh, (at_weight @ key[:, :, :-1]).reshape(-1, WIDTH), n),
+                "query": _row_sums(fresh, (at_weight @ key).reshape(-1, WIDTH + 1), n),
                 "key": _row_sums(window.ravel(), at_key.reshape(-1, WIDTH + 1), n),
                 "value": _row_sums(window.ravel(), (weight.transpose(0, 2, 1) @ at_seen).reshape(-1, WIDTH), n),
                 "own": _row_sums(fresh, at_seen.reshape(-1, WIDTH), n),
@@ -157,6 +173,7 @@ def train(pieces: np.ndarray, following: np.ndarray, length: np.ndarray, usual:
                                     BEFORE + FRESH).astype(np.float32),
                 "out": seen[real].T @ off, "bias": off.sum(axis=0)}
             slope["key"][-1] = 0
+            slope["query"][:, -1] = 0
             step += 1
             for name in names:
                 mean[name] += 0.1 * (slope[name] - mean[name])
@@ -167,4 +184,4 @@ def train(pieces: np.ndarray, following: np.ndarray, length: np.ndarray, usual:
                 lean = 0.02 * credit.sum(axis=0) + 1
                 model.mixture = ((credit + lean * usual[:, None]) / (credit.sum(axis=0) + lean)).astype(np.float32)
                 credit *= 0.9
-    return model
+    return model.spread(small, others, everything)

@@ -28,9 +28,9 @@ from epiframe.llm.common import byte_words, fold, read_table, stored
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words whose counts every task holds; rarer words are looked up by a join.
-HEAD = 1 << 16
+HEAD = 1 << 17
 # Characters scored together, and distinct words remembered by a task: both bound memory.
-CHUNK, REMEMBERED = 4_000_000, 500_000
+CHUNK, REMEMBERED = 2_000_000, 400_000
 
 
 @lru_cache(maxsize=1)
@@ -44,33 +44,34 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-class Words:
+class Words(dict):
     """Numbers words as they appear, with the subword pieces of each."""
 
     def __init__(self, ranks: bytes):
+        super().__init__()
         self.encode = _encoding(ranks).encode_ordinary
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[bytes, int] = {}
-        self.words: list[bytes] = []
+        self.clear()
         self.pool, self.size = array("i"), array("i")
 
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        pieces = self.encode(" " + word.decode())
+        self.pool.extend(pieces)
+        self.size.append(len(pieces))
+        return number
+
     def numbers(self, words: list[bytes]) -> np.ndarray:
-        known = self.number
-        for word in set(words).difference(known):
-            known[word] = len(known)
-            self.words.append(word)
-            pieces = self.encode(" " + word.decode())
-            self.pool.extend(pieces)
-            self.size.append(len(pieces))
-        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
     def pieces(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pieces of the numbered words in order, and how many each word has."""
-        pool, size = np.array(self.pool, np.int64), np.array(self.size, np.int64)
-        start, size = (np.cumsum(size) - size)[numbers], size[numbers]
-        return pool[np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)], size
+        pool, size = np.array(self.pool, np.int32), np.array(self.size, np.int32)
+        start, size = (np.cumsum(size, dtype=np.int32) - size)[numbers], size[numbers]
+        shift = start - np.cumsum(size, dtype=np.int32) + size
+        return pool[np.arange(size.sum(), dtype=np.int32) + np.repeat(shift, size)], size
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -93,6 +94,18 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent(words: DataFrame, most: int) -> int:
+    """The lowest count that at most ``most`` words reach, to within an eighth of a power of two."""
+    step = F.floor(F.log2("n") * 8).alias("step")
+    held, lowest = 0, 1 << 62
+    for r in sorted(words.groupBy(step).agg(F.count("*").alias("words"), F.min("n").alias("n")).collect(), reverse=True):
+        held += r["words"]
+        if held > most:
+            break
+        lowest = r["n"]
+    return lowest
+
+
 def piece_counts(words: DataFrame, ranks: bytes) -> dict[int, int]:
     """Occurrences of each subword piece, from ``words(word, n)``; as many rows as the vocabulary at most."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -111,7 +124,7 @@ def piece_counts(words: DataFrame, ranks: bytes) -> dict[int, int]:
     return {r["piece"]: r["n"] for r in counted.collect()}
 
 
-def learn_attention(docs: DataFrame, n_docs: int, words: DataFrame, ranks: bytes, rows: int = 2000, span: int = 256) -> Attention:
+def learn_attention(docs: DataFrame, n_docs: int, words: DataFrame, ranks: bytes, rows: int = 4000, span: int = 256) -> Attention:
     """Train on spans of at most ``span`` pieces from about ``rows`` documents, chosen by a hash of their id."""
     end = len(_encoding(ranks)._mergeable_ranks)
     usual = np.full(end + 1, 0.5)
@@ -152,14 +165,15 @@ def _scorer(model: Attention, ranks: bytes, head: dict[bytes, int]):
         before = np.insert(pieces, stop - length, end)
         after = np.insert(pieces, stop, end)
 
+        words = np.array(list(known), object)
         used = np.unique(flat)
-        often = np.zeros(len(known.words))
-        often[used] = [head.get(known.words[i], 0) for i in used]
+        often = np.zeros(len(words))
+        often[used] = [head.get(w, 0) for w in words[used]]
+        rare = used[often[used] == 0]
+        hashes = np.zeros(len(words), np.int64)
+        hashes[rare] = np.array([xxhash.xxh64_intdigest(w, 42) for w in words[rare]], np.uint64).view(np.int64)
         often = often[flat]
         rare = flat[often == 0]
-        used = np.unique(rare)
-        hashes = np.zeros(len(known.words), np.int64)
-        hashes[used] = np.array([xxhash.xxh64_intdigest(known.words[i], 42) for i in used], np.uint64).view(np.int64)
         return pd.DataFrame({
             "score": model.log10(before, after, length + 1), "n_words": count,
             "n_head": np.bincount(owner[often > 0], minlength=len(texts)),
@@ -175,7 +189,7 @@ def _scorer(model: Attention, ranks: bytes, head: dict[bytes, int]):
             for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(parts)) + 1):
                 if len(part):
                     out.append(score([texts.iloc[i] for i in part], known))
-                if len(known.words) > REMEMBERED:
+                if len(known) > REMEMBERED:
                     known.forget()
             yield pd.concat(out, ignore_index=True) if out else pd.DataFrame(
                 columns=["score", "n_words", "n_head", "head", "rare"])
@@ -199,14 +213,15 @@ def scored_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     n_docs = learned.count()
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, smooth = total + n_docs, 0.5 * (kinds + (n_docs > 0) + 1)
-    head = {r["word"].encode(): r["n"] for r in words.orderBy(F.desc("n"), "word").limit(HEAD).collect()}
+    often = F.col("n") >= frequent(words, HEAD)
+    head = {r["word"].encode(): r["n"] for r in words.where(often).collect()}
     model = learn_attention(learned, n_docs, words, ranks)
 
     found = _scorer(model, ranks, head)("text")
     scored = stored(docs.select("doc_id", "held_out", found.alias("s")).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "s.*"), "scored")
     # A rare word was counted as unseen; add what its own count makes up.
-    rare = words.where(F.col("n") <= min(head.values(), default=0)).select(F.xxhash64("word").alias("word"), "n")
+    rare = words.where(~often).select(F.xxhash64("word").alias("word"), "n")
     made_up = scored.select("row", F.explode("rare").alias("word")).join(rare, "word").groupBy("row").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10((F.col("n") + 0.5) / 0.5)).alias("more"))
     one_more = F.lit(int(n_docs > 0))

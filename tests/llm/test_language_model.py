@@ -37,7 +37,7 @@ def test_scores_equal_attention_written_out():
         for t in range(length[k]):
             context = range(max(0, t // FRESH * FRESH - BEFORE), t + 1)
             q = model.query[pieces[start + t]]
-            w = np.array([math.exp(q @ model.key[pieces[start + s], :-1] + model.key[pieces[start + s], -1] + model.near[t - s])
+            w = np.array([math.exp(q @ model.key[pieces[start + s]] + model.near[t - s])
                           for s in context])
             seen = model.own[pieces[start + t]] + w @ model.value[pieces[start:][context]] / w.sum()
             part = np.exp(seen @ model.out + model.bias)
