@@ -25,36 +25,39 @@ WORD = re.compile(r"[^\W\d_]+")
 BITS, LENGTHS = 18, (1, 2, 3, 4)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 # Characters scored together, which bounds memory.
-CHUNK = 4_000_000
+CHUNK = 2_000_000
 
 
 def _powers(x: np.uint64, n: int) -> np.ndarray:
     return np.concatenate([[np.uint64(1)], np.cumprod(np.full(n, x), dtype=np.uint64)])
 
 
-def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed features of every word: (feature, word) pairs, as two arrays."""
+def word_features(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashed features of every word, one kind at a time: arrays of (feature, word) pairs."""
     text = "".join(f"<{w}>" for w in words)
     code = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
     length = np.array([len(w) + 2 for w in words])
-    word = np.repeat(np.arange(len(words)), length)
-    feature, owner = [], []
+    word = np.repeat(np.arange(len(words), dtype=np.int32), length)
+
+    def slot(hashed: np.ndarray) -> np.ndarray:
+        hashed ^= hashed >> np.uint64(29)
+        hashed *= BASE
+        hashed >>= np.uint64(64 - BITS)
+        return hashed.astype(np.int32)
+
     for n in LENGTHS:
         rolled = np.full(max(0, len(code) - n + 1), n, np.uint64)
         for k in range(n):
-            rolled = rolled * BASE + code[k:len(code) - n + 1 + k]
-        inside = np.flatnonzero(word[:len(rolled)] == word[n - 1:])
-        feature.append(rolled[inside])
-        owner.append(word[inside])
+            rolled *= BASE
+            rolled += code[k:len(code) - n + 1 + k]
+        inside = word[:len(rolled)] == word[n - 1:]
+        yield slot(rolled[inside]), word[:len(rolled)][inside]
     # A hash of the whole word: its part of the running sum, moved to exponent 0.
     inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
-    run = np.concatenate([[np.uint64(0)], np.cumsum(code * _powers(BASE, len(code))[:-1], dtype=np.uint64)])
     end = np.cumsum(length)
-    feature.append((run[end] - run[end - length]) * _powers(inverse, len(code))[end - length])
-    owner.append(np.arange(len(words)))
-    mixed = np.concatenate(feature)
-    mixed ^= mixed >> np.uint64(29)
-    return ((mixed * BASE) >> np.uint64(64 - BITS)).astype(np.int64), np.concatenate(owner)
+    run = np.concatenate([[np.uint64(0)], np.cumsum(code * _powers(BASE, len(code))[:-1], dtype=np.uint64)])
+    whole = run[end] - run[end - length]
+    yield slot(whole * _powers(inverse, len(code))[end - length]), np.arange(len(words), dtype=np.int32)
 
 
 def forward_backward(score: np.ndarray, length: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -96,10 +99,12 @@ class Field:
     labels: list[str]
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        feature, owner = word_features(words)
-        count = np.bincount(owner, minlength=len(words))
-        return np.stack([np.bincount(owner, self.weight[feature, k], len(words)) / count
-                         for k in range(len(self.labels))], axis=1)
+        total, count = np.zeros((len(words), len(self.labels))), np.zeros(len(words))
+        for feature, owner in word_features(words):
+            count += np.bincount(owner, minlength=len(words))
+            for k in range(len(self.labels)):
+                total[:, k] += np.bincount(owner, self.weight[feature, k], len(words))
+        return total / count[:, None]
 
     def shares(self, texts: list[str | None]) -> np.ndarray:
         """For every text, each label's share of its words; zeros for a text without letters."""
@@ -115,7 +120,7 @@ class Field:
         order = order[:np.count_nonzero(length)]
         while len(order):
             # Sequences of like length run side by side.
-            n = int(max(1, min(len(order), CHUNK // 8 // length[order[0]])))
+            n = int(max(1, min(len(order), CHUNK // 16 // length[order[0]])))
             now, order = order[:n], order[n:]
             grid = np.zeros((length[now[0]], n), np.int32)
             for j, i in enumerate(now):
@@ -132,7 +137,7 @@ def train_field(spans: pd.DataFrame, labels: list[str], width: int = 64, passes:
     known: dict[str, int] = {}
     coded = [np.array([known.setdefault(w, len(known)) for w in span]) for span in spans["words"]]
     target = [np.full(len(c), labels.index(lang)) for c, lang in zip(coded, spans["lang"], strict=True)]
-    feature, owner = word_features(list(known))
+    feature, owner = (np.concatenate(x) for x in zip(*word_features(list(known)), strict=True))
     order = np.argsort(owner, kind="stable")
     feature, count = feature[order], np.bincount(owner)
     start = np.concatenate([[0], np.cumsum(count)])
@@ -188,8 +193,9 @@ def learn_field(docs: DataFrame, rows: int = 1500, span: int = 60) -> Field:
             return words[at:at + size]
         return texts.map(one)
 
-    spans = named.where(draw < share).select(cut("text").alias("words"), "lang").where(
-        F.size("words") > 0).limit(2 * rows * max(1, len(sizes))).toPandas()
+    # An ordered limit lets every task finish; a plain one would leave Python workers behind.
+    spans = named.where(draw < share).select(cut("text").alias("words"), "lang", draw.alias("draw")).where(
+        F.size("words") > 0).orderBy("draw").limit(2 * rows * max(1, len(sizes))).toPandas()
     labels = sorted(spans["lang"].unique())
     spans = spans.assign(key=spans["words"].map(" ".join)).sort_values(["lang", "key"])
     return train_field(spans, labels) if labels else Field(np.zeros((1, 0)), np.zeros((0, 0)), [])

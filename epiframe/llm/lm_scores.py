@@ -144,7 +144,7 @@ def learn_attention(docs: DataFrame, n_docs: int, words: DataFrame, ranks: bytes
         return texts.map(one)
 
     draw = F.pmod(F.xxhash64("doc_id", F.lit("span")), F.lit(1 << 30)) / float(1 << 30)
-    spans = docs.where(draw < rows / max(1, n_docs)).select(cut("text").alias("s")).limit(2 * rows).toPandas()["s"]
+    spans = docs.where(draw < rows / max(1, n_docs)).select(cut("text").alias("s"), draw.alias("draw")).orderBy("draw").limit(2 * rows).toPandas()["s"]
     spans = sorted((np.asarray(s, np.int64) for s in spans), key=lambda s: s.tobytes()) or [np.array([end, end])]
     return train(np.concatenate([s[:-1] for s in spans]), np.concatenate([s[1:] for s in spans]),
                  np.array([len(s) - 1 for s in spans]), usual / usual.sum())
