@@ -140,7 +140,7 @@ def interpret_correlation(m1: ColumnOrName, m2: ColumnOrName, r: ColumnOrName) -
                        pair, F.lit("."))
     lo, hi = F.least(_col(m1), _col(m2)), F.greatest(_col(m1), _col(m2))
     special = (
-        F.when((lo == "total_cases") & (hi == "total_deaths"),
+        F.when((lo == "total_cases") & (hi == "total_deaths") & (_col(r) > 0),
                F.lit(" Countries reporting more cases also tend to report more deaths."))
         .when((lo == "population") & (hi == "total_cases"),
               F.lit(" Case totals move with population size, so per-capita rates compare better."))

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from epiframe.operators.requests import every_name, requested_names
 from epiframe.plans.cases import every_country
 
-# Every reported date lies in this range; jobs that take one cover it whole.
-FIRST_DAY = dt.date(2020, 1, 1)
-LAST_DAY = dt.date(2023, 12, 31)
+# Jobs over every reported date use the widest range there is, so new days always count.
+FIRST_DAY = dt.date(1000, 1, 1)
+LAST_DAY = dt.date(9999, 12, 31)
 # Year of the yearly mortality jobs.
 YEAR = 2021
 

@@ -4,15 +4,15 @@ WITH e AS (
            max(population) AS population,
            CAST(coalesce(sum(cases_since_prev_day), 0) AS BIGINT) AS new_cases_period,
            CAST(coalesce(sum(deaths_since_prev_day), 0) AS BIGINT) AS new_deaths_period
-    FROM ecdc_global WHERE date BETWEEN DATE '2020-01-01' AND DATE '2023-12-31' GROUP BY 1
+    FROM ecdc_global WHERE date BETWEEN DATE '1000-01-01' AND DATE '9999-12-31' GROUP BY 1
 ), v AS (
     SELECT country_region,
            max(CASE WHEN isfinite(people_fully_vaccinated_per_hundred) THEN people_fully_vaccinated_per_hundred END) AS vaccination_rate,
            max(total_vaccinations) AS total_vaccinations
-    FROM vaccinations WHERE date BETWEEN DATE '2020-01-01' AND DATE '2023-12-31' GROUP BY 1
+    FROM vaccinations WHERE date BETWEEN DATE '1000-01-01' AND DATE '9999-12-31' GROUP BY 1
 ), n AS (
     SELECT country AS notice_country, count(*) AS restrictions_count
-    FROM travel_restrictions WHERE published BETWEEN DATE '2020-01-01' AND DATE '2023-12-31' GROUP BY 1
+    FROM travel_restrictions WHERE published BETWEEN DATE '1000-01-01' AND DATE '9999-12-31' GROUP BY 1
 ), cm AS (
     SELECT e.country, e.total_cases, e.total_deaths, e.population, e.new_cases_period, e.new_deaths_period,
            v.vaccination_rate, v.total_vaccinations,

@@ -5,4 +5,4 @@ SELECT CAST(count(*) AS BIGINT) AS total_records,
        coalesce(round_even(avg(CASE WHEN isfinite(death_rate) THEN death_rate END) * 100, 0) / 100, 0.0)
            AS average_death_rate
 FROM rki_counties
-WHERE last_update_date BETWEEN DATE '2020-01-01' AND DATE '2023-12-31' AND cases IS NOT NULL
+WHERE last_update_date BETWEEN DATE '1000-01-01' AND DATE '9999-12-31' AND cases IS NOT NULL

@@ -11,25 +11,25 @@ WITH names AS (
     FROM trimmed WHERE t <> '' GROUP BY upper(t)
 ), jhu AS (
     SELECT upper(country_region) AS name_key, max(cases) AS jhu_max_cases FROM case_series
-    WHERE date BETWEEN DATE '2020-01-01' AND DATE '2023-12-31' AND upper(case_type) = 'CONFIRMED' AND cases IS NOT NULL GROUP BY 1
+    WHERE date BETWEEN DATE '1000-01-01' AND DATE '9999-12-31' AND upper(case_type) = 'CONFIRMED' AND cases IS NOT NULL GROUP BY 1
 ), ec AS (
     SELECT upper(country_region) AS name_key, max(cases) AS ecdc_total_cases, max(deaths) AS ecdc_total_deaths,
            max(population) AS ecdc_population, CAST(sum(cases_since_prev_day) AS BIGINT) AS ecdc_new_cases_period,
            count(*) AS ecdc_rows
-    FROM ecdc_global WHERE date BETWEEN DATE '2020-01-01' AND DATE '2023-12-31' GROUP BY 1
+    FROM ecdc_global WHERE date BETWEEN DATE '1000-01-01' AND DATE '9999-12-31' GROUP BY 1
 ), wh AS (
     SELECT upper(country) AS name_key, max(total_cases) AS who_total_cases, max(deaths) AS who_total_deaths,
            CAST(sum(cases_new) AS BIGINT) AS who_new_cases_period, count(*) AS who_reports_count
-    FROM who_reports WHERE date BETWEEN DATE '2020-01-01' AND DATE '2023-12-31' GROUP BY 1
+    FROM who_reports WHERE date BETWEEN DATE '1000-01-01' AND DATE '9999-12-31' GROUP BY 1
 ), va AS (
     SELECT upper(country_region) AS name_key, max(total_vaccinations) AS vaccination_total_vaccinations,
            max(people_fully_vaccinated_per_hundred) AS vaccination_fully_vaccinated_rate,
            max(date) AS vaccination_last_vaccination_report, count(*) AS vaccination_rows
-    FROM vaccinations WHERE date BETWEEN DATE '2020-01-01' AND DATE '2023-12-31' GROUP BY 1
+    FROM vaccinations WHERE date BETWEEN DATE '1000-01-01' AND DATE '9999-12-31' GROUP BY 1
 ), tr AS (
     SELECT upper(country) AS name_key, count(*) AS restrictions_total_restrictions,
            min(published) AS restrictions_first_restriction, max(published) AS restrictions_last_restriction
-    FROM travel_restrictions WHERE published BETWEEN DATE '2020-01-01' AND DATE '2023-12-31' GROUP BY 1
+    FROM travel_restrictions WHERE published BETWEEN DATE '1000-01-01' AND DATE '9999-12-31' GROUP BY 1
 ), base AS (
     SELECT req.country, jhu.jhu_max_cases, ec.ecdc_total_cases, ec.ecdc_total_deaths, ec.ecdc_population,
            ec.ecdc_new_cases_period, wh.who_total_cases, wh.who_total_deaths, wh.who_new_cases_period,

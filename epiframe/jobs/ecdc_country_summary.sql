@@ -1,7 +1,7 @@
 -- ECDC totals, newest population and rates per 100,000 per exact country.
 WITH s AS (
     SELECT *, row_number() OVER (PARTITION BY country_region ORDER BY (population IS NULL), date DESC NULLS FIRST, cases DESC NULLS FIRST, country_region ASC NULLS LAST, deaths ASC NULLS LAST, cases_since_prev_day ASC NULLS LAST, deaths_since_prev_day ASC NULLS LAST, population ASC NULLS LAST) AS pop_rank
-    FROM ecdc_global WHERE date BETWEEN DATE '2020-01-01' AND DATE '2023-12-31' AND country_region IS NOT NULL
+    FROM ecdc_global WHERE date BETWEEN DATE '1000-01-01' AND DATE '9999-12-31' AND country_region IS NOT NULL
 ), agg AS (
     SELECT country_region,
            CAST(coalesce(max(cases), 0) AS BIGINT) AS cases,

@@ -1,4 +1,4 @@
--- Confirmed cases 2020-01-01..2023-12-31 per 100,000 for named countries with a 2021 mortality row.
+-- Confirmed cases of all days per 100,000 for named countries with a 2021 mortality row.
 WITH day_max AS (
     SELECT country_region, date, max(cases) AS cases
     FROM case_series
@@ -33,7 +33,7 @@ WITH day_max AS (
 ), conf_day AS (
     SELECT upper(country_region) AS name_key, date, max(cases) AS cases
     FROM case_series
-    WHERE date BETWEEN DATE '2020-01-01' AND DATE '2023-12-31' AND cases IS NOT NULL
+    WHERE date BETWEEN DATE '1000-01-01' AND DATE '9999-12-31' AND cases IS NOT NULL
       AND upper(case_type) = 'CONFIRMED'
     GROUP BY 1, 2
 ), conf_inc AS (

@@ -1,5 +1,5 @@
 -- The ten airlines with most travel notices, with notice totals.
-WITH s AS (SELECT * FROM travel_restrictions WHERE published BETWEEN DATE '2020-01-01' AND DATE '2023-12-31'),
+WITH s AS (SELECT * FROM travel_restrictions WHERE published BETWEEN DATE '1000-01-01' AND DATE '9999-12-31'),
 top AS (
     SELECT airline, CAST(count(*) AS BIGINT) AS restrictions_count
     FROM s WHERE airline IS NOT NULL GROUP BY airline

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epiframe.jobs.common import FIRST_DAY, LAST_DAY
 from epiframe.plans import correlation, interventions
@@ -59,10 +60,11 @@ def timeline_key_moments(spark: SparkSession, location: str) -> DataFrame:
 
 
 def timeline_summary(spark: SparkSession, location: str) -> DataFrame:
-    """Size and completeness of the whole timeline, with milestones."""
+    """Size and completeness from the first reported day to the last, with milestones."""
     s = Sources(spark, location)
+    first, last = s.ecdc_global.agg(F.min("date"), F.max("date")).first()
     return timeline_plan.timeline_summary(s.ecdc_global, s.vaccinations, s.milestones, None,
-                                          FIRST_DAY, LAST_DAY)
+                                          first or FIRST_DAY, last or FIRST_DAY)
 
 
 def country_metrics(spark: SparkSession, location: str) -> DataFrame:

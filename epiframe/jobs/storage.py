@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from epiframe.jobs.common import FIRST_DAY, LAST_DAY
 from epiframe.plans import correlation
 from epiframe.schemas import ANNOTATIONS
-from epiframe.session import location_key, path_exists, work_dir
+from epiframe.operators.joins import beside
+from epiframe.session import location_key, work_dir
 from epiframe.sources import annotations, documents, export, health, loaders
 from epiframe.sources.tables import Sources, table_path
 
@@ -70,11 +71,16 @@ def upsert_country_stats(spark: SparkSession, location: str) -> DataFrame:
     return merged.select("country", "gdp_per_capita", "population", "action")
 
 
+def upsert_counts(spark: SparkSession, location: str) -> DataFrame:
+    """How many queued updates matched, modified or inserted a country document."""
+    s = Sources(spark, location)
+    return documents.update_counts(s.country_stats, s.country_stat_updates)
+
+
 def _note_log(spark: SparkSession, location: str) -> str:
-    """The writable note log, started once as a copy of the stored notes."""
+    """The writable note log, which holds all stored notes from the start."""
     path = work_dir(spark, "annotation_log", location_key(location))
-    if not path_exists(spark, path):
-        Sources(spark, location).annotations.write.mode("overwrite").parquet(path)
+    annotations.start_log(Sources(spark, location).annotations, path)
     return path
 
 
@@ -118,14 +124,14 @@ def export_report_json(spark: SparkSession, location: str) -> DataFrame:
     s = Sources(spark, location)
     m = correlation.country_metrics(s.ecdc_global, s.vaccinations, s.travel_restrictions,
                                     None, FIRST_DAY, LAST_DAY)
-    nested = m.select(
+    days = s.ecdc_global.agg(F.min("date").alias("date_from"), F.max("date").alias("date_to"))
+    nested = beside(m, days).select(
         "country",
         F.struct("total_cases", "total_deaths", "population").alias("totals"),
         F.struct("new_cases_period", "new_deaths_period").alias("period"),
         F.struct("cases_per_100k", "deaths_per_100k", "case_fatality_rate").alias("rates"),
         F.struct("vaccination_rate", "total_vaccinations").alias("vaccination"),
         "restrictions_count",
-        F.struct(F.lit(FIRST_DAY).alias("date_from"),
-                 F.lit(LAST_DAY).alias("date_to")).alias("period_range"))
+        F.struct("date_from", "date_to").alias("period_range"))
     out = export.export_json(nested, work_dir(spark, "exports", location_key(location), "country_metrics_json"))
     return spark.read.text(out).select(F.col("value").alias("json"))

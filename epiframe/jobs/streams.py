@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiframe.session import location_key, path_exists, work_dir
+from epiframe.session import location_key, work_dir
+from epiframe.sources.annotations import start_log
 from epiframe.sources.tables import Sources
 from epiframe.streaming import jobs
 
@@ -31,8 +32,7 @@ def stream_case_increments(spark: SparkSession, location: str) -> DataFrame:
 def stream_annotations(spark: SparkSession, location: str) -> DataFrame:
     """Posted notes appended to a note log by a stream, exactly once."""
     log = _dir(spark, location, "annotations", "log")
-    if not path_exists(spark, log):
-        Sources(spark, location).annotations.write.mode("overwrite").parquet(log)
+    start_log(Sources(spark, location).annotations, log)
     return jobs.stream_annotations(spark, location, log,
                                    _dir(spark, location, "annotations", "accepted"),
                                    _dir(spark, location, "annotations", "checkpoint"))

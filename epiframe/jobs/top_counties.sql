@@ -4,6 +4,6 @@ SELECT CAST(row_number() OVER (ORDER BY cases DESC NULLS FIRST, county ASC NULLS
            last_update_date ASC NULLS LAST) AS INTEGER) AS rank,
        county, cases, deaths, cases_per_100k, death_rate, population, last_update_date
 FROM rki_counties
-WHERE last_update_date BETWEEN DATE '2020-01-01' AND DATE '2023-12-31' AND cases IS NOT NULL
+WHERE last_update_date BETWEEN DATE '1000-01-01' AND DATE '9999-12-31' AND cases IS NOT NULL
 ORDER BY rank
 LIMIT 10

@@ -5,7 +5,7 @@ SELECT country,
        CAST(coalesce(sum(cases_new), 0) AS BIGINT) AS cases_new,
        CAST(coalesce(sum(deaths_new), 0) AS BIGINT) AS deaths_new
 FROM who_reports
-WHERE date BETWEEN DATE '2020-01-01' AND DATE '2023-12-31' AND country IS NOT NULL
+WHERE date BETWEEN DATE '1000-01-01' AND DATE '9999-12-31' AND country IS NOT NULL
 GROUP BY country
 ORDER BY country
 LIMIT 10

@@ -76,21 +76,24 @@ def ols_slope(x: str | Column, y: str | Column, min_rows: int = 2) -> Column:
 def correlation_matrix(df: DataFrame, columns: Sequence[str], min_rows: int = 2) -> DataFrame:
     """Correlation of every ordered pair of ``columns``, each over its own complete rows.
 
-    Each input row becomes one (metric1, metric2, x, y) row per pair, then a
-    grouped aggregate computes all pairs in one pass; there is no
-    per-pair job and no row limit.
+    Each input row becomes one row per unordered pair, and a grouped aggregate
+    computes all pairs in one pass.  Every ordered pair has a row, with a null
+    correlation where the input gives none.
     """
-    order = {c: i for i, c in enumerate(columns)}
     pairs = F.array(*[
         F.struct(F.lit(a).alias("metric1"), F.lit(b).alias("metric2"),
                  F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-        for a in columns for b in columns
+        for i, a in enumerate(columns) for b in columns[i:]
     ])
     long = df.select(F.inline(pairs))
-    out = long.groupBy("metric1", "metric2").agg(pearson("x", "y", min_rows).alias("correlation"))
-    idx = F.create_map(*[v for c in columns for v in (F.lit(c), F.lit(order[c]))])
-    return (out.withColumn("i1", idx[F.col("metric1")])
-               .withColumn("i2", idx[F.col("metric2")]))
+    found = long.groupBy(F.col("metric1").alias("_a"), F.col("metric2").alias("_b")).agg(
+        pearson("x", "y", min_rows).alias("correlation"))
+    every = df.sparkSession.createDataFrame(
+        [(a, b, i, j, columns[min(i, j)], columns[max(i, j)])
+         for i, a in enumerate(columns) for j, b in enumerate(columns)],
+        "metric1 string, metric2 string, i1 int, i2 int, _a string, _b string")
+    return every.join(found, ["_a", "_b"], "left").select(
+        "metric1", "metric2", "correlation", "i1", "i2")
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str], name: str = "metric") -> DataFrame:
@@ -105,7 +108,8 @@ def describe_columns(df: DataFrame, columns: Sequence[str], name: str = "metric"
         for c in columns
     ])))
     q = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (long.groupBy(name).agg(
+    every = df.sparkSession.createDataFrame([(c,) for c in columns], f"{name} string")
+    found = (long.groupBy(name).agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
@@ -115,6 +119,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str], name: str = "metric"
         .select(name, "count", "mean", "std", "min",
                 F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
                 F.col("_q")[2].alias("p75"), "max"))
+    return every.join(found, name, "left").withColumn("count", F.coalesce("count", F.lit(0)))
 
 
 def dispersion(df: DataFrame, keys: Sequence[str], value: str, min_count: int = 2) -> DataFrame:

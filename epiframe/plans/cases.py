@@ -194,7 +194,9 @@ def infection_rate(case_series: DataFrame, country_stats: DataFrame, countries:
     request = requested_names(_spark(case_series), countries)
     mort = mortality_by_country(case_series, country_stats, year, request)
     mort = mort.filter(F.col("population") > 0).select(
-        F.upper("country").alias("name_key"), "population")
+        F.upper("country").alias("name_key"), "country", "population")
+    # Of several spellings with statistics, the first in code-point order counts.
+    mort = mort.groupBy("name_key").agg(F.min_by("population", "country").alias("population"))
     confirmed = period_summary(case_series, request, start, end, "confirmed").select(
         F.upper("country").alias("name_key"), F.col("value").alias("confirmed"))
     return (request.join(mort, "name_key", "inner").join(confirmed, "name_key", "inner")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from epiframe.functions.columns import ntz_literal, relative_age, trim_ws
 from epiframe.operators.ranking import check_range
+from epiframe.schemas import ANNOTATIONS
+from epiframe.session import path_exists
 
 DEFAULT_DASHBOARD = "covid_dashboard"
 LOG_COLUMNS = ["id", "dashboard_id", "author", "text", "tags", "created_at"]
@@ -50,6 +52,19 @@ def accept_submissions(submissions: DataFrame, now) -> DataFrame:
     return validate_submissions(submissions, ntz_literal(now))
 
 
+def start_log(notes: DataFrame, log_path: str) -> None:
+    """Make sure the log at ``log_path`` holds every earlier note.
+
+    Notes are added by id, so a start that was interrupted is completed by the
+    next one and a finished start changes nothing.
+    """
+    spark = notes.sparkSession
+    if path_exists(spark, log_path):
+        log = spark.read.schema(ANNOTATIONS).parquet(log_path)
+        notes = notes.join(log.select("id"), "id", "left_anti")
+    notes.select(*LOG_COLUMNS).write.mode("append").parquet(log_path)
+
+
 def append_new(notes: DataFrame, log: DataFrame, log_path: str) -> DataFrame:
     """Append to the log at ``log_path`` the notes whose id it does not hold yet.
 

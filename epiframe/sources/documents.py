@@ -9,7 +9,7 @@ snapshot it reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,16 +96,23 @@ def upsert_country_stats(current: DataFrame, updates: DataFrame) -> DataFrame:
                     stamp.alias("updated_at"))
 
 
-def upsert_counts(merged: DataFrame) -> DataFrame:
-    """Matched, modified and inserted counts of an upsert result.
+def update_counts(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """What the queued updates did, applied one at a time in ``seq`` order: one row.
 
-    ``matched`` counts every stored document that had updates, changed or
-    not; ``modified`` those whose values changed.
+    An update ``matched`` if its country had a document at that moment, stored
+    or inserted earlier, and ``inserted`` one otherwise; a matching update also
+    ``modified`` if it changed a value.  Repeated ``seq`` rows count once.
     """
-    return merged.agg(
-        F.count_if(F.col("action").isin("matched", "modified")).alias("matched"),
-        F.count_if(F.col("action") == "modified").alias("modified"),
-        F.count_if(F.col("action") == "inserted").alias("inserted"))
+    values = F.struct("gdp_per_capita", "population")
+    stored = current.groupBy("country").agg(F.first(values).alias("stored"))
+    earlier = F.lag(values).over(Window.partitionBy("country").orderBy("seq"))
+    each = updates.dropDuplicates(["seq"]).withColumn("now", values).withColumn("earlier", earlier).join(
+        stored, "country", "left").withColumn("before", F.coalesce("earlier", "stored"))
+    same = F.col("before.gdp_per_capita").eqNullSafe(F.col("now.gdp_per_capita")) & F.col(
+        "before.population").eqNullSafe(F.col("now.population"))
+    there = F.col("before").isNotNull()
+    return each.agg(F.count_if(there).alias("matched"), F.count_if(there & ~same).alias("modified"),
+                    F.count_if(~there).alias("inserted"))
 
 
 def write_snapshot(merged: DataFrame, target: str, source: str | None = None) -> str:

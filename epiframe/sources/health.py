@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,35 +22,20 @@ ROW_COUNT_SCHEMA = T.StructType([
 ])
 
 
-def _readable(spark: SparkSession, name: str, location: str, fmt: str):
-    try:
-        df = scan_source(spark, name, location, fmt)
-        df.schema  # resolves the scan: a missing path or column fails here
-        return df, None
-    except PySparkException as exc:
-        return None, str(exc).splitlines()[0] if str(exc) else type(exc).__name__
-
-
 def source_row_counts(spark: SparkSession, location: str,
                       tables: Iterable[str] = FACT_TABLES, fmt: str = "parquet") -> DataFrame:
     """Per table: readable or not, its row count (repeats included), or the error.
 
-    Counts of all tables run as one job (a union of per-table global counts);
-    Parquet answers them from footers without reading the data.
+    Each table is counted on its own, so one that is missing or damaged doesn't
+    hide the others; Parquet answers from footers without reading the data.
     """
-    parts = []
+    rows = []
     for name in tables:
-        df, error = _readable(spark, name, location, fmt)
-        if df is None:
-            parts.append(spark.createDataFrame([(name, False, None, error)], ROW_COUNT_SCHEMA))
-        else:
-            parts.append(df.agg(F.count("*").alias("row_count")).select(
-                F.lit(name).alias("source"), F.lit(True).alias("available"),
-                F.col("row_count").cast("long"), F.lit(None).cast("string").alias("error")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        try:
+            rows.append((name, True, scan_source(spark, name, location, fmt).count(), None))
+        except (PySparkException, Py4JJavaError) as exc:
+            rows.append((name, False, None, (str(exc).strip() or type(exc).__name__).splitlines()[0]))
+    return spark.createDataFrame(rows, ROW_COUNT_SCHEMA)
 
 
 def column_completeness_of(df: DataFrame, table_name: str) -> DataFrame:

@@ -10,6 +10,8 @@ it, and each write commits atomically through Spark's output committer.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,10 +50,14 @@ def quarantine_reason(keys: tuple[str, ...]) -> F.Column:
 
 
 def split_rows(df: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
-    """(usable rows, quarantined rows with a ``reason`` column)."""
-    reason = quarantine_reason(keys)
-    ok = df.filter(reason.isNull())
-    bad = df.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    """(usable rows, quarantined rows with a ``reason`` column).
+
+    Both are plain null tests on the keys, which reach the Parquet scan, so
+    the quarantine pass skips row groups without nulls.
+    """
+    missing = reduce(or_, [F.col(k).isNull() for k in keys])
+    ok = df.filter(~missing)
+    bad = df.filter(missing).withColumn("reason", quarantine_reason(keys))
     return ok, bad
 
 

@@ -53,7 +53,13 @@ def stream_row_counts(spark: SparkSession, location: str, output: str, checkpoin
     q = (counts.writeStream.outputMode("complete").foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
-    return spark.read.parquet(output)
+    names = spark.createDataFrame([(t,) for t in tables], "source string")
+    if not path_exists(spark, output):
+        found = spark.createDataFrame([], "source string, row_count long")
+    else:
+        found = spark.read.parquet(output).select("source", "row_count")
+    return names.join(found, "source", "left").select(
+        "source", F.lit(True).alias("available"), F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"))
 
 
 # --------------------------------------------------------------------------
@@ -119,6 +125,11 @@ def stream_case_increments(spark: SparkSession, location: str, output: str, stat
 # --------------------------------------------------------------------------
 # Note log
 
+# Declared, so that a table whose first write was interrupted reads as empty.
+ACCEPTED = ("submission_id long, id string, dashboard_id string, author string, text string, "
+            "tags array<string>, created_at timestamp_ntz")
+
+
 def stream_annotations(spark: SparkSession, location: str, log_path: str, accepted_path: str,
                        checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append posted notes to the note log as they arrive, exactly once.
@@ -138,7 +149,7 @@ def stream_annotations(spark: SparkSession, location: str, log_path: str, accept
         accepted = accepted.persist()
         try:
             if path_exists(spark, accepted_path):
-                seen = spark.read.parquet(accepted_path).select("submission_id")
+                seen = spark.read.schema(ACCEPTED).parquet(accepted_path).select("submission_id")
                 new_rows = accepted.join(seen, "submission_id", "left_anti")
             else:
                 new_rows = accepted
@@ -152,5 +163,7 @@ def stream_annotations(spark: SparkSession, location: str, log_path: str, accept
     q = (subs.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     _run(q)
-    return spark.read.parquet(accepted_path).select(*ACCEPTED_COLUMNS)
+    if not path_exists(spark, accepted_path):
+        return spark.createDataFrame([], ACCEPTED)
+    return spark.read.schema(ACCEPTED).parquet(accepted_path)
 

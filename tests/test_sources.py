@@ -41,7 +41,7 @@ def test_upsert_counts_and_is_idempotent(spark):
     got = {r.country: r.action for r in merged.collect()}
     assert got == {"A": "matched", "B": "modified", "C": "inserted", "D": "untouched",
                    "A ": "inserted"}
-    c = documents.upsert_counts(merged).first()
+    c = documents.update_counts(current, updates).first()
     assert (c.matched, c.modified, c.inserted) == (2, 1, 2)
     again = documents.upsert_country_stats(merged.drop("action"), updates)
     assert {r.action for r in again.collect()} <= {"matched", "untouched"}
