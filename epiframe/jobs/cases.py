@@ -78,3 +78,8 @@ def group_mortality(spark: SparkSession, location: str) -> DataFrame:
     """Death rates in ``YEAR`` for the countries of the ``all`` group."""
     s = Sources(spark, location)
     return cases.group_mortality(s.country_groups, s.case_series, s.country_stats, "all", YEAR)
+
+
+def national_case_totals(spark: SparkSession, location: str) -> DataFrame:
+    """National running totals of every counter, late corrections applied."""
+    return cases.national_case_totals(Sources(spark, location).case_series)

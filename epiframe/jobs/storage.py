@@ -135,3 +135,11 @@ def export_report_json(spark: SparkSession, location: str) -> DataFrame:
         F.struct("date_from", "date_to").alias("period_range"))
     out = export.export_json(nested, work_dir(spark, "exports", location_key(location), "country_metrics_json"))
     return spark.read.text(out).select(F.col("value").alias("json"))
+
+
+def country_name_audit(spark: SparkSession, location: str) -> DataFrame:
+    """How the country names of five fact tables link to the documents and each other."""
+    s = Sources(spark, location)
+    column = {"case_series": "country_region", "ecdc_global": "country_region", "who_reports": "country",
+              "vaccinations": "country_region", "travel_restrictions": "country"}
+    return health.country_name_audit({t: s[t].select(F.col(c).alias("country")) for t, c in column.items()}, s.country_stats)

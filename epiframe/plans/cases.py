@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiframe.functions.columns import finite_or_null, round_half_even, safe_rate
+from epiframe.functions.columns import finite_or_null, round_half_even, safe_rate, trim_ws
 from epiframe.operators.aggregates import bucket_mean, ols_slope, pearson, sum_or_zero
 from epiframe.operators.filters import as_date, filter_date_range, filter_year
 from epiframe.operators.ranking import check_range
@@ -259,3 +259,29 @@ __all__: Iterable[str] = [
     "mortality_base", "mortality_by_country", "mortality_vs_gdp", "infection_rate",
     "mortality_by_gdp_band", "group_period_summary", "group_mortality", "every_country",
 ]
+
+
+def national_case_totals(case_series: DataFrame) -> DataFrame:
+    """National running totals per counter and day, provinces added up.
+
+    Of the rows for one place, counter and day the one updated last counts.  A
+    place without a row on some day keeps its earlier total.  Provinces are
+    added through their changes from row to row, so no day has to be filled in
+    per province.  ``cumulative`` is the larger of the nation's own total and
+    the provinces' sum.
+    """
+    name = lambda c: F.upper(trim_ws(F.col(c)))
+    rows = case_series.where("cases is not null").select(
+        name("country_region").alias("country"), F.nullif(name("province_state"), F.lit("")).alias("province"),
+        name("case_type").alias("case_type"), "date", F.struct("last_updated_date", "cases").alias("_row"))
+    last = rows.groupBy("country", "province", "case_type", "date").agg(F.max("_row")["cases"].alias("cases"))
+    place = Window.partitionBy("country", "case_type", "province").orderBy("date")
+    change = F.when(F.col("province").isNotNull(), F.col("cases") - F.coalesce(F.lag("cases").over(place), F.lit(0)))
+    days = last.withColumn("_change", change).groupBy("country", "case_type", "date").agg(
+        F.max(F.when(F.col("province").isNull(), F.col("cases"))).alias("_nation"), F.sum("_change").alias("_change"))
+    upto = Window.partitionBy("country", "case_type").orderBy("date")
+    return days.select(
+        "country", "case_type", "date", F.last("_nation", ignorenulls=True).over(upto).alias("nation_value"),
+        F.sum("_change").over(upto).alias("provinces_sum")).select(
+        "country", "case_type", "date", F.greatest("nation_value", "provinces_sum").alias("cumulative"),
+        "nation_value", "provinces_sum")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import PySparkException
 
-from epiframe.functions.columns import finite_or_null
+from epiframe.functions.columns import finite_or_null, trim_ws
 from epiframe.schemas import FACT_TABLES
 from epiframe.sources.tables import scan_source
 
@@ -68,3 +69,24 @@ def column_completeness(spark: SparkSession, location: str,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def country_name_audit(names: dict[str, DataFrame], country_stats: DataFrame) -> DataFrame:
+    """How each stored country name links to the country documents and the other tables.
+
+    ``names`` maps a table's name to a frame of its ``country`` column.  Names
+    are alike when equal but for case and outer white space.
+    """
+    alike = F.upper(trim_ws(F.col("country"))).alias("_key")
+    parts = [df.groupBy("country").agg(F.count("*").alias("rows")).select(F.lit(t).alias("table_name"), "country", "rows")
+             for t, df in names.items()]
+    stored = reduce(DataFrame.unionByName, parts).select("*", alike)
+    exact = stored.groupBy("country").agg(F.count_distinct("table_name").cast("int").alias("tables_exact"))
+    like = stored.groupBy("_key").agg(F.count_distinct("table_name").cast("int").alias("tables_alike"))
+    documents = country_stats.select("country").distinct()
+    same = documents.select("country", F.col("country").alias("_same"))
+    near = documents.groupBy(alike).agg(F.min("country").alias("_near"))
+    joined = stored.join(exact, "country").join(like, "_key").join(same, "country", "left").join(near, "_key", "left")
+    match = F.when(F.col("_same").isNotNull(), "exact").when(F.col("_near").isNotNull(), "alike").otherwise("none")
+    return joined.select("table_name", "country", "rows", match.alias("match"),
+                         F.coalesce("_same", "_near").alias("stats_country"), "tables_exact", "tables_alike")
