@@ -50,12 +50,6 @@ def safe_rate(num: ColumnOrName, den: ColumnOrName, scale: float = 1.0,
     return F.when(den > 0, rate).otherwise(d)
 
 
-def clamp_count(c: ColumnOrName, floor: int | None = 0) -> Column:
-    """Truncate toward zero, map null to 0 and optionally floor the result."""
-    v = F.coalesce(_col(c).try_cast("long"), F.lit(0).cast("long"))
-    return F.greatest(v, F.lit(floor).cast("long")) if floor is not None else v
-
-
 def round_half_even(c: ColumnOrName, places: int) -> Column:
     """Round half to even at ``places`` decimals, on the binary double value.
 

@@ -22,22 +22,6 @@ def sum_or_zero(c: str | Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("long")
 
 
-def sum_increments(df: DataFrame, keys: Sequence[str], value: str = "increment",
-                   alias: str = "total") -> DataFrame:
-    """Period total of daily increments per key; 0 when there are none."""
-    return df.groupBy(*keys).agg(sum_or_zero(value).alias(alias))
-
-
-def first_non_null(value: str, order: Column) -> Column:
-    """Value of the first row under ``order`` (ascending) whose value is present."""
-    return F.min_by(F.col(value), F.when(F.col(value).isNotNull(), order))
-
-
-def value_counts(df: DataFrame, column: str, alias: str = "count") -> DataFrame:
-    """Frequency of each non-null value of ``column``."""
-    return df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias(alias))
-
-
 def token_counts(df: DataFrame, column: str, token: str = "token",
                  alias: str = "mentions") -> DataFrame:
     """Count comma-separated tokens across rows, stripped of white space.
@@ -122,17 +106,6 @@ def describe_columns(df: DataFrame, columns: Sequence[str], name: str = "metric"
     return every.join(found, name, "left").withColumn("count", F.coalesce("count", F.lit(0)))
 
 
-def dispersion(df: DataFrame, keys: Sequence[str], value: str, min_count: int = 2) -> DataFrame:
-    """Mean, population deviation and coefficient of variation (%) of positive values."""
-    pos = df.filter(F.col(value) > 0)
-    agg = pos.groupBy(*keys).agg(
-        F.count(value).alias("n"),
-        F.avg(F.col(value).cast("double")).alias("mean"),
-        F.stddev_pop(F.col(value).cast("double")).alias("std"))
-    return (agg.filter(F.col("n") >= min_count)
-               .withColumn("cv", F.try_divide(F.col("std"), F.col("mean")) * 100))
-
-
 def first_positive_date(value: str, date: str) -> Column:
     """Earliest ``date`` whose ``value`` is above 0."""
     return F.min(F.when(F.col(value) > 0, F.col(date)))
@@ -145,12 +118,6 @@ def peak(value: str, date: str) -> tuple[Column, Column]:
     return (-best["neg"]).cast("long"), best["d"]
 
 
-def non_null_count(c: str | Column) -> Column:
-    """Rows holding a usable value: not null, NaN or infinite."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.count(c)
-
-
 def bucket_mean(df: DataFrame, bands: DataFrame, band_expr: Column, value: str) -> DataFrame:
     """Mean and count per band; bands without rows stay, with a null mean.
 

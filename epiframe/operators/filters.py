@@ -3,30 +3,11 @@
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.functions.columns import finite_or_null
-from epiframe.operators.requests import clean_names
-
-
-def filter_equals_ci(df: DataFrame, column: str, value: str) -> DataFrame:
-    """Rows whose ``column`` equals ``value`` ignoring case."""
-    return df.filter(F.upper(F.col(column)) == F.upper(F.lit(value)))
-
-
-def filter_in_ci(df: DataFrame, column: str, values: Iterable[str] | None) -> DataFrame:
-    """Rows whose ``column`` is one of ``values`` ignoring case.
-
-    Values are trimmed and blanks dropped; no values means no filter.
-    """
-    names = clean_names(values)
-    if not names:
-        return df
-    return df.filter(F.upper(F.col(column)).isin([n.upper() for n in names]))
-
 
 def as_date(value) -> _dt.date:
     if isinstance(value, _dt.datetime):
@@ -54,37 +35,3 @@ def filter_year(df: DataFrame, column: str, year: int) -> DataFrame:
     """Rows in calendar ``year``, written as a half-open range for pushdown."""
     lo, hi = _dt.date(int(year), 1, 1), _dt.date(int(year) + 1, 1, 1)
     return df.filter((F.col(column) >= F.lit(lo)) & (F.col(column) < F.lit(hi)))
-
-
-def filter_valid(df: DataFrame, not_null: Iterable[str] = (),
-                 positive: Iterable[str] = (), non_negative: Iterable[str] = ()) -> DataFrame:
-    """Drop rows with missing, non-finite or out-of-domain measures."""
-    cond = F.lit(True)
-    for c in not_null:
-        cond = cond & finite_or_null(F.col(c).cast("double")).isNotNull()
-    for c in positive:
-        cond = cond & (finite_or_null(F.col(c).cast("double")) > 0)
-    for c in non_negative:
-        cond = cond & (finite_or_null(F.col(c).cast("double")) >= 0)
-    return df.filter(F.coalesce(cond, F.lit(False)))
-
-
-def project_defaults(df: DataFrame, columns: Mapping[str, str],
-                     defaults: Mapping[str, object] | None = None) -> DataFrame:
-    """Select and rename ``{output: source}`` columns, filling nulls with defaults."""
-    defaults = defaults or {}
-    out = []
-    for name, source in columns.items():
-        c = F.col(source)
-        if name in defaults:
-            c = F.coalesce(c, F.lit(defaults[name]))
-        out.append(c.alias(name))
-    return df.select(*out)
-
-
-def filter_country_group(df: DataFrame, column: str, groups: DataFrame,
-                         group_name: str) -> DataFrame:
-    """Rows whose ``column`` names a member of ``group_name`` in ``groups``."""
-    members = (groups.filter(F.col("group_name") == group_name)
-               .select(F.col("country").alias("_member")))
-    return df.join(members, df[column] == members["_member"], "left_semi")

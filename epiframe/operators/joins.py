@@ -8,16 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_dimension(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Inner, case-sensitive enrichment of per-key facts with a dimension.
-
-    The dimension holds one row per country; no hint is given, so adaptive
-    execution broadcasts it once its measured size is small and falls back
-    to a shuffled join otherwise.
-    """
-    return facts.join(dim, key, "inner")
-
-
 def join_aggregates(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner, case-sensitive join of two per-key aggregates."""
     return left.join(right, key, "inner")
@@ -40,16 +30,6 @@ def join_requested(request: DataFrame, aggregates: Mapping[str, DataFrame]) -> D
     return out
 
 
-def stack_sources(frames: Mapping[str, DataFrame], key: str, value: str) -> DataFrame:
-    """Gather one measure from several sources as ``(key, source, value)`` rows."""
-    parts = [f.select(F.col(key), F.lit(src).alias("source"), F.col(value).alias("value"))
-             for src, f in frames.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def beside(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a single-row global aggregate to every row.
 

@@ -44,16 +44,6 @@ def first_rows(df: DataFrame, order: Sequence[Column], n: int,
     return top.withColumn(position, F.row_number().over(Window.orderBy(*order)))
 
 
-def top_k(df: DataFrame, by: str, k: int, ties: Sequence[Column] = (),
-          position: str | None = None) -> DataFrame:
-    """The ``k`` rows with the largest non-null ``by``; ties broken by ``ties``."""
-    order = [F.col(by).desc(), *ties]
-    rows = df.filter(F.col(by).isNotNull())
-    if position:
-        return first_rows(rows, order, k, position)
-    return rows.orderBy(*order).limit(int(k))
-
-
 def check_range(name: str, value: int, lo: int, hi: int) -> int:
     """Validate an integer parameter, raising ``ValueError`` outside ``[lo, hi]``."""
     if value is None or not (lo <= int(value) <= hi):

@@ -92,11 +92,6 @@ def preferred_spelling(c: str) -> Column:
     return F.coalesce(F.min(F.when(mixed, col)), F.min(col))
 
 
-def names_in(df: DataFrame, column: str) -> DataFrame:
-    """Every country named in ``df[column]``, as a request frame source."""
-    return df.select(F.col(column).alias("country"))
-
-
 def every_name(request: DataFrame) -> DataFrame:
     """Mark a request built from every name stored in some tables.
 

@@ -1,10 +1,10 @@
 """Cross-source comparison, coverage quality and agreement between sources.
 
 All analyses rest on five per-country aggregates, one per source, matched
-to the requested names ignoring case.  Each source is scanned once and
-grouped on the upper-cased name after a semi-join with the request, so the
-plan has five scans and five aggregates however many countries are asked
-for; the per-country rows then join on the small request frame.
+to the requested names ignoring case.  Each source is grouped on the
+upper-cased name after restricting it to the request, so the number of scans
+doesn't grow with the number of countries; the per-country rows then join on
+the small request frame.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.functions.columns import (consistency_rating, coverage_advice, quality_rating,
-                                        reliability_rating, round_half_even, safe_rate)
+                                        reliability_rating, round_half_even)
 from epiframe.operators.filters import filter_date_range
 from epiframe.operators.joins import beside, join_requested
 from epiframe.operators.requests import Countries, requested_names, restrict
