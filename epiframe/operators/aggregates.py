@@ -62,7 +62,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], min_rows: int = 2)
 
     Each input row becomes one row per unordered pair, and a grouped aggregate
     computes all pairs in one pass.  Every ordered pair has a row, with a null
-    correlation where the input gives none.
+    correlation where the input gives none; ``rows`` counts the input's rows.
     """
     pairs = F.array(*[
         F.struct(F.lit(a).alias("metric1"), F.lit(b).alias("metric2"),
@@ -71,13 +71,13 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], min_rows: int = 2)
     ])
     long = df.select(F.inline(pairs))
     found = long.groupBy(F.col("metric1").alias("_a"), F.col("metric2").alias("_b")).agg(
-        pearson("x", "y", min_rows).alias("correlation"))
+        pearson("x", "y", min_rows).alias("correlation"), F.count("*").alias("rows"))
     every = df.sparkSession.createDataFrame(
         [(a, b, i, j, columns[min(i, j)], columns[max(i, j)])
          for i, a in enumerate(columns) for j, b in enumerate(columns)],
         "metric1 string, metric2 string, i1 int, i2 int, _a string, _b string")
     return every.join(found, ["_a", "_b"], "left").select(
-        "metric1", "metric2", "correlation", "i1", "i2")
+        "metric1", "metric2", "correlation", "i1", "i2", F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str], name: str = "metric") -> DataFrame:

@@ -1,8 +1,8 @@
-"""Joins between sources and with the request list."""
+"""Joins between sources and with one-row totals."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,18 +18,6 @@ def align_by_day(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return left.join(right, list(keys), "left")
 
 
-def join_requested(request: DataFrame, aggregates: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per requested name with each aggregate left-joined on ``name_key``.
-
-    Every aggregate frame must hold one row per ``name_key``; a name with no
-    data keeps nulls.
-    """
-    out = request
-    for frame in aggregates.values():
-        out = out.join(frame, "name_key", "left")
-    return out
-
-
 def beside(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a single-row global aggregate to every row.
 

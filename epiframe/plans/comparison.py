@@ -1,82 +1,77 @@
 """Cross-source comparison, coverage quality and agreement between sources.
 
-All analyses rest on five per-country aggregates, one per source, matched
-to the requested names ignoring case.  Each source is grouped on the
-upper-cased name after restricting it to the request, so the number of scans
-doesn't grow with the number of countries; the per-country rows then join on
-the small request frame.
+All analyses rest on one row per country with the measures of five sources.
+Each source is grouped once by stored name; the results are stacked, and the
+case variants of a name are combined on its upper-cased form.  Every table is
+scanned once, however many countries are asked for.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiframe.functions.columns import (consistency_rating, coverage_advice, quality_rating,
-                                        reliability_rating, round_half_even)
-from epiframe.operators.filters import filter_date_range
-from epiframe.operators.joins import beside, join_requested
-from epiframe.operators.requests import Countries, requested_names, restrict
+                                        reliability_rating, round_half_even, trim_ws)
+from epiframe.operators.filters import as_date
+from epiframe.operators.requests import Countries, preferred_spelling, requested_names
 
 SOURCES = ("jhu", "ecdc", "who", "vaccination", "restrictions")
 METRICS = ("cases", "deaths")
 
-DETAIL_COLUMNS = [
-    "country", "jhu_max_cases", "ecdc_total_cases", "ecdc_total_deaths", "ecdc_population",
-    "ecdc_new_cases_period", "who_total_cases", "who_total_deaths", "who_new_cases_period",
-    "who_reports_count", "vaccination_total_vaccinations", "vaccination_fully_vaccinated_rate",
-    "vaccination_last_vaccination_report", "restrictions_total_restrictions",
-    "restrictions_first_restriction", "restrictions_last_restriction",
-]
-
-
-def _matched(df: DataFrame, column: str, date: str, request: DataFrame, start, end) -> DataFrame:
-    rows = filter_date_range(df, date, start, end)
-    rows = restrict(rows, column, request)
-    return rows.withColumn("name_key", F.upper(F.col(column)))
+# Per source, each measure with its aggregate and what a row adds to it.  The same
+# aggregate combines the results of several spellings.
+MEASURES = {
+    "jhu": {"jhu_max_cases": (F.max, "if(upper(case_type) = 'CONFIRMED', cases, null)")},
+    "ecdc": {"ecdc_total_cases": (F.max, "cases"), "ecdc_total_deaths": (F.max, "deaths"),
+             "ecdc_population": (F.max, "population"),
+             "ecdc_new_cases_period": (F.sum, "cases_since_prev_day"), "_ecdc_rows": (F.sum, "1")},
+    "who": {"who_total_cases": (F.max, "total_cases"), "who_total_deaths": (F.max, "deaths"),
+            "who_new_cases_period": (F.sum, "cases_new"), "who_reports_count": (F.sum, "1")},
+    "vaccination": {
+        "vaccination_total_vaccinations": (F.max, "total_vaccinations"),
+        "vaccination_fully_vaccinated_rate": (F.max, "if(abs(people_fully_vaccinated_per_hundred) < double('inf'), "
+                                                     "people_fully_vaccinated_per_hundred, null)"),
+        "vaccination_last_vaccination_report": (F.max, "date"), "_vaccination_rows": (F.sum, "1")},
+    "restrictions": {"restrictions_total_restrictions": (F.sum, "1"),
+                     "restrictions_first_restriction": (F.min, "published"),
+                     "restrictions_last_restriction": (F.max, "published")},
+}
+COUNTS = ("_ecdc_rows", "who_reports_count", "_vaccination_rows", "restrictions_total_restrictions")
+DETAIL_COLUMNS = ["country", *[c for m in MEASURES.values() for c in m if not c.startswith("_")]]
 
 
 def comparison_base(case_series: DataFrame, ecdc: DataFrame, who: DataFrame,
                     vacc: DataFrame, travel: DataFrame, countries: Countries,
                     start, end) -> DataFrame:
-    """Per requested name: the detail measures plus matched-row counts per source."""
+    """Per requested name: the detail measures plus matched-row counts per source.
+
+    With ``countries=None`` every name that any source stores is requested,
+    also if all of its rows lie outside the range.  A stored name with a stray
+    blank is such a name, but its figures match no request.
+    """
+    tables = zip(SOURCES, (case_series, ecdc, who, vacc, travel),
+                 ("country_region", "country_region", "country", "country_region", "country"),
+                 ("date", "date", "date", "date", "published"), strict=True)
+
+    def by_name(source: str, df: DataFrame, name: str, date: str) -> DataFrame:
+        dated = F.col(date).between(F.lit(as_date(start)), F.lit(as_date(end)))
+        rows = df if countries is None else df.filter(dated)
+        return rows.groupBy(F.col(name).alias("_stored")).agg(*[
+            how(F.when(dated, F.expr(value))).alias(c) for c, (how, value) in MEASURES[source].items()])
+
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [by_name(*t) for t in tables])
+    named = stacked.withColumn("_name", trim_ws("_stored")).filter(F.col("_name") != "")
+    matches = F.col("_stored") == F.col("_name")
+    out = named.groupBy(F.upper("_name").alias("name_key")).agg(
+        preferred_spelling("_name").alias("country"),
+        *[how(F.when(matches, F.col(c))).alias(c) for m in MEASURES.values() for c, (how, _) in m.items()])
     request = requested_names(case_series.sparkSession, countries)
-    if request is None:
-        raise ValueError("countries is required")
-    jhu = (_matched(case_series, "country_region", "date", request, start, end)
-           .filter((F.upper("case_type") == "CONFIRMED") & F.col("cases").isNotNull())
-           .groupBy("name_key").agg(F.max("cases").alias("jhu_max_cases")))
-    ec = (_matched(ecdc, "country_region", "date", request, start, end)
-          .groupBy("name_key").agg(
-              F.max("cases").alias("ecdc_total_cases"),
-              F.max("deaths").alias("ecdc_total_deaths"),
-              F.max("population").alias("ecdc_population"),
-              F.sum("cases_since_prev_day").cast("long").alias("ecdc_new_cases_period"),
-              F.count("*").alias("_ecdc_rows")))
-    wh = (_matched(who, "country", "date", request, start, end)
-          .groupBy("name_key").agg(
-              F.max("total_cases").alias("who_total_cases"),
-              F.max("deaths").alias("who_total_deaths"),
-              F.sum("cases_new").cast("long").alias("who_new_cases_period"),
-              F.count("*").alias("who_reports_count")))
-    va = (_matched(vacc, "country_region", "date", request, start, end)
-          .groupBy("name_key").agg(
-              F.max("total_vaccinations").alias("vaccination_total_vaccinations"),
-              F.max("people_fully_vaccinated_per_hundred").alias(
-                  "vaccination_fully_vaccinated_rate"),
-              F.max("date").alias("vaccination_last_vaccination_report"),
-              F.count("*").alias("_vaccination_rows")))
-    tr = (_matched(travel, "country", "published", request, start, end)
-          .groupBy("name_key").agg(
-              F.count("*").alias("restrictions_total_restrictions"),
-              F.min("published").alias("restrictions_first_restriction"),
-              F.max("published").alias("restrictions_last_restriction")))
-    out = join_requested(request, {"jhu": jhu, "ecdc": ec, "who": wh, "vaccination": va,
-                                   "restrictions": tr})
-    for c in ("who_reports_count", "restrictions_total_restrictions", "_ecdc_rows",
-              "_vaccination_rows"):
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
-    return out
+    if request is not None:
+        out = request.select("name_key", "country").join(out.drop("country"), "name_key", "left")
+    return out.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in COUNTS})
 
 
 def source_comparison_detail(case_series, ecdc, who, vacc, travel, countries: Countries,
@@ -101,6 +96,20 @@ def source_comparison_summary(case_series, ecdc, who, vacc, travel, countries: C
         rate.alias("cases_per_100k"))
 
 
+def _coverage(base: DataFrame, count_empty: bool) -> DataFrame:
+    """Per source the requested countries that it covers, beside how many there are (``_n``)."""
+    every = F.count("*")
+    counts = base.agg(
+        every.alias("_n"),
+        F.count_if(F.col("jhu_max_cases").isNotNull()).alias("jhu"),
+        F.count_if(F.col("_ecdc_rows") > 0).alias("ecdc"),
+        (every if count_empty else F.count_if(F.col("who_reports_count") > 0)).alias("who"),
+        F.count_if(F.col("_vaccination_rows") > 0).alias("vaccination"),
+        (every if count_empty else F.count_if(F.col("restrictions_total_restrictions") > 0))
+        .alias("restrictions"))
+    return counts.unpivot(["_n"], list(SOURCES), "source", "countries_with_data")
+
+
 def source_availability(case_series, ecdc, who, vacc, travel, countries: Countries,
                         start, end, count_empty: bool = False) -> DataFrame:
     """Requested countries covered by each of the five sources (always five rows).
@@ -110,32 +119,20 @@ def source_availability(case_series, ecdc, who, vacc, travel, countries: Countri
     country, as a row count that is never missing would.
     """
     b = comparison_base(case_series, ecdc, who, vacc, travel, countries, start, end)
-    every = F.count("*")
-    counts = b.agg(
-        F.count_if(F.col("jhu_max_cases").isNotNull()).alias("jhu"),
-        F.count_if(F.col("_ecdc_rows") > 0).alias("ecdc"),
-        (every if count_empty else F.count_if(F.col("who_reports_count") > 0)).alias("who"),
-        F.count_if(F.col("_vaccination_rows") > 0).alias("vaccination"),
-        (every if count_empty else F.count_if(F.col("restrictions_total_restrictions") > 0))
-        .alias("restrictions"))
-    return counts.unpivot([], list(SOURCES), "source", "countries_with_data").select(
-        "source", F.col("countries_with_data").cast("long").alias("countries_with_data"))
+    return _coverage(b, count_empty).select("source", "countries_with_data")
 
 
 def source_quality(case_series, ecdc, who, vacc, travel, countries: Countries,
                    start, end, count_empty: bool = False) -> DataFrame:
     """Coverage percentage, rating and advice per source."""
-    avail = source_availability(case_series, ecdc, who, vacc, travel, countries, start, end,
-                                count_empty)
-    request = requested_names(case_series.sparkSession, countries)
-    n = request.agg(F.count("*").alias("_n"))
+    b = comparison_base(case_series, ecdc, who, vacc, travel, countries, start, end)
     p = F.when(F.col("_n") > 0,
                F.col("countries_with_data").cast("double") / F.col("_n") * 100.0).otherwise(0.0)
-    return (beside(avail, n).withColumn("_p", p).select(
+    return _coverage(b, count_empty).withColumn("_p", p).select(
         "source", "countries_with_data",
         round_half_even("_p", 2).alias("coverage_percentage"),
         quality_rating("_p").alias("quality_rating"),
-        coverage_advice("source", "_p").alias("recommendation")))
+        coverage_advice("source", "_p").alias("recommendation"))
 
 
 def overall_quality(case_series, ecdc, who, vacc, travel, countries: Countries,

@@ -9,7 +9,6 @@ from epiframe.functions.columns import (correlation_strength, finite_or_null,
                                         interpret_correlation, round_half_even, safe_rate)
 from epiframe.operators.aggregates import correlation_matrix, describe_columns, sum_or_zero
 from epiframe.operators.filters import filter_date_range
-from epiframe.operators.joins import beside
 from epiframe.operators.requests import Countries, requested_names, restrict
 
 METRICS = [
@@ -64,11 +63,9 @@ def metric_correlations(ecdc: DataFrame, vacc: DataFrame, travel: DataFrame,
                         countries: Countries = None, start=None, end=None) -> DataFrame:
     """All 121 ordered pairs of the metrics, rounded to 4 places, with strength labels."""
     metrics = country_metrics(ecdc, vacc, travel, countries, start, end)
-    m = _matrix(metrics)
-    size = metrics.agg(F.count("*").alias("sample_size"))
-    return beside(m, size).select(
+    return _matrix(metrics).select(
         "metric1", "metric2", "correlation",
-        correlation_strength("correlation").alias("strength"), "sample_size")
+        correlation_strength("correlation").alias("strength"), F.col("rows").alias("sample_size"))
 
 
 def strong_correlations(ecdc: DataFrame, vacc: DataFrame, travel: DataFrame,
