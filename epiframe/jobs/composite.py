@@ -14,6 +14,11 @@ def predict_infections(spark: SparkSession, location: str) -> DataFrame:
     return forecast.predict_infections(Sources(spark, location).case_series, None, 7)
 
 
+def forecast_backtest(spark: SparkSession, location: str) -> DataFrame:
+    """Seven-day forecasts of every series' own last week, beside what was reported."""
+    return forecast.forecast_backtest(Sources(spark, location).case_series)
+
+
 def comprehensive_report(spark: SparkSession, location: str) -> DataFrame:
     """Every report section for every country, over whole slices.
 

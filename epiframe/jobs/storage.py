@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.jobs.common import FIRST_DAY, LAST_DAY
-from epiframe.plans import correlation
+from epiframe.plans import anomalies, correlation, panel
 from epiframe.schemas import ANNOTATIONS
 from epiframe.operators.joins import beside
 from epiframe.session import location_key, work_dir
@@ -143,3 +143,18 @@ def country_name_audit(spark: SparkSession, location: str) -> DataFrame:
     column = {"case_series": "country_region", "ecdc_global": "country_region", "who_reports": "country",
               "vaccinations": "country_region", "travel_restrictions": "country"}
     return health.country_name_audit({t: s[t].select(F.col(c).alias("country")) for t, c in column.items()}, s.country_stats)
+
+
+def country_day_panel(spark: SparkSession, location: str) -> DataFrame:
+    """Write the integrated country and day table anew and read it back."""
+    s = Sources(spark, location)
+    built = panel.country_day_panel(s.case_series, s.ecdc_global, s.who_reports, s.vaccinations, s.travel_restrictions)
+    target = work_dir(spark, "country_day_panel", location_key(location))
+    built.write.mode("overwrite").parquet(target)
+    return spark.read.schema(built.schema).parquet(target)
+
+
+def series_anomalies(spark: SparkSession, location: str) -> DataFrame:
+    """Days on which running totals conflict, fall or skip dates."""
+    s = Sources(spark, location)
+    return anomalies.series_anomalies(s.case_series, s.ecdc_global, s.who_reports)

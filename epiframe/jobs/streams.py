@@ -36,3 +36,9 @@ def stream_annotations(spark: SparkSession, location: str) -> DataFrame:
     return jobs.stream_annotations(spark, location, log,
                                    _dir(spark, location, "annotations", "accepted"),
                                    _dir(spark, location, "annotations", "checkpoint"))
+
+
+def stream_latest_figures(spark: SparkSession, location: str) -> DataFrame:
+    """A board of every country's newest figures from four sources, kept by a stream."""
+    return jobs.stream_latest_figures(spark, location, _dir(spark, location, "latest_figures", "board"),
+                                      _dir(spark, location, "latest_figures", "checkpoint"))

@@ -255,6 +255,19 @@ def confirmed_series(case_series: DataFrame, countries: Countries = None) -> tup
     return daily, request
 
 
+def _spread(daily: DataFrame) -> DataFrame:
+    """Deal the series out over all cores.
+
+    Series are small in bytes but costly to fit, so adaptive execution would
+    coalesce them into a few tasks; an explicit partition count keeps one slot
+    per core busy.  Grouping by ``name_key`` reuses this partitioning.
+    """
+    spark = daily.sparkSession
+    slots = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return daily.repartition(slots, "name_key")
+
+
 def predict_infections(case_series: DataFrame, countries: Countries = None,
                        days_ahead: int = 7) -> DataFrame:
     """Forecast cumulative confirmed cases for each series, ``days_ahead`` days on.
@@ -264,17 +277,38 @@ def predict_infections(case_series: DataFrame, countries: Countries = None,
     """
     h = check_range("days_ahead", days_ahead, 1, 30)
     daily, request = confirmed_series(case_series, countries)
-    # The series are small in bytes but costly to fit, so adaptive execution
-    # would coalesce them into a few tasks; an explicit partition count keeps
-    # one slot per core busy.  The grouping reuses this hash partitioning.
-    spark = case_series.sparkSession
-    slots = max(spark.sparkContext.defaultParallelism,
-                int(spark.conf.get("spark.sql.shuffle.partitions")))
-    daily = daily.repartition(slots, "name_key")
-    out = daily.groupBy("name_key").applyInPandas(forecast_group(h), FORECAST_SCHEMA)
+    out = _spread(daily).groupBy("name_key").applyInPandas(forecast_group(h), FORECAST_SCHEMA)
     if request is not None:
         out = out.join(request.select("name_key", "country"), "name_key", "inner")
     else:
         out = out.withColumn("country", F.col("name_key"))
     return out.select("country", "date", "predicted_cases", "confidence_lower",
                       "confidence_upper", "model", "last_observed_date", "last_observed_value")
+
+
+BACKTEST_SCHEMA = ("country string, date date, cutoff_date date, actual_cases long, naive_cases long, "
+                   "predicted_cases long, confidence_lower long, confidence_upper long")
+
+
+def forecast_backtest(case_series: DataFrame, days_ahead: int = 7) -> DataFrame:
+    """Forecast every series' last ``days_ahead`` dates from its earlier ones and compare.
+
+    Only the earlier dates reach the model.  A series with fewer than ten of
+    them gives no rows, and neither does a forecast day without a report.
+    ``naive_cases`` repeats the last value that the model saw, as a yardstick.
+    """
+    h = check_range("days_ahead", days_ahead, 1, 30)
+    forecast = forecast_group(h)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        found = forecast(pdf.iloc[:-h]).merge(pdf.iloc[-h:][["date", "cases"]], on="date")
+        return found.rename(columns={"name_key": "country", "last_observed_date": "cutoff_date",
+                                     "cases": "actual_cases", "last_observed_value": "naive_cases"}
+                            )[[c.split()[0] for c in BACKTEST_SCHEMA.split(", ")]]
+
+    daily, _ = confirmed_series(case_series)
+    tested = _spread(daily).groupBy("name_key").applyInPandas(run, BACKTEST_SCHEMA)
+    return tested.withColumns({
+        "absolute_error": F.abs(F.col("predicted_cases") - F.col("actual_cases")),
+        "within_interval": F.col("actual_cases").between(F.col("confidence_lower"), F.col("confidence_upper"))})

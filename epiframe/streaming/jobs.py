@@ -1,26 +1,30 @@
-"""The streaming jobs: running row counts, current daily increments and the note log.
+"""The streaming jobs: row counts, daily increments, the note log and a board of latest figures.
 
-Each function starts a query with ``trigger(availableNow=True)``: it
-processes everything available in bounded micro-batches, commits each to
-its checkpoint and stops.  Run again, it resumes from the checkpoint and
-processes only what arrived since.  A long-running deployment uses the same
-code with a processing-time trigger.
+By default a job processes everything available in micro-batches, commits
+each to its checkpoint and stops.  Run again, it resumes from the checkpoint
+and processes only what arrived since.  With ``every``, an interval such as
+``"1 minute"``, it runs on at that interval until the query is stopped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from epiframe.functions.columns import trim_ws
 from epiframe.schemas import ANNOTATIONS, FACT_TABLES
 from epiframe.session import path_exists
 from epiframe.sources.annotations import ACCEPTED_COLUMNS, LOG_COLUMNS, validate_submissions
 from epiframe.streaming.sources import stream_table
 
 
-def _run(query) -> None:
+def _run(stream: DataStreamWriter, checkpoint: str, every: str | None) -> None:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    query = stream.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -31,7 +35,7 @@ def _run(query) -> None:
 
 def stream_row_counts(spark: SparkSession, location: str, output: str, checkpoint: str,
                       tables: Iterable[str] = FACT_TABLES,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, every: str | None = None) -> DataFrame:
     """Running row count per fact table, kept in a streaming aggregate.
 
     The per-table counts live in the checkpointed state store (one key per
@@ -50,9 +54,7 @@ def stream_row_counts(spark: SparkSession, location: str, output: str, checkpoin
                       F.col("row_count").cast("long"))
               .write.mode("overwrite").parquet(output))
 
-    q = (counts.writeStream.outputMode("complete").foreachBatch(write)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(q)
+    _run(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint, every)
     names = spark.createDataFrame([(t,) for t in tables], "source string")
     if not path_exists(spark, output):
         found = spark.createDataFrame([], "source string, row_count long")
@@ -65,6 +67,9 @@ def stream_row_counts(spark: SparkSession, location: str, output: str, checkpoin
 # --------------------------------------------------------------------------
 # Daily increments
 
+MAXIMA = "country_region string, case_type string, date date, cumulative long, bucket int, batch_id long"
+
+
 def series_bucket(buckets: int) -> F.Column:
     """Bucket of a (country, counter) series; the unit of incremental recomputation."""
     return F.pmod(F.xxhash64("country_region", "case_type"), F.lit(int(buckets))).cast("int")
@@ -72,7 +77,7 @@ def series_bucket(buckets: int) -> F.Column:
 
 def stream_case_increments(spark: SparkSession, location: str, output: str, state: str,
                            checkpoint: str, buckets: int = 64,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None, every: str | None = None) -> DataFrame:
     """Keep the daily increments of every counter series current as rows arrive.
 
     Each batch reduces its rows to the day maximum per series and appends
@@ -93,14 +98,20 @@ def stream_case_increments(spark: SparkSession, location: str, output: str, stat
                   .groupBy("country_region", "case_type", "date")
                   .agg(F.max("cases").alias("cumulative"))
                   .withColumn("bucket", series_bucket(buckets))
-                  .withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
+                  .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+                  # One task writes a bucket, so a batch adds one file to each.
+                  .repartition("bucket"))
         (maxima.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy("bucket", "batch_id").parquet(state))
+        # Read back what was written instead of computing the batch again.
         # Bucket ids are bounded by ``buckets``, so this list is small.
-        touched = [r.bucket for r in maxima.select("bucket").distinct().collect()]
+        if not path_exists(spark, state):
+            return
+        log = spark.read.schema(MAXIMA).parquet(state)
+        touched = [r.bucket for r in log.filter(F.col("batch_id") == int(batch_id)).select("bucket").distinct().collect()]
         if not touched:
             return
-        log = spark.read.parquet(state).filter(F.col("bucket").isin(touched))
+        log = log.filter(F.col("bucket").isin(touched))
         cum = (log.groupBy("bucket", "country_region", "case_type", "date")
                   .agg(F.max("cumulative").alias("cumulative")))
         w = Window.partitionBy("country_region", "case_type").orderBy("date")
@@ -112,9 +123,7 @@ def stream_case_increments(spark: SparkSession, location: str, output: str, stat
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket").parquet(output))
 
-    q = (rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    _run(q)
+    _run(rows.writeStream.foreachBatch(process), checkpoint, every)
     if not path_exists(spark, output):
         return spark.createDataFrame([], "country_region string, case_type string, date date, "
                                          "cumulative long, increment long")
@@ -131,7 +140,7 @@ ACCEPTED = ("submission_id long, id string, dashboard_id string, author string,
 
 
 def stream_annotations(spark: SparkSession, location: str, log_path: str, accepted_path: str,
-                       checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                       checkpoint: str, max_files_per_trigger: int | None = None, every: str | None = None) -> DataFrame:
     """Append posted notes to the note log as they arrive, exactly once.
 
     Each batch validates its submissions (a missing ``created_at`` becomes
@@ -160,10 +169,49 @@ def stream_annotations(spark: SparkSession, location: str, log_path: str, accept
         finally:
             accepted.unpersist()
 
-    q = (subs.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    _run(q)
+    _run(subs.writeStream.foreachBatch(process), checkpoint, every)
     if not path_exists(spark, accepted_path):
         return spark.createDataFrame([], ACCEPTED)
     return spark.read.schema(ACCEPTED).parquet(accepted_path)
 
+
+# --------------------------------------------------------------------------
+# Latest figures
+
+# Per table: the name column and the columns whose newest values are shown.
+# The case series names its measure in each row instead.
+FIGURES = {
+    "case_series": ("country_region", {}),
+    "ecdc_global": ("country_region", {"CASES": "cases", "DEATHS": "deaths"}),
+    "who_reports": ("country", {"TOTAL_CASES": "total_cases", "DEATHS": "deaths"}),
+    "vaccinations": ("country_region", {"TOTAL_VACCINATIONS": "total_vaccinations",
+                                        "PEOPLE_FULLY_VACCINATED": "people_fully_vaccinated"}),
+}
+BOARD = "table_name string, country string, measure string, date date, value long"
+
+
+def stream_latest_figures(spark: SparkSession, location: str, output: str, checkpoint: str,
+                          max_files_per_trigger: int | None = None, every: str | None = None) -> DataFrame:
+    """Keep the newest value of every country's measures from four sources.
+
+    The newest date with a value counts, and its largest value.  That is a
+    maximum, so late, repeated and differently batched rows change nothing.  The
+    state has one key per table, country and measure, and every batch rewrites
+    the whole small board.
+    """
+    parts = []
+    for table, (name, columns) in FIGURES.items():
+        rows = stream_table(spark, table, location, max_files_per_trigger=max_files_per_trigger)
+        figures = [F.struct(F.lit(m).alias("measure"), F.col(c).alias("value")) for m, c in columns.items()] or [
+            F.struct(F.upper("case_type").alias("measure"), F.col("cases").alias("value"))]
+        parts.append(rows.select(F.lit(table).alias("table_name"), F.upper(trim_ws(name)).alias("country"),
+                                 "date", F.inline(F.array(*figures))))
+    newest = reduce(DataFrame.unionByName, parts).filter("value is not null").groupBy(
+        "table_name", "country", "measure").agg(F.max(F.struct("date", "value")).alias("_newest"))
+    board = newest.select("table_name", "country", "measure", "_newest.date", "_newest.value")
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(output)
+
+    _run(board.writeStream.outputMode("complete").foreachBatch(write), checkpoint, every)
+    return spark.read.schema(BOARD).parquet(output) if path_exists(spark, output) else spark.createDataFrame([], BOARD)

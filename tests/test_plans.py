@@ -32,7 +32,7 @@ def _all_jobs():
 def test_no_python_evaluation_outside_the_forecast(spark, sf001, name, job):
     plan = _plan(job(spark, sf001))
     python_ops = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
-    if name in ("predict_infections", "dashboard_refresh"):
+    if name in ("predict_infections", "forecast_backtest", "dashboard_refresh"):
         assert "FlatMapGroupsInPandas" in plan
     else:
         assert not any(op in plan for op in python_ops), name
