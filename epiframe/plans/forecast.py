@@ -163,8 +163,10 @@ def fit_arma_css(z: np.ndarray, p: int = 2, q: int = 2):
         v = float(np.dot(e[p:], e[p:]))
         return v if np.isfinite(v) else np.inf
 
-    u0 = _pack(phi0, theta0)
-    best = nelder_mead(sse, u0)
+    # Long series with a few large corrections have a second minimum near
+    # exponential smoothing of the changes, so the search also starts there.
+    smoothing = np.concatenate([[2.0], np.zeros(p - 1), [2.0], np.full(q - 1, -1.5)])
+    best = min((nelder_mead(sse, u) for u in (_pack(phi0, theta0), smoothing)), key=sse)
     best = nelder_mead(sse, best, step=0.05)
     phi, theta = _unpack(best, p, q)
     e = residuals(zs, phi, theta) * scale
