@@ -80,21 +80,25 @@ class Attention:
     def look(self, pieces: np.ndarray) -> tuple:
         """Attention of the fresh places of each window, and what they see."""
         fresh = pieces[:, BEFORE:]
-        query, key, value = self.query[fresh], self.key[pieces], self.value[pieces]
+        # take() copies rows several times faster than indexing does.
+        query, key, value = self.query.take(fresh, 0), self.key.take(pieces, 0), self.value.take(pieces, 0)
         weight = query @ key.transpose(0, 2, 1)
         weight += self.distance()
         np.minimum(weight, 60, out=weight)
         np.exp(weight, out=weight)
         total = weight.sum(axis=2, keepdims=True) + np.float32(1e-30)
-        return query, key, value, weight, total, self.own[fresh] + (weight @ value) / total
+        seen = weight @ value
+        seen /= total
+        seen += self.own.take(fresh, 0)
+        return query, key, value, weight, total, seen
 
     def predict(self, seen: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Weight of each distribution, its entry for the next piece, and the mixture's probability."""
         part = seen @ self.out
         part += self.bias
         np.exp(np.minimum(part, 60, out=part), out=part)
-        entry = self.mixture[following]
-        return part, entry, np.einsum("ij,ij->i", part, entry) / part.sum(axis=1)
+        entry = self.mixture.take(following, 0)
+        return part, entry, np.einsum("ij,ij->i", part, entry) / (part @ np.ones(PARTS, np.float32))
 
     def log10(self, pieces: np.ndarray, following: np.ndarray, length: np.ndarray, rows: int = 256) -> np.ndarray:
         """Log10 probability of each sequence: ``following[i]`` comes after ``pieces[i]``."""
