@@ -61,6 +61,13 @@ def requested_names(spark: SparkSession, countries: Countries) -> DataFrame | No
     return spark.createDataFrame(rows, REQUEST_SCHEMA)
 
 
+def optional_names(spark: SparkSession, countries: Countries) -> DataFrame | None:
+    """``requested_names`` for analyses that need no list: an empty one restricts nothing."""
+    if countries is not None and not isinstance(countries, DataFrame):
+        countries = list(countries) or None
+    return requested_names(spark, countries)
+
+
 def _names_from_frame(df: DataFrame) -> DataFrame:
     name = trim_ws("country")
     if "position" in df.columns:

@@ -19,7 +19,7 @@ from epiframe.functions.columns import finite_or_null, round_half_even, safe_rat
 from epiframe.operators.aggregates import bucket_mean, ols_slope, pearson, sum_or_zero
 from epiframe.operators.filters import as_date, filter_date_range, filter_year
 from epiframe.operators.ranking import check_range
-from epiframe.operators.requests import EVERY, Countries, requested_names, restrict
+from epiframe.operators.requests import EVERY, Countries, optional_names, requested_names, restrict
 from epiframe.operators.series import collapse_daily_max, cumulative_to_daily
 
 CASE_TYPES = ("cases", "confirmed", "deaths", "recovered")
@@ -144,7 +144,7 @@ def mortality_by_country(case_series: DataFrame, country_stats: DataFrame, year:
     rates, ties by country.
     """
     base = mortality_base(case_series, country_stats, year)
-    request = requested_names(_spark(case_series), countries)
+    request = optional_names(_spark(case_series), countries)
     if request is not None and EVERY in request.columns:
         # Every name of the case series is requested: a filter, no join.
         rows = restrict(base, "country", request).withColumn(
@@ -171,7 +171,7 @@ def mortality_vs_gdp(case_series: DataFrame, country_stats: DataFrame, year: int
     when either variable is constant.
     """
     base = mortality_base(case_series, country_stats, year)
-    request = requested_names(_spark(case_series), countries)
+    request = optional_names(_spark(case_series), countries)
     if request is not None:
         base = restrict(base, "country", request)
     r = pearson("gdp_per_capita", "deaths_per_100k", min_rows=3)

@@ -9,7 +9,7 @@ from epiframe.functions.columns import (correlation_strength, finite_or_null,
                                         interpret_correlation, round_half_even, safe_rate)
 from epiframe.operators.aggregates import correlation_matrix, describe_columns, sum_or_zero
 from epiframe.operators.filters import filter_date_range
-from epiframe.operators.requests import Countries, requested_names, restrict
+from epiframe.operators.requests import Countries, optional_names, restrict
 
 METRICS = [
     "total_cases", "total_deaths", "population", "new_cases_period", "new_deaths_period",
@@ -26,7 +26,7 @@ def country_metrics(ecdc: DataFrame, vacc: DataFrame, travel: DataFrame,
     and notice sides join on the upper-cased name, so case variants on those
     sides each give a row.  Undefined ratios are 0.
     """
-    request = requested_names(ecdc.sparkSession, countries)
+    request = optional_names(ecdc.sparkSession, countries)
 
     def rows(df, column, date):
         return restrict(filter_date_range(df, date, start, end), column, request)

@@ -15,12 +15,12 @@ from epiframe.functions.columns import (correlation_direction, correlation_stren
 from epiframe.operators.aggregates import ols_slope, pearson
 from epiframe.operators.filters import filter_date_range
 from epiframe.operators.joins import beside, join_aggregates
-from epiframe.operators.requests import Countries, requested_names, restrict
+from epiframe.operators.requests import Countries, optional_names, restrict
 
 
 def _in_range(df: DataFrame, column: str, date: str, countries: Countries, start, end):
     rows = filter_date_range(df, date, start, end)
-    return restrict(rows, column, requested_names(df.sparkSession, countries))
+    return restrict(rows, column, optional_names(df.sparkSession, countries))
 
 
 def vaccination_mortality_by_country(vacc: DataFrame, ecdc: DataFrame,

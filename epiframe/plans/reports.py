@@ -18,7 +18,7 @@ from epiframe.operators.aggregates import sum_or_zero, token_counts
 from epiframe.operators.filters import filter_date_range
 from epiframe.operators.joins import beside
 from epiframe.operators.ranking import cap_rows, check_range, first_rows, slice_order
-from epiframe.operators.requests import Countries, requested_names, restrict
+from epiframe.operators.requests import Countries, optional_names, restrict
 from epiframe.operators.series import latest_per_key
 
 
@@ -142,7 +142,7 @@ def most_affected_airlines(travel: DataFrame, start, end, top_n: int = 10,
 def ecdc_slice(ecdc: DataFrame, start, end, countries: Countries = None,
                row_cap: int | None = 200):
     rows = filter_date_range(ecdc, "date", start, end)
-    rows = restrict(rows, "country_region", requested_names(ecdc.sparkSession, countries))
+    rows = restrict(rows, "country_region", optional_names(ecdc.sparkSession, countries))
     order = slice_order(rows, ["date", "cases"])
     return cap_rows(rows, order, row_cap), order
 
@@ -210,7 +210,7 @@ def ecdc_country_summary(ecdc: DataFrame, start, end, countries: Countries = Non
 def vaccination_slice(vacc: DataFrame, countries: Countries = None, start=None, end=None,
                       row_cap: int | None = 300):
     rows = filter_date_range(vacc, "date", start, end, optional=True)
-    rows = restrict(rows, "country_region", requested_names(vacc.sparkSession, countries))
+    rows = restrict(rows, "country_region", optional_names(vacc.sparkSession, countries))
     order = slice_order(rows, ["date", "total_vaccinations"])
     return cap_rows(rows, order, row_cap), order
 

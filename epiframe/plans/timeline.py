@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epiframe.operators.aggregates import first_positive_date, peak
 from epiframe.operators.filters import as_date, filter_date_range
 from epiframe.operators.joins import align_by_day, beside
-from epiframe.operators.requests import Countries, requested_names, restrict
+from epiframe.operators.requests import Countries, optional_names, restrict
 
 
 def timeline(ecdc: DataFrame, vacc: DataFrame, countries: Countries = None, start=None,
@@ -20,7 +20,7 @@ def timeline(ecdc: DataFrame, vacc: DataFrame, countries: Countries = None, star
     vaccination rows gives one row each.  The join is on exact country and
     date, shuffled on both keys, so no single country lands in one task.
     """
-    request = requested_names(ecdc.sparkSession, countries)
+    request = optional_names(ecdc.sparkSession, countries)
     e = restrict(filter_date_range(ecdc, "date", start, end), "country_region", request)
     v = restrict(filter_date_range(vacc, "date", start, end), "country_region", request)
     e = e.select(F.col("country_region").alias("country"), "date", "cases", "deaths",

@@ -9,6 +9,7 @@ import random
 from epiframe.plans.anomalies import series_anomalies
 from epiframe.plans.forecast import forecast_backtest
 from epiframe.plans.panel import country_day_panel
+from epiframe.plans.reports import ecdc_daily
 from epiframe.schemas import TABLES
 from epiframe.streaming.jobs import stream_case_increments, stream_latest_figures
 
@@ -125,3 +126,9 @@ def test_increments_after_many_small_batches(spark, tmp_path):
     got = stream_case_increments(spark, place, f"{tmp_path}/out", f"{tmp_path}/maxima", f"{tmp_path}/state",
                                  buckets=2, max_files_per_trigger=1).collect()
     assert sorted((r.date.day, r.cumulative, r.increment) for r in got) == [(1, 10, 0), (3, 30, 20), (5, 50, 20)]
+
+
+def test_an_empty_list_restricts_nothing_where_a_list_is_optional(spark):
+    rows = table(spark, "ecdc_global", [ecdc("Aland", 1, 9, 2, 100), ecdc("Borduria", 1, 4, 1, 100)])
+    for countries, size in ((None, 2), ([], 2), (["aland"], 1), (["Nowhere"], 0)):
+        assert ecdc_daily(rows, D(2021, 1, 1), D(2021, 1, 2), countries).count() == size
