@@ -8,7 +8,8 @@ over the vocabulary, which keeps scoring cheap.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -16,6 +17,8 @@ import numpy as np
 FRESH, BEFORE = 16, 8
 WIDTH, PARTS = 16, 64
 MASKED = -1e4
+# The network's weights: those with a row per piece, and those that all pieces share.
+BY_PIECE, COMMON = ("query", "key", "value", "own"), ("near", "out", "bias")
 
 
 def windows(length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,21 +117,68 @@ class Attention:
         return np.bincount(np.repeat(np.arange(len(length)), length), np.log10(chance), len(length))
 
 
-def _row_sums(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Sum the values of equal rows into a table of ``size`` rows."""
+def _row_sums(rows: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct rows, and the sums of each table's values that belong to them."""
     order = np.argsort(rows, kind="stable")
     rows = rows[order]
     start = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-    out = np.zeros((size, values.shape[1]), np.float32)
-    out[rows[start]] = np.add.reduceat(values[order], start, axis=0)
-    return out
+    return rows[start], *(np.add.reduceat(v.take(order, 0), start, axis=0) for v in values)
+
+
+def remixed(credit: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """The distributions that earned ``credit`` per piece, leaning towards the ``usual`` shares."""
+    lean = 0.02 * credit.sum(axis=0) + 1
+    return ((credit + lean * usual[:, None]) / (credit.sum(axis=0) + lean)).astype(np.float32)
+
+
+class Learner:
+    """Gradient steps on a model's network, in place, each weight's scaled by its usual size.
+
+    A step touches only the rows of pieces that it has read, so its cost does
+    not depend on the size of the vocabulary.  ``credit`` sums the shares that the distributions had in predicting each piece.
+    """
+
+    def __init__(self, model: Attention, rate: float):
+        self.model, self.rate, self.steps = model, rate, 0
+        self.spread = {n: np.zeros_like(getattr(model, n)) for n in BY_PIECE + COMMON}
+        self.credit = np.zeros((len(model.mixture), PARTS), np.float32)
+
+    def step(self, window: np.ndarray, real: np.ndarray, target: np.ndarray) -> None:
+        """Learn the ``target`` pieces that follow the ``real`` ones among the fresh places of each window."""
+        model = self.model
+        query, key, value, weight, total, seen = model.look(window)
+        weight /= total
+        part, entry, chance = model.predict(seen[real], target)
+        part /= part.sum(axis=1, keepdims=True)
+        share = part * entry / chance[:, None]
+        rows, credit = _row_sums(target, share)
+        self.credit[rows] += credit
+        off = (part - share) / len(target)
+        at_seen = np.zeros_like(seen)
+        at_seen[real] = off @ model.out.T
+        at_weight = at_seen @ value.transpose(0, 2, 1)
+        at_weight = weight * (at_weight - (weight * at_weight).sum(axis=2, keepdims=True))
+        at_key = at_weight.transpose(0, 2, 1) @ query
+        back = np.arange(BEFORE, BEFORE + FRESH)[:, None] - np.arange(BEFORE + FRESH)
+        near = np.bincount(np.maximum(back, 0).ravel(), np.where(back >= 0, at_weight.sum(axis=0), 0).ravel(), BEFORE + FRESH)
+        read, query, own = _row_sums(window[:, BEFORE:].ravel(), (at_weight @ key).reshape(-1, WIDTH + 1), at_seen.reshape(-1, WIDTH))
+        looked, key, value = _row_sums(window.ravel(), at_key.reshape(-1, WIDTH + 1),
+                                       (weight.transpose(0, 2, 1) @ at_seen).reshape(-1, WIDTH))
+        query[:, -1] = 0
+        key[looked == len(model.own) - 1] = 0
+        self.steps += 1
+        for name, at, slope in (("query", read, query), ("own", read, own), ("key", looked, key), ("value", looked, value),
+                                ("near", ..., near), ("out", ..., seen[real].T @ off), ("bias", ..., off.sum(axis=0))):
+            spread = self.spread[name][at] * 0.99 + 0.01 * slope ** 2
+            self.spread[name][at] = spread
+            getattr(model, name)[at] -= self.rate * slope / (np.sqrt(spread / (1 - 0.99 ** self.steps)) + 1e-8)
 
 
 def train(pieces: np.ndarray, following: np.ndarray, length: np.ndarray, usual: np.ndarray,
           passes: int = 6, rows: int = 128, rate: float = 0.03, seed: int = 11) -> Attention:
     """Fit a model to sequences of pieces below ``len(usual)``.
 
-    The network takes Adam steps; the distributions are re-estimated from the
+    The network takes gradient steps; the distributions are re-estimated from the
     shares they had in predicting each piece, leaning towards ``usual``.
     """
     rng = np.random.default_rng(seed)
@@ -139,53 +189,52 @@ def train(pieces: np.ndarray, following: np.ndarray, length: np.ndarray, usual:
     small[seen_pieces] = np.arange(len(seen_pieces))
     everything, usual = usual, np.append(usual[seen_pieces], usual[others].sum())
     pieces, following = small[pieces], small[following]
-    model = Attention.start(usual, rng)
-    names = ("query", "key", "value", "own", "near", "out", "bias")
-    mean = {n: np.zeros_like(getattr(model, n)) for n in names}
-    spread = {n: np.zeros_like(getattr(model, n)) for n in names}
+    learner = Learner(Attention.start(usual, rng), rate)
     place, _ = windows(length)
     pieces = np.append(pieces, len(usual))
-    back = np.arange(BEFORE, BEFORE + FRESH)[:, None] - np.arange(BEFORE + FRESH)
-    credit, step = np.zeros((len(usual), PARTS), np.float32), 0
     for turn in range(passes):
         for i, batch in enumerate(np.array_split(rng.permutation(len(place)), max(1, len(place) // rows))):
             if not len(batch):
                 continue
-            at = place[batch]
-            real = at[:, BEFORE:] >= 0
-            window = pieces[at]
-            query, key, value, weight, total, seen = model.look(window)
-            weight = weight / total
-            target = following[at[:, BEFORE:][real]]
-            part, entry, chance = model.predict(seen[real], target)
-            part /= part.sum(axis=1, keepdims=True)
-            share = part * entry / chance[:, None]
-            credit += _row_sums(target, share, len(usual))
-            off = (part - share) / len(target)
-            at_seen = np.zeros_like(seen)
-            at_seen[real] = off @ model.out.T
-            at_weight = at_seen @ value.transpose(0, 2, 1)
-            at_weight = weight * (at_weight - (weight * at_weight).sum(axis=2, keepdims=True))
-            at_key = at_weight.transpose(0, 2, 1) @ query
-            n, fresh = len(usual) + 1, window[:, BEFORE:].ravel()
-            slope = {
-                "query": _row_sums(fresh, (at_weight @ key).reshape(-1, WIDTH + 1), n),
-                "key": _row_sums(window.ravel(), at_key.reshape(-1, WIDTH + 1), n),
-                "value": _row_sums(window.ravel(), (weight.transpose(0, 2, 1) @ at_seen).reshape(-1, WIDTH), n),
-                "own": _row_sums(fresh, at_seen.reshape(-1, WIDTH), n),
-                "near": np.bincount(np.maximum(back, 0).ravel(), np.where(back >= 0, at_weight.sum(axis=0), 0).ravel(),
-                                    BEFORE + FRESH).astype(np.float32),
-                "out": seen[real].T @ off, "bias": off.sum(axis=0)}
-            slope["key"][-1] = 0
-            slope["query"][:, -1] = 0
-            step += 1
-            for name in names:
-                mean[name] += 0.1 * (slope[name] - mean[name])
-                spread[name] += 0.01 * (slope[name] ** 2 - spread[name])
-                getattr(model, name)[...] -= rate * (mean[name] / (1 - 0.9 ** step)) / (
-                    np.sqrt(spread[name] / (1 - 0.99 ** step)) + 1e-8)
-            if step % 20 == 0 or (turn == passes - 1 and i == max(1, len(place) // rows) - 1):
-                lean = 0.02 * credit.sum(axis=0) + 1
-                model.mixture = ((credit + lean * usual[:, None]) / (credit.sum(axis=0) + lean)).astype(np.float32)
-                credit *= 0.9
-    return model.spread(small, others, everything)
+            fresh = place[batch][:, BEFORE:]
+            learner.step(pieces[place[batch]], fresh >= 0, following[fresh[fresh >= 0]])
+            if learner.steps % 20 == 0 or (turn == passes - 1 and i == max(1, len(place) // rows) - 1):
+                learner.model.mixture = remixed(learner.credit, usual)
+                learner.credit *= 0.9
+    return learner.model.spread(small, others, everything)
+
+
+def study(model: Attention, texts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]],
+          rows: int = 256, rate: float = 0.003, seed: int = 13) -> tuple[np.ndarray, np.ndarray]:
+    """Go on training a copy of ``model`` on ``texts``, groups of (pieces, following, length).
+
+    Returns what ``joined`` needs, as sums that can be added up over many
+    calls: for each piece how often it was read, the change of its weights times
+    that number, and its credits; then the same for the weights that all share.
+    """
+    rng = np.random.default_rng(seed)
+    learner = Learner(replace(model, **{n: getattr(model, n).copy() for n in BY_PIECE + COMMON}), rate)
+    read = np.zeros(len(model.own))
+    for pieces, following, length in texts:
+        place, _ = windows(length)
+        read += np.bincount(pieces, minlength=len(read))
+        pieces = np.append(pieces, len(read) - 1)
+        for batch in np.array_split(rng.permutation(len(place)), -(-len(place) // rows)):
+            fresh = place[batch][:, BEFORE:]
+            learner.step(pieces[place[batch]], fresh >= 0, following[fresh[fresh >= 0]])
+    change = {n: getattr(learner.model, n) - getattr(model, n) for n in BY_PIECE + COMMON}
+    by_piece = np.column_stack([read, *[change[n] * read[:, None] for n in BY_PIECE],
+                                np.append(learner.credit, np.zeros((1, PARTS)), axis=0)])
+    common = np.concatenate([[1.0], *[change[n].ravel() for n in COMMON]]) * read.sum()
+    return by_piece.astype(np.float32), common.astype(np.float32)
+
+
+def joined(model: Attention, by_piece: np.ndarray, common: np.ndarray, usual: np.ndarray) -> Attention:
+    """``model`` with the mean change of its weights and the distributions that all credits give."""
+    change = by_piece[:, 1:-PARTS] / np.maximum(by_piece[:, :1], 1)
+    ends = np.cumsum([getattr(model, n).shape[1] for n in BY_PIECE])
+    new = {n: getattr(model, n) + c for n, c in zip(BY_PIECE, np.split(change, ends[:-1], axis=1), strict=True)}
+    ends = np.cumsum([getattr(model, n).size for n in COMMON])
+    new |= {n: getattr(model, n) + c.reshape(getattr(model, n).shape)
+            for n, c in zip(COMMON, np.split(common[1:] / max(common[0], 1), ends[:-1]), strict=True)}
+    return Attention(**{n: x.astype(np.float32) for n, x in new.items()}, mixture=remixed(by_piece[:-1, -PARTS:], usual))

@@ -1,8 +1,9 @@
 """Log-probability of every document under a language model trained on the corpus.
 
-Word and subword counts come from all training documents.  The attention model
-is trained on a bounded sample of spans and leans on the corpus-wide subword
-counts.  Beside its score, each document gets the plain word-frequency score
+Word and subword counts come from all training documents, and so does what the
+attention model knows of context: it starts from a fit to a small sample, then
+every task goes on training on all of its documents, and the results are
+joined.  Beside its score, each document gets the plain word-frequency score
 that a useful model should beat.
 """
 
@@ -23,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm.attention import Attention, train
+from epiframe.llm.attention import Attention, joined, study, train
 from epiframe.llm.common import byte_words, fold, read_table, stored
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,6 +32,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 HEAD = 1 << 17
 # Characters scored together, and distinct words remembered by a task: both bound memory.
 CHUNK, REMEMBERED = 2_000_000, 400_000
+# Rows of the model's tables that tasks send together.
+BLOCK = 1024
 
 
 @lru_cache(maxsize=1)
@@ -74,6 +77,25 @@ class Words(dict):
         return pool[np.arange(size.sum(), dtype=np.int32) + np.repeat(shift, size)], size
 
 
+def _chunks(texts: pd.Series, known: Words) -> Iterator[list[str | None]]:
+    """The texts in order, about CHUNK characters at a time; between chunks too many known words are forgotten."""
+    parts = np.cumsum([len(t or "") for t in texts]) // CHUNK
+    for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(parts)) + 1):
+        if len(part):
+            yield [texts.iloc[i] for i in part]
+        if len(known) > REMEMBERED:
+            known.forget()
+
+
+def _sequences(numbers: list[np.ndarray], known: Words, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces, the piece after each, and each text's length; ``end`` stands before and after every text."""
+    pieces, size = known.pieces(np.concatenate(numbers))
+    owner = np.repeat(np.arange(len(numbers)), [len(x) for x in numbers])
+    length = np.bincount(owner, size, len(numbers)).astype(np.int64)
+    stop = np.cumsum(length)
+    return np.insert(pieces, stop - length, end), np.insert(pieces, stop, end), length + 1
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n) over all of ``docs``; tasks add up their own words before the shuffle."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -125,7 +147,11 @@ def piece_counts(words: DataFrame, ranks: bytes) -> dict[int, int]:
 
 
 def learn_attention(docs: DataFrame, n_docs: int, words: DataFrame, ranks: bytes, rows: int = 4000, span: int = 256) -> Attention:
-    """Train on spans of at most ``span`` pieces from about ``rows`` documents, chosen by a hash of their id."""
+    """Train on the whole text of every document.
+
+    The start is a fit to spans of at most ``span`` pieces from about ``rows``
+    documents, chosen by a hash of their id.
+    """
     end = len(_encoding(ranks)._mergeable_ranks)
     usual = np.full(end + 1, 0.5)
     for piece, n in piece_counts(words, ranks).items():
@@ -146,8 +172,38 @@ def learn_attention(docs: DataFrame, n_docs: int, words: DataFrame, ranks: bytes
     draw = F.pmod(F.xxhash64("doc_id", F.lit("span")), F.lit(1 << 30)) / float(1 << 30)
     spans = docs.where(draw < rows / max(1, n_docs)).select(cut("text").alias("s"), draw.alias("draw")).orderBy("draw").limit(2 * rows).toPandas()["s"]
     spans = sorted((np.asarray(s, np.int64) for s in spans), key=lambda s: s.tobytes()) or [np.array([end, end])]
-    return train(np.concatenate([s[:-1] for s in spans]), np.concatenate([s[1:] for s in spans]),
-                 np.array([len(s) - 1 for s in spans]), usual / usual.sum())
+    usual /= usual.sum()
+    return learn_all(docs, train(np.concatenate([s[:-1] for s in spans]), np.concatenate([s[1:] for s in spans]),
+                                 np.array([len(s) - 1 for s in spans]), usual), usual, ranks)
+
+
+def learn_all(docs: DataFrame, model: Attention, usual: np.ndarray, ranks: bytes) -> Attention:
+    """Train ``model`` further on all of ``docs``: each task on its own documents, then their results are joined."""
+    end = len(usual) - 1
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = Words(ranks)
+        by_piece, common = study(model, (
+            _sequences([known.numbers(byte_words(t)) for t in texts], known, end)
+            for batch in batches for texts in _chunks(batch["text"], known)))
+        if common[0]:
+            sums = [common, *[by_piece[i:i + BLOCK] for i in range(0, len(by_piece), BLOCK)]]
+            yield pd.DataFrame({"block": range(len(sums)), "sums": [s.tobytes() for s in sums]})
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, sums in zip(batch["block"], batch["sums"], strict=True):
+                total[block] = total.get(block, 0.0) + np.frombuffer(sums, np.float32).astype(float)
+        yield pd.DataFrame({"block": list(total), "sums": [s.astype(np.float32).tobytes() for s in total.values()]})
+
+    form = "block int, sums binary"
+    sums = {r["block"]: np.frombuffer(r["sums"], np.float32) for r in docs.select("text").mapInPandas(
+        learn, form).repartition("block").mapInPandas(add, form).collect()}
+    if not sums:
+        return model
+    common = sums.pop(0)
+    return joined(model, np.concatenate([sums[b] for b in sorted(sums)]).reshape(len(model.own), -1), common, usual)
 
 
 def _scorer(model: Attention, ranks: bytes, head: dict[bytes, int]):
@@ -158,12 +214,7 @@ def _scorer(model: Attention, ranks: bytes, head: dict[bytes, int]):
         numbers = [known.numbers(byte_words(t)) for t in texts]
         count = np.array([len(x) for x in numbers])
         flat = np.concatenate(numbers)
-        pieces, size = known.pieces(flat)
         owner = np.repeat(np.arange(len(texts)), count)
-        length = np.bincount(owner, size, len(texts)).astype(np.int64)
-        stop = np.cumsum(length)
-        before = np.insert(pieces, stop - length, end)
-        after = np.insert(pieces, stop, end)
 
         words = np.array(list(known), object)
         used = np.unique(flat)
@@ -175,7 +226,7 @@ def _scorer(model: Attention, ranks: bytes, head: dict[bytes, int]):
         often = often[flat]
         rare = flat[often == 0]
         return pd.DataFrame({
-            "score": model.log10(before, after, length + 1), "n_words": count,
+            "score": model.log10(*_sequences(numbers, known, end)), "n_words": count,
             "n_head": np.bincount(owner[often > 0], minlength=len(texts)),
             "head": np.bincount(owner, np.where(often > 0, np.log10(often + 0.5), math.log10(0.5)), len(texts)),
             "rare": np.split(hashes[rare], np.cumsum(np.bincount(owner[often == 0], minlength=len(texts)))[:-1])})
@@ -184,13 +235,7 @@ def _scorer(model: Attention, ranks: bytes, head: dict[bytes, int]):
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = Words(ranks)
         for texts in batches:
-            parts = np.cumsum([len(t or "") for t in texts]) // CHUNK
-            out = []
-            for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(parts)) + 1):
-                if len(part):
-                    out.append(score([texts.iloc[i] for i in part], known))
-                if len(known) > REMEMBERED:
-                    known.forget()
+            out = [score(part, known) for part in _chunks(texts, known)]
             yield pd.concat(out, ignore_index=True) if out else pd.DataFrame(
                 columns=["score", "n_words", "n_head", "head", "rare"])
     return run

@@ -78,3 +78,21 @@ def test_word_scores_equal_plain_counts(spark, monkeypatch):
         assert math.isclose(r.base_score, base, rel_tol=1e-9)
         assert -math.inf < r.score < 0
     assert lm_scores.scored_documents(df.limit(0)).count() == 0
+
+
+def test_context_is_learned_from_all_documents(spark):
+    rng = np.random.default_rng(4)
+    # Each text repeats three of its own words, so context tells what follows.
+    colours = ["red", "blue", "green", "black", "white", "brown"]
+    texts = [" ".join(list(rng.permutation(colours)[:3]) * 20) for _ in range(4000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    with open(lm_scores.default_vocabulary(), "rb") as f:
+        ranks = f.read()
+    known = lm_scores.Words(ranks)
+    read = lambda some: lm_scores._sequences([known.numbers(t.encode().split()) for t in some], known, 50256)
+    pieces, after, length = read(texts)
+    usual = np.bincount(after, minlength=50257) + 0.5
+    start = train(*read(texts[:20]), usual / usual.sum())
+    model = lm_scores.learn_all(docs, start, usual / usual.sum(), ranks)
+    before, now = (m.log10(pieces, after, length).sum() / len(after) for m in (start, model))
+    assert now > before + 0.02
