@@ -81,17 +81,23 @@ def density(text: str | None, found: ahocorasick.Automaton) -> float:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
-    """Up to ``rows`` labelled documents of either class: (text, toxic), chosen by hash of the id."""
+    """Up to ``rows`` labelled documents of either class, chosen by hash of the id.
+
+    Returns (doc_id, text, toxic, weight); ``weight`` is the number of labels that a row stands for.
+    """
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").distinct()
-    chosen = [known.where(F.col("toxic") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows) for v in (0, 1)]
+    size = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    chosen = [known.where(F.col("toxic") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).withColumn(
+        "weight", F.lit(max(1.0, size.get(v, 0) / rows))) for v in (0, 1)]
     return stored(docs.select("doc_id", "text").join(chosen[0].unionByName(chosen[1]), "doc_id"), "labelled")
 
 
 def learn_lexicon(sample: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
-    """Learn entries and the curve from ``sample(text, toxic)``.
+    """Learn entries and the curve from ``sample(text, toxic, weight)``.
 
     An entry must be over-used in toxic texts beyond what chance would give
-    any one of all the candidates.  Without both classes nothing is learned
+    any one of all the candidates.  The curve counts each row by its weight, so
+    a probability means the same however many rows were left out.  Without both classes nothing is learned
     and every score is 0.
     """
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -118,18 +124,18 @@ def learn_lexicon(sample: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -
         (F.col("weight") >= 3) & (surprise >= 2 * math.log(counts.count() + 1)))
     lexicon = Lexicon({r["entry"]: r["weight"] for r in kept.select("entry", "weight").collect()}, exceptions)
 
-    rows = sample.select("toxic", _scorer(lexicon, density)("text").alias("x")).toPandas()
-    offset, slope = _logistic(rows["x"].to_numpy(), rows["toxic"].to_numpy())
+    rows = sample.select("toxic", "weight", _scorer(lexicon, density)("text").alias("x")).toPandas()
+    offset, slope = _logistic(*(rows[c].to_numpy() for c in ("x", "toxic", "weight")))
     return Lexicon(lexicon.weights, exceptions, offset, slope)
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Offset and slope of a lightly damped logistic fit, by Newton's method."""
+def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Offset and slope of a lightly damped, weighted logistic fit, by Newton's method."""
     features, beta = np.column_stack([np.ones(len(x)), x]), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-features @ beta))
-        gradient = features.T @ (y - p) - 0.01 * beta
-        step = np.linalg.solve((features * (p * (1 - p))[:, None]).T @ features + 0.01 * np.eye(2), gradient)
+        gradient = features.T @ (weight * (y - p)) - 0.01 * beta
+        step = np.linalg.solve((features * (weight * p * (1 - p))[:, None]).T @ features + 0.01 * np.eye(2), gradient)
         beta += np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-8:
             break

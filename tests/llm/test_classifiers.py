@@ -80,3 +80,12 @@ def test_toxicity_of_odd_rows(spark):
     assert all(r.predicted == int(r.doc_id is None or r.doc_id == 502 or (r.doc_id < 400 and r.doc_id % 4 == 0)) for r in got)
     assert {r.score for r in scored_documents(docs, labels.limit(0)).collect()} == {0.0}
     assert scored_documents(docs.limit(0), labels).count() == 0
+
+
+def test_toxicity_means_the_same_in_a_smaller_sample(spark):
+    # Made-up insults: every tenth text is toxic, and half of those show it.
+    docs = spark.createDataFrame([(i, "you gnarfl" if i % 20 == 0 else "you friend") for i in range(4000)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    for rows in (200, 5000):
+        unseen = scored_documents(docs, labels, rows).where("doc_id = 1").first().score
+        assert abs(unseen - 1 / 19) < 0.02
