@@ -208,18 +208,17 @@ def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
 
 
 def one_per_group(docs: DataFrame, width: int = 4, max_distance: int = 4) -> DataFrame:
-    """The documents with the smallest doc_id of each near-duplicate group, in their own columns.
+    """One document of each near-duplicate group, in its own columns.
 
-    Of rows that repeat one doc_id a single one stays.  Rows without a doc_id
-    can't be named, so they are all kept.
+    It is the one with the smallest doc_id, or any if none has a doc_id.  Rows
+    are told apart by themselves, so different texts under one doc_id all count.
     """
-    groups = simhash_groups(docs, width, max_distance).where("doc_id is not null")
-    gone = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "gone")
-    left = docs.join(broadcast_if_small(gone), "doc_id", "left_anti").select(*docs.columns)
-    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-                      .select("doc_id"), "repeated")
-    if repeated.isEmpty():
-        return left
-    twice = left.join(repeated, "doc_id", "left_semi").select(*docs.columns)
-    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(
-        twice.dropDuplicates(["doc_id"]))
+    rows = stored(docs.select(F.struct(*docs.columns).alias("doc"), fingerprints(F.col("text"), width).alias("node"),
+                              F.monotonically_increasing_id().alias("row")), "rows")
+    first = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    nodes = stored(rows.groupBy("node").agg(F.min(first).alias("first")), "nodes")
+    # Groups go by their smallest fingerprint, since one doc_id may stand in several.
+    groups = component_ids(nodes.select("node", F.col("node").alias("id")), near_fingerprints(nodes.select("node"), max_distance))
+    kept = nodes.join(groups, "node").groupBy("component_id").agg(F.min("first").alias("first")).select("first.row")
+    gone = stored(rows.select("row").join(kept, "row", "left_anti"), "gone")
+    return rows.join(broadcast_if_small(gone), "row", "left_anti").select("doc.*")

@@ -30,4 +30,14 @@ def test_one_row_stays_of_repeated_rows(spark):
     rows = [(3, "a b c d e"), (3, "a b c d e"), (5, "A b c d e"), (7, "f g h i j k"), (None, "f g h i j k"), (None, None)]
     left = one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == [
-        (0, ""), (0, "f g h i j k"), (3, "a b c d e"), (7, "f g h i j k")]
+        (0, ""), (3, "a b c d e"), (7, "f g h i j k")]
+
+
+def test_texts_in_several_known_languages_stay(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    longest = docs.where("lang is not null").groupBy("lang").agg(F.max_by("text", F.length("text")).alias("text")).orderBy("lang")
+    # A made-up text that switches between all languages, with as many words of each.
+    mixed = " ".join(" ".join(r.text.split()[:40]) for r in longest.collect())
+    made = docs.limit(1).withColumn("doc_id", F.lit(-1).cast("long")).withColumn("text", F.lit(mixed))
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(made), sf001)
+    assert kept.where("doc_id = -1").count() == 1

@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 from epiframe.llm.components import connected_components
-from epiframe.llm.simhash import LEAF, fingerprint, link_cells, simhash_groups
+from epiframe.llm.simhash import LEAF, fingerprint, link_cells, one_per_group, simhash_groups
 from epiframe.llm.vectors import vector_groups
 
 
@@ -114,3 +114,11 @@ def test_vector_groups(spark):
         assert (got[r[0]].n_links, got[r[0]].component_id) == (count[k], rows[root[k]][0])
         assert got[r[0]].kept == (root[k] == k)
     assert vector_groups(df.limit(0)).count() == 0
+
+
+def test_different_texts_under_one_id_stay(spark):
+    rows = [(1, "a b c d e"), (2, "a b c d e"), (2, "p q r s t u"), (4, "f g h i j k"), (4, "v w x y z"),
+            (None, "l m n o"), (None, "l m n o")]
+    left = one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [
+        (0, "l m n o"), (1, "a b c d e"), (2, "p q r s t u"), (4, "f g h i j k"), (4, "v w x y z")]
