@@ -25,9 +25,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Keep documents written mostly in one of the languages that the corpus names."""
+    """Keep documents whose words surely belong to languages that the corpus names, be it one or several."""
     found = languages(learn_field(docs.where(fold(F.col("doc_id"), 4) != 2)))
-    return docs.where(found("text")["score"] >= 0.5)
+    return docs.where(found("text")["sure"] >= 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -106,15 +106,18 @@ class Field:
                 total[:, k] += np.bincount(owner, self.weight[feature, k], len(words))
         return total / count[:, None]
 
-    def shares(self, texts: list[str | None]) -> np.ndarray:
-        """For every text, each label's share of its words; zeros for a text without letters."""
+    def shares(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """For every text, each label's share of its words, and how sure the words' labels are.
+
+        The second is the mean of each word's highest probability.  A text without letters has zeros.
+        """
         known: dict[str, int] = {}
         ids = [np.fromiter((known.setdefault(w, len(known)) for w in WORD.findall((t or "").lower())), np.int32)
                for t in texts]
-        out = np.zeros((len(texts), len(self.labels)))
+        out, sure = np.zeros((len(texts), len(self.labels))), np.zeros(len(texts))
         length = np.array([len(i) for i in ids])
         if not known:
-            return out
+            return out, sure
         scores = self.word_scores(list(known))
         order = np.argsort(-length, kind="stable")
         order = order[:np.count_nonzero(length)]
@@ -127,7 +130,8 @@ class Field:
                 grid[:length[i], j] = ids[i]
             both, _ = forward_backward(scores[grid], length[now], self.transition)
             out[now] = both.sum(axis=0) / length[now][:, None]
-        return out
+            sure[now] = both.max(axis=2).sum(axis=0) / length[now]
+        return out, sure
 
 
 def train_field(spans: pd.DataFrame, labels: list[str], width: int = 64, passes: int = 6, seed: int = 7) -> Field:
@@ -202,17 +206,17 @@ def learn_field(docs: DataFrame, rows: int = 1500, span: int = 60) -> Field:
 
 
 def languages(field: Field):
-    """A column function from text to a struct of ``lang`` and ``score``."""
-    @F.pandas_udf("lang string, score double")
+    """A column function from text to a struct of ``lang``, ``score`` (its share) and ``sure`` (see ``Field.shares``)."""
+    @F.pandas_udf("lang string, score double, sure double")
     def label(texts: pd.Series) -> pd.DataFrame:
-        lang, score = np.full(len(texts), "und", object), np.zeros(len(texts))
+        lang, score, sure = np.full(len(texts), "und", object), np.zeros(len(texts)), np.zeros(len(texts))
         chars = np.cumsum([len(t or "") for t in texts]) // CHUNK
         for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(chars)) + 1) if field.labels else []:
-            share = field.shares([texts.iloc[i] for i in part])
-            sure = share.any(axis=1)
-            lang[part[sure]] = np.array(field.labels, object)[share[sure].argmax(axis=1)]
+            share, sure[part] = field.shares([texts.iloc[i] for i in part])
+            found = share.any(axis=1)
+            lang[part[found]] = np.array(field.labels, object)[share[found].argmax(axis=1)]
             score[part] = np.minimum(share.max(axis=1), 1.0)
-        return pd.DataFrame({"lang": lang, "score": score})
+        return pd.DataFrame({"lang": lang, "score": score, "sure": sure})
     return label
 
 
