@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from epiframe.llm.common import fold, read_table
 
+# A word may hold number signs such as ½, but a text of nothing else has no word.
 WORD = re.compile(r"[^\W\d_]+")
 BITS, LENGTHS = 18, (1, 2, 3, 4)
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -114,9 +115,12 @@ class Field:
         known: dict[str, int] = {}
         ids = [np.fromiter((known.setdefault(w, len(known)) for w in WORD.findall((t or "").lower())), np.int32)
                for t in texts]
+        lettered = np.fromiter((any(map(str.isalpha, w)) for w in known), bool)
+        if not lettered.all():
+            ids = [i[lettered[i]] for i in ids]
         out, sure = np.zeros((len(texts), len(self.labels))), np.zeros(len(texts))
         length = np.array([len(i) for i in ids])
-        if not known:
+        if not length.any():
             return out, sure
         scores = self.word_scores(list(known))
         order = np.argsort(-length, kind="stable")
@@ -174,12 +178,13 @@ def train_field(spans: pd.DataFrame, labels: list[str], width: int = 64, passes:
     return Field(weight.astype(np.float32), move, labels)
 
 
-def learn_field(docs: DataFrame, rows: int = 1500, span: int = 60) -> Field:
-    """Train on spans of at most ``span`` words from about ``rows`` documents per language.
+def learn_field(docs: DataFrame, rows: int = 100, span: int = 60) -> Field:
+    """Train on the whole texts of about ``rows`` documents per language.
 
     ``docs`` holds (doc_id, text, lang).  Documents are chosen by a hash of
-    their id and spans at random places, so the sample is bounded whatever the
-    number and length of documents.
+    their id, so the sample is bounded whatever the number of documents.  Each
+    text is cut into spans of at most ``span`` words, which training sets one
+    after another in random order.
     """
     named = docs.where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in named.groupBy("lang").count().collect()}
@@ -187,19 +192,20 @@ def learn_field(docs: DataFrame, rows: int = 1500, span: int = 60) -> Field:
     share = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, rows / n)]), F.col("lang")) \
         if sizes else F.lit(0.0)
 
-    @F.pandas_udf("array<string>")
+    @F.pandas_udf("array<array<string>>")
     def cut(texts: pd.Series) -> pd.Series:
-        def one(text: str) -> list[str]:
-            words = WORD.findall(text.lower())
+        def spans(text: str) -> list[list[str]]:
+            words = [w for w in WORD.findall(text.lower()) if any(map(str.isalpha, w))]
             rng = np.random.default_rng(len(text))
-            size = int(rng.integers(span // 4, span + 1))
-            at = int(rng.integers(max(1, len(words) - size + 1)))
-            return words[at:at + size]
-        return texts.map(one)
+            ends = np.cumsum(rng.integers(span // 4, span + 1, 4 * len(words) // span + 1))
+            return [words[a:b] for a, b in zip([0, *ends], ends, strict=False) if a < len(words)]
+        return texts.map(spans)
 
     # An ordered limit lets every task finish; a plain one would leave Python workers behind.
-    spans = named.where(draw < share).select(cut("text").alias("words"), "lang", draw.alias("draw")).where(
-        F.size("words") > 0).orderBy("draw").limit(2 * rows * max(1, len(sizes))).toPandas()
+    found = named.where(draw < share).select(cut("text").alias("spans"), "lang", draw.alias("draw")).orderBy(
+        "draw").limit(2 * rows * max(1, len(sizes))).toPandas()
+    spans = pd.DataFrame([(list(s), lang) for each, lang in zip(found["spans"], found["lang"], strict=True) for s in each],
+                         columns=["words", "lang"])
     labels = sorted(spans["lang"].unique())
     spans = spans.assign(key=spans["words"].map(" ".join)).sort_values(["lang", "key"])
     return train_field(spans, labels) if labels else Field(np.zeros((1, 0)), np.zeros((0, 0)), [])
@@ -226,7 +232,8 @@ def labelled_languages(docs: DataFrame) -> DataFrame:
     Learns only from text and lang of documents outside the held-out fold.
     ``score`` is the language's share of the text's words.  A text that is null
     or has no letter gets ``und`` and score 0, as does every text if no
-    language was there to learn.
+    language was there to learn.  Other columns are ignored, and an empty table
+    gives an empty result.
     """
     held_out = F.coalesce(fold(F.col("doc_id"), 4) == 2, F.lit(False))
     field = learn_field(docs.where(~held_out).select("doc_id", "text", "lang"))

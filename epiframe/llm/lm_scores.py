@@ -32,8 +32,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 HEAD = 1 << 17
 # Characters scored together, and distinct words remembered by a task: both bound memory.
 CHUNK, REMEMBERED = 2_000_000, 400_000
-# Rows of the model's tables that tasks send together.
-BLOCK = 1024
+# Tasks that add up what others have learned; each holds its share of the model's tables.
+ADDERS = 16
 
 
 @lru_cache(maxsize=1)
@@ -111,7 +111,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
                 seen.update(byte_words(text))
                 if len(seen) > REMEMBERED:
                     yield out()
-        yield out()
+        if seen:  # a frame without rows would have no types
+            yield out()
 
     return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -187,23 +188,35 @@ def learn_all(docs: DataFrame, model: Attention, usual: np.ndarray, ranks: bytes
             _sequences([known.numbers(byte_words(t)) for t in texts], known, end)
             for batch in batches for texts in _chunks(batch["text"], known)))
         if common[0]:
-            sums = [common, *[by_piece[i:i + BLOCK] for i in range(0, len(by_piece), BLOCK)]]
-            yield pd.DataFrame({"block": range(len(sums)), "sums": [s.tobytes() for s in sums]})
+            yield pd.DataFrame({"piece": [-1], "sums": [common.tobytes()]})
+            # Pieces that the task neither read nor predicted have nothing to add.
+            met = np.flatnonzero(by_piece.any(axis=1))
+            for i in range(0, len(met), 1024):
+                at = met[i:i + 1024]
+                yield pd.DataFrame({"piece": at, "sums": [by_piece[p].tobytes() for p in at]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
-            for block, sums in zip(batch["block"], batch["sums"], strict=True):
-                total[block] = total.get(block, 0.0) + np.frombuffer(sums, np.float32).astype(float)
-        yield pd.DataFrame({"block": list(total), "sums": [s.astype(np.float32).tobytes() for s in total.values()]})
-
-    form = "block int, sums binary"
-    sums = {r["block"]: np.frombuffer(r["sums"], np.float32) for r in docs.select("text").mapInPandas(
-        learn, form).repartition("block").mapInPandas(add, form).collect()}
+            for piece, sums in zip(batch["piece"], batch["sums"], strict=True):
+                sums = np.frombuffer(sums, np.float32)
+                if piece in total:
+                    total[piece] += sums
+                else:
+                    total[piece] = sums.astype(float)
+        if total:
+            yield pd.DataFrame({"piece": list(total), "sums": [s.astype(np.float32).tobytes() for s in total.values()]})
+
+    form = "piece int, sums binary"
+    sums = {r["piece"]: np.frombuffer(r["sums"], np.float32) for r in stored(docs.select("text").mapInPandas(
+        learn, form).repartition(ADDERS, "piece").mapInPandas(add, form), "learned").toLocalIterator()}
     if not sums:
         return model
-    common = sums.pop(0)
-    return joined(model, np.concatenate([sums[b] for b in sorted(sums)]).reshape(len(model.own), -1), common, usual)
+    common = sums.pop(-1)
+    by_piece = np.zeros((len(model.own), len(next(iter(sums.values())))), np.float32)
+    for piece, x in sums.items():
+        by_piece[piece] = x
+    return joined(model, by_piece, common, usual)
 
 
 def _scorer(model: Attention, ranks: bytes, head: dict[bytes, int]):
@@ -248,7 +261,10 @@ def scored_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     seen in training), train_tokens, base_score (log10 probability by smoothed
     token frequency) and score (the attention model's).  Documents of the
     held-out fold are scored but not learned from.  ``vocabulary`` is the path
-    of a byte-level rank file, read by the driver alone.
+    of a byte-level rank file, read by the driver alone.  Other columns are
+    ignored, and an empty table gives an empty result.  Tasks train side by
+    side and their results are averaged, so ``score`` depends slightly on how
+    the table is split into files.
     """
     with open(vocabulary or default_vocabulary(), "rb") as f:
         ranks = f.read()

@@ -89,7 +89,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     size = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     chosen = [known.where(F.col("toxic") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).withColumn(
         "weight", F.lit(max(1.0, size.get(v, 0) / rows))) for v in (0, 1)]
-    return stored(docs.select("doc_id", "text").join(chosen[0].unionByName(chosen[1]), "doc_id"), "labelled")
+    # At most 2 * rows ids go to the texts, so that no text is moved.
+    return stored(docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id"), "labelled")
 
 
 def learn_lexicon(sample: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
@@ -107,7 +108,8 @@ def learn_lexicon(sample: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -
                 words = set(fold_text(text).split())
                 seen[toxic].update({f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in PREFIXES if len(w) >= n})
         for toxic, counter in enumerate(seen):
-            yield pd.DataFrame({"entry": list(counter), "toxic": toxic, "n": list(counter.values())})
+            if counter:  # a frame without rows would have no types
+                yield pd.DataFrame({"entry": list(counter), "toxic": toxic, "n": list(counter.values())})
 
     size = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if not (size.get(0) and size.get(1)):

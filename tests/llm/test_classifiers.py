@@ -7,6 +7,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import functions as F
 
+from epiframe.llm.common import stored
 from epiframe.llm.language import document_languages, forward_backward, labelled_languages
 from epiframe.llm.toxicity import Lexicon, density, document_toxicity, fold_text, scored_documents
 
@@ -89,3 +90,19 @@ def test_toxicity_means_the_same_in_a_smaller_sample(spark):
     for rows in (200, 5000):
         unseen = scored_documents(docs, labels, rows).where("doc_id = 1").first().score
         assert abs(unseen - 1 / 19) < 0.02
+
+
+def test_texts_without_letters_have_no_language(spark):
+    rows = [(i, f"{w} and {w}ing", "en") for i, w in enumerate(["walk", "talk", "sing", "run"] * 20)] + [(200, "½ ² ①", "en"), (201, "Ⅷ ½ walk", "en")]
+    got = labelled_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("doc_id >= 200").collect()
+    assert [(r.lang_pred, r.score > 0) for r in sorted(got)] == [("und", False), ("en", True)]
+
+
+def test_toxicity_with_one_class_or_nothing_in_a_file(spark):
+    # Made-up insults; each class stands in files of its own.
+    docs = spark.createDataFrame([(i, "you gnarfl" if i < 40 else "you friend") for i in range(400)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") < 40).cast("int").alias("toxic"))
+    got = scored_documents(stored(docs.repartitionByRange(9, "doc_id"), "by_class"), labels).collect()
+    assert all(r.predicted == int(r.doc_id < 40) for r in got) and len(got) == 400
+    empty = stored(docs.limit(0), "no_documents")
+    assert scored_documents(empty, labels).count() == labelled_languages(empty.withColumn("lang", F.lit("en"))).count() == 0

@@ -11,6 +11,7 @@ import numpy as np
 
 from epiframe.llm import lm_scores
 from epiframe.llm.attention import BEFORE, FRESH, Attention, train, windows
+from epiframe.llm.common import stored
 
 
 def test_windows_score_every_place_once():
@@ -77,7 +78,12 @@ def test_word_scores_equal_plain_counts(spark, monkeypatch):
         assert r.n_known == sum(count[w] > 0 for w in tokens)
         assert math.isclose(r.base_score, base, rel_tol=1e-9)
         assert -math.inf < r.score < 0
-    assert lm_scores.scored_documents(df.limit(0)).count() == 0
+    assert lm_scores.scored_documents(stored(df.limit(0), "no_documents")).count() == 0
+
+
+def test_a_file_without_rows_does_no_harm(spark):
+    docs = stored(spark.createDataFrame([(0, "one two"), (2, "two")], "doc_id long, text string").repartition(5), "few_rows")
+    assert [r.n_known for r in sorted(lm_scores.scored_documents(docs).collect())] == [3, 2]
 
 
 def test_context_is_learned_from_all_documents(spark):
