@@ -80,14 +80,14 @@ def density(text: str | None, found: ahocorasick.Automaton) -> float:
     return math.log1p(1000 * total / max(1, folded.count(" ") - 1)) if total else 0.0
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
-    """Up to ``rows`` labelled documents of either class, chosen by hash of the id.
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, label: str = "toxic") -> DataFrame:
+    """Up to ``rows`` documents of either class of the column ``label``, chosen by hash of the id.
 
-    Returns (doc_id, text, toxic, weight); ``weight`` is the number of labels that a row stands for.
+    Returns (doc_id, text, label, weight); ``weight`` is the number of labels that a row stands for.
     """
-    known = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").distinct()
-    size = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    chosen = [known.where(F.col("toxic") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).withColumn(
+    known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", label).distinct()
+    size = {r[label]: r["count"] for r in known.groupBy(label).count().collect()}
+    chosen = [known.where(F.col(label) == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).withColumn(
         "weight", F.lit(max(1.0, size.get(v, 0) / rows))) for v in (0, 1)]
     # At most 2 * rows ids go to the texts, so that no text is moved.
     return stored(docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id"), "labelled")
