@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiframe.jobs.common import FIRST_DAY, LAST_DAY, YEAR, all_countries
 from epiframe.plans import forecast, report
+from epiframe.session import location_key, work_dir
 from epiframe.sources.tables import Sources
 
 
@@ -23,12 +24,16 @@ def comprehensive_report(spark: SparkSession, location: str) -> DataFrame:
     """Every report section for every country, over whole slices.
 
     The requested list holds every country the sources name, so the county
-    sections are included when the data names Germany.
+    sections are included when the data names Germany.  The list is written
+    once, for every section would otherwise read all sources for it.
     """
     s = Sources(spark, location)
     request = all_countries((s.case_series, "country_region"), (s.ecdc_global, "country_region"),
                             (s.who_reports, "country"), (s.vaccinations, "country_region"),
                             (s.travel_restrictions, "country"))
+    names = work_dir(spark, "requests", location_key(location))
+    request.write.mode("overwrite").parquet(names)
+    request = spark.read.schema(request.schema).parquet(names)
     caps = {k: None for k in ("county", "who", "travel", "ecdc", "vaccination")}
     return report.comprehensive_report(s.case_series, s.who_reports, s.travel_restrictions,
                                        s.ecdc_global, s.vaccinations, s.rki_counties, request,

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,8 +39,8 @@ def requested_names(spark: SparkSession, countries: Countries) -> DataFrame | No
     """The request frame for ``countries``; ``None`` means no restriction.
 
     A DataFrame argument must hold a ``country`` column and may hold a
-    ``position`` column giving list order; without one, names are ordered by
-    their trimmed spelling.
+    ``position`` column giving list order; places are then counted anew, so that
+    blank names take none.  Without one, requested names have no place.
     """
     if countries is None:
         return None
@@ -62,10 +62,12 @@ def requested_names(spark: SparkSession, countries: Countries) -> DataFrame | No
 
 
 def optional_names(spark: SparkSession, countries: Countries) -> DataFrame | None:
-    """``requested_names`` for analyses that need no list: an empty one restricts nothing."""
-    if countries is not None and not isinstance(countries, DataFrame):
-        countries = list(countries) or None
-    return requested_names(spark, countries)
+    """``requested_names`` for analyses that need no list: one without any name restricts nothing."""
+    if countries is None or not isinstance(countries, DataFrame):
+        return requested_names(spark, clean_names(countries) or None)
+    request = requested_names(spark, countries)
+    # A request for every stored name is not read just to see whether there is one.
+    return None if EVERY not in request.columns and request.isEmpty() else request
 
 
 def _names_from_frame(df: DataFrame) -> DataFrame:
@@ -78,6 +80,8 @@ def _names_from_frame(df: DataFrame) -> DataFrame:
            .filter(F.col("country").isNotNull() & (F.col("country") != ""))
            .withColumn("name_key", F.upper("country")))
     if "position" in df.columns:
+        # Only lists that callers wrote have places, so one task can count them.
+        t = t.withColumn("position", F.row_number().over(Window.orderBy("position", "country")))
         agg = t.groupBy("name_key").agg(
             F.min_by("country", F.struct("position", "country")).alias("country"),
             F.max("position").alias("position"))

@@ -10,6 +10,7 @@ map side; the window that follows sees one row per series and date.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
@@ -189,19 +190,42 @@ def infection_rate(case_series: DataFrame, country_stats: DataFrame, countries:
     """Confirmed cases over ``[start, end]`` per 100,000 for requested countries.
 
     A name qualifies when it has a mortality row for ``year`` with a positive
-    population; that row supplies the population.
+    population; that row supplies the population.  Deaths belong to a stored
+    spelling, as documents do, and cases to all spellings of a name: both are
+    series of their own in a single pass over the table.
     """
+    year = check_range("year", year, 2020, 2100)
     request = requested_names(_spark(case_series), countries)
-    mort = mortality_by_country(case_series, country_stats, year, request)
-    mort = mort.filter(F.col("population") > 0).select(
-        F.upper("country").alias("name_key"), "country", "population")
+    every = EVERY in request.columns
+    kind, stored = F.upper("case_type"), F.col("country_region")
+    deaths = (kind == "DEATHS") & F.col("date").between(dt.date(year, 1, 1), dt.date(year, 12, 31))
+    confirmed = (kind == "CONFIRMED") & F.col("cases").isNotNull() & F.col("date").between(as_date(start), as_date(end))
+    if every:
+        # The requested spelling comes from the same pass, so rows that count for nothing else stay.
+        rows = case_series.withColumn("name", trim_ws(stored)).where("name <> ''")
+        whole = stored == F.col("name")
+        deaths, confirmed = deaths & whole, confirmed & whole
+    else:
+        rows = restrict(case_series.where(deaths | confirmed), "country_region", request).withColumn("name", stored)
+    series = F.when(deaths, stored).otherwise(F.upper("name"))
+    rows = rows.select("name", F.when(deaths, "deaths").when(confirmed, "confirmed").alias("kind"), series.alias("series"),
+                       F.when(deaths | confirmed, F.col("date")).alias("date"), "cases")
+    mixed = (F.col("name") != F.upper("name")) & (F.col("name") != F.lower("name"))
+    daily = rows.groupBy("kind", "series", "date").agg(
+        F.max("cases").alias("cases"), F.min(F.when(mixed, F.col("name"))).alias("mixed"), F.min("name").alias("name"))
+    days = cumulative_to_daily(daily, ["kind", "series"], "date", "cases")
+    names = days.groupBy(F.upper("series").alias("name_key")).agg(
+        F.coalesce(F.min("mixed"), F.min("name")).alias("name"),
+        F.collect_set(F.when(F.col("kind") == "deaths", F.col("series"))).alias("spellings"),
+        F.coalesce(F.sum(F.when(F.col("kind") == "confirmed", F.col("increment"))), F.lit(0)).alias("confirmed"))
+    documents = country_dimension(country_stats).where("gdp_per_capita > 0 and population > 0")
     # Of several spellings with statistics, the first in code-point order counts.
-    mort = mort.groupBy("name_key").agg(F.min_by("population", "country").alias("population"))
-    confirmed = period_summary(case_series, request, start, end, "confirmed").select(
-        F.upper("country").alias("name_key"), F.col("value").alias("confirmed"))
-    return (request.join(mort, "name_key", "inner").join(confirmed, "name_key", "inner")
-            .select("country", "confirmed", "population",
-                    safe_rate("confirmed", "population", 100000.0).alias("infections_per_100k")))
+    known = names.withColumn("country", F.explode("spellings")).join(documents, "country").groupBy("name_key").agg(
+        F.first("name").alias("country"), F.first("confirmed").alias("confirmed"), F.min_by("population", "country").alias("population"))
+    if not every:
+        known = known.drop("country").join(request.select("country", "name_key"), "name_key")
+    return known.select("country", "confirmed", "population",
+                        safe_rate("confirmed", "population", 100000.0).alias("infections_per_100k"))
 
 
 GDP_BANDS = [(1, "GDP < $10k"), (2, "$10k–$30k"), (3, ">$30k")]

@@ -21,7 +21,11 @@ REPORT_SCHEMA = "source string, section string, position int, record string"
 
 
 def as_section(df: DataFrame, source: str, section: str, order: list | None = None) -> DataFrame:
-    """Rows of ``df`` as report records; ``position`` follows ``order`` or a given column."""
+    """Rows of ``df`` as report records; ``position`` follows ``order`` or a given column.
+
+    Give ``order`` only for sections of a few rows: one task counts them.  A
+    section with a row per country has no positions.
+    """
     clean = clean_for_json(df)
     record = F.to_json(F.struct(*[F.col(c) for c in clean.columns]),
                        {"ignoreNullFields": "false"})
@@ -30,10 +34,7 @@ def as_section(df: DataFrame, source: str, section: str, order: list | None = No
     elif "rank" in df.columns:
         pos = F.col("rank").cast("int")
     else:
-        # Section tables are per-country or top-k results, so numbering them
-        # in one ordered window is bounded by the number of countries.
-        keys = order or [F.col(c) for c in df.columns]
-        pos = F.row_number().over(Window.orderBy(*keys))
+        pos = F.row_number().over(Window.orderBy(*order)) if order else F.lit(None).cast("int")
     return clean.select(F.lit(source).alias("source"), F.lit(section).alias("section"),
                         pos.alias("position"), record.alias("record"))
 
@@ -62,9 +63,9 @@ def comprehensive_report(case_series: DataFrame, who: DataFrame, travel: DataFra
     request = requested_names(case_series.sparkSession, countries)
     parts = [
         as_section(cases.period_summary(case_series, request, start, end, "confirmed"),
-                   "jhu", "confirmed_totals", [F.col("country")]),
+                   "jhu", "confirmed_totals"),
         as_section(cases.period_summary(case_series, request, start, end, "deaths"),
-                   "jhu", "death_totals", [F.col("country")]),
+                   "jhu", "death_totals"),
         as_section(reports.who_recent_reports(who, start, end, caps["who"]),
                    "who", "recent_reports"),
         as_section(reports.who_country_summary(who, start, end, caps["who"]),
@@ -83,9 +84,9 @@ def comprehensive_report(case_series: DataFrame, who: DataFrame, travel: DataFra
         as_section(reports.ecdc_daily(ecdc, start, end, request, caps["ecdc"]),
                    "ecdc", "daily"),
         as_section(reports.ecdc_country_summary(ecdc, start, end, request, caps["ecdc"]),
-                   "ecdc", "country_summary", [F.col("cases").desc(), F.col("country_region")]),
+                   "ecdc", "country_summary"),
         as_section(reports.vaccination_latest(vacc, request, start, end, caps["vaccination"]),
-                   "vaccination", "latest", [F.col("country_region")]),
+                   "vaccination", "latest"),
         as_section(reports.top_vaccinated(vacc, request, start, end, 15, caps["vaccination"]),
                    "vaccination", "top_vaccinated"),
         as_section(reports.vaccine_usage(vacc, request, start, end, caps["vaccination"]),
@@ -131,10 +132,10 @@ def dashboard_refresh(country_groups: DataFrame, case_series: DataFrame,
         as_section(cases.mortality_by_gdp_band(case_series, country_stats, year, request),
                    "dashboard", "gdp_bands", [F.col("band_order")]),
         as_section(cases.infection_rate(case_series, country_stats, request, year, start, end),
-                   "dashboard", "infection_rate", [F.col("country")]),
+                   "dashboard", "infection_rate"),
         as_section(cases.period_summary(case_series, request, start, end, case_type),
-                   "dashboard", "period_totals", [F.col("country")]),
+                   "dashboard", "period_totals"),
         as_section(predict_infections(case_series, request, days_ahead),
-                   "dashboard", "forecast", [F.col("country"), F.col("date")]),
+                   "dashboard", "forecast"),
     ]
     return _union(parts)
