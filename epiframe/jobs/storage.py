@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe.jobs.common import FIRST_DAY, LAST_DAY
-from epiframe.plans import anomalies, correlation, panel
-from epiframe.schemas import ANNOTATIONS
+from epiframe.plans import anomalies, consensus, correlation, panel
+from epiframe.schemas import ANNOTATIONS, TABLES
 from epiframe.operators.joins import beside
 from epiframe.session import location_key, work_dir
 from epiframe.sources import annotations, documents, export, health, loaders
@@ -137,21 +137,44 @@ def export_report_json(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.text(out).select(F.col("value").alias("json"))
 
 
+def _stored_names(s: Sources) -> dict[str, DataFrame]:
+    column = {"case_series": "country_region", "ecdc_global": "country_region", "who_reports": "country",
+              "vaccinations": "country_region", "travel_restrictions": "country"}
+    return {t: s[t].select(F.col(c).alias("country")) for t, c in column.items()}
+
+
 def country_name_audit(spark: SparkSession, location: str) -> DataFrame:
     """How the country names of five fact tables link to the documents and each other."""
     s = Sources(spark, location)
-    column = {"case_series": "country_region", "ecdc_global": "country_region", "who_reports": "country",
-              "vaccinations": "country_region", "travel_restrictions": "country"}
-    return health.country_name_audit({t: s[t].select(F.col(c).alias("country")) for t, c in column.items()}, s.country_stats)
+    return health.country_name_audit(_stored_names(s), s.country_stats)
+
+
+def country_name_links(spark: SparkSession, location: str) -> DataFrame:
+    """Country documents that names without one may mean."""
+    s = Sources(spark, location)
+    return health.country_name_links(_stored_names(s), s.country_stats)
 
 
 def country_day_panel(spark: SparkSession, location: str) -> DataFrame:
     """Write the integrated country and day table anew and read it back."""
     s = Sources(spark, location)
     built = panel.country_day_panel(s.case_series, s.ecdc_global, s.who_reports, s.vaccinations, s.travel_restrictions)
-    target = work_dir(spark, "country_day_panel", location_key(location))
-    built.write.mode("overwrite").parquet(target)
-    return spark.read.schema(built.schema).parquet(target)
+    return _rewritten(built, work_dir(spark, "country_day_panel", location_key(location)))
+
+
+def _rewritten(df: DataFrame, target: str) -> DataFrame:
+    """Write ``df`` in place of what an earlier run left at ``target``, and read it back."""
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
+def consensus_series(spark: SparkSession, location: str) -> DataFrame:
+    """Write the agreed case and death series anew and read it back."""
+    s = Sources(spark, location)
+    # Vaccinations and notices play no part in the series, so they are not read.
+    none = [spark.createDataFrame([], TABLES[t]) for t in ("vaccinations", "travel_restrictions")]
+    built = consensus.consensus_series(panel.country_day_panel(s.case_series, s.ecdc_global, s.who_reports, *none))
+    return _rewritten(built, work_dir(spark, "consensus_series", location_key(location)))
 
 
 def series_anomalies(spark: SparkSession, location: str) -> DataFrame:

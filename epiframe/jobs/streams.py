@@ -42,3 +42,9 @@ def stream_latest_figures(spark: SparkSession, location: str) -> DataFrame:
     """A board of every country's newest figures from four sources, kept by a stream."""
     return jobs.stream_latest_figures(spark, location, _dir(spark, location, "latest_figures", "board"),
                                       _dir(spark, location, "latest_figures", "checkpoint"))
+
+
+def silent_source_alerts(spark: SparkSession, location: str) -> DataFrame:
+    """Countries that stopped reporting to a source others still report to, kept by a stream."""
+    return jobs.stream_silent_sources(spark, location, _dir(spark, location, "silent_sources", "alerts"),
+                                      _dir(spark, location, "silent_sources", "checkpoint"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable
 from functools import reduce
 
+import pandas as pd
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import PySparkException
@@ -80,13 +82,47 @@ def country_name_audit(names: dict[str, DataFrame], country_stats: DataFrame) ->
     alike = F.upper(trim_ws(F.col("country"))).alias("_key")
     parts = [df.groupBy("country").agg(F.count("*").alias("rows")).select(F.lit(t).alias("table_name"), "country", "rows")
              for t, df in names.items()]
-    stored = reduce(DataFrame.unionByName, parts).select("*", alike)
-    exact = stored.groupBy("country").agg(F.count_distinct("table_name").cast("int").alias("tables_exact"))
-    like = stored.groupBy("_key").agg(F.count_distinct("table_name").cast("int").alias("tables_alike"))
-    documents = country_stats.select("country").distinct()
-    same = documents.select("country", F.col("country").alias("_same"))
-    near = documents.groupBy(alike).agg(F.min("country").alias("_near"))
-    joined = stored.join(exact, "country").join(like, "_key").join(same, "country", "left").join(near, "_key", "left")
-    match = F.when(F.col("_same").isNotNull(), "exact").when(F.col("_near").isNotNull(), "alike").otherwise("none")
-    return joined.select("table_name", "country", "rows", match.alias("match"),
-                         F.coalesce("_same", "_near").alias("stats_country"), "tables_exact", "tables_alike")
+    # A name has one row per table by now, so its few rows meet in a window.
+    spelled, keyed = Window.partitionBy("_key", "country"), Window.partitionBy("_key")
+    stored = reduce(DataFrame.unionByName, parts).select("*", alike).select(
+        "*", F.count("*").over(spelled).cast("int").alias("tables_exact"),
+        F.size(F.collect_set("table_name").over(keyed)).alias("tables_alike"))
+    documents = country_stats.where("country is not null").groupBy(alike).agg(F.collect_set("country").alias("_documents"))
+    same = F.coalesce(F.array_contains("_documents", F.col("country")), F.lit(False))
+    return stored.join(documents, "_key", "left").select(
+        "table_name", "country", "rows", F.when(same, "exact").when(F.col("_documents").isNotNull(), "alike").otherwise("none").alias("match"),
+        F.when(same, F.col("country")).otherwise(F.array_min("_documents")).alias("stats_country"), "tables_exact", "tables_alike")
+
+
+@F.pandas_udf(T.StringType())
+def plain_form(names: pd.Series) -> pd.Series:
+    """Names without accents, case, punctuation and word order: their words in lower case, sorted."""
+    def plain(name: str) -> str:
+        letters = [c for c in unicodedata.normalize("NFD", name) if unicodedata.category(c)[0] != "M"]
+        return " ".join(sorted("".join(c if unicodedata.category(c)[0] == "L" or c.isdecimal() else " " for c in "".join(letters).lower()).split()))
+    return names.map(plain, na_action="ignore")
+
+
+def country_name_links(names: dict[str, DataFrame], country_stats: DataFrame) -> DataFrame:
+    """Country documents that stored names without one may mean, by edit distance of their plain forms.
+
+    ``names`` is that of ``country_name_audit``.  A document qualifies if at
+    most a quarter of the longer plain form would have to change.  Two such
+    forms are equal or share a pair of neighbouring letters, so only names that
+    do are compared.
+    """
+    lost = country_name_audit(names, country_stats).where("match = 'none'").groupBy("country").agg(F.sum("rows").alias("rows"))
+    form = F.col("form")
+    # Forms of fewer than four letters must be equal and meet under the whole form.
+    pairs = F.array_distinct(F.concat(F.array(form), F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(form) - 1, F.lit(1))), lambda i: F.substring(form, i, F.lit(2)))))
+    sides = [df.withColumn("form", plain_form("country")).where("form <> ''").withColumn("pair", F.explode(pairs)) for df in (
+        lost, country_stats.select("country").distinct())]
+    other = sides[1].select(F.col("country").alias("stats_country"), F.col("form").alias("_other"), "pair")
+    longer = F.greatest(F.length("form"), F.length("_other"))
+    near = sides[0].join(other, "pair").where(F.abs(F.length("form") - F.length("_other")) * 4 <= longer).select(
+        "country", "rows", "stats_country", "form", "_other").distinct().withColumn("distance", F.levenshtein("form", "_other")).where(
+        F.col("distance") * 4 <= longer)
+    name = Window.partitionBy("country")
+    return near.withColumn("_least", F.min("distance").over(name)).where("distance = _least").select(
+        "country", "stats_country", "distance", F.count("*").over(name).cast("int").alias("candidates"), "rows")

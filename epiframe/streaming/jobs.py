@@ -215,3 +215,35 @@ def stream_latest_figures(spark: SparkSession, location: str, output: str, check
 
     _run(board.writeStream.outputMode("complete").foreachBatch(write), checkpoint, every)
     return spark.read.schema(BOARD).parquet(output) if path_exists(spark, output) else spark.createDataFrame([], BOARD)
+
+
+# --------------------------------------------------------------------------
+# Silent sources
+
+# Per table: the name column and the running total that makes a row a report.
+REPORTS = {"case_series": ("country_region", "cases"), "ecdc_global": ("country_region", "cases"),
+           "who_reports": ("country", "total_cases"), "vaccinations": ("country_region", "total_vaccinations")}
+ALERTS = "table_name string, country string, last_report date, source_latest date, days_silent int"
+
+
+def stream_silent_sources(spark: SparkSession, location: str, output: str, checkpoint: str, max_silence: int = 14,
+                          max_files_per_trigger: int | None = None, every: str | None = None) -> DataFrame:
+    """Keep alerts for countries whose latest report to a table is over ``max_silence`` days older than the table's.
+
+    The state is the newest report date per table and country, a maximum, so
+    late and repeated rows change nothing.  Every batch writes all alerts anew,
+    which lifts those of countries that report again.
+    """
+    parts = []
+    for table, (name, total) in REPORTS.items():
+        rows = stream_table(spark, table, location, max_files_per_trigger=max_files_per_trigger)
+        parts.append(rows.where(F.col(total).isNotNull()).select(F.lit(table).alias("table_name"), F.upper(trim_ws(name)).alias("country"), "date"))
+    newest = reduce(DataFrame.unionByName, parts).groupBy("table_name", "country").agg(F.max("date").alias("last_report"))
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        latest = F.max("last_report").over(Window.partitionBy("table_name"))
+        (batch.withColumn("source_latest", latest).withColumn("days_silent", F.date_diff("source_latest", "last_report"))
+              .where(F.col("days_silent") > max_silence).write.mode("overwrite").parquet(output))
+
+    _run(newest.writeStream.outputMode("complete").foreachBatch(write), checkpoint, every)
+    return spark.read.schema(ALERTS).parquet(output) if path_exists(spark, output) else spark.createDataFrame([], ALERTS)
