@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# Leading/trailing white space: ASCII space classes, every Unicode separator
-# and the C0/C1 separators that Python's str.strip also removes.
-_WS = r"[\s\x{0b}\p{Z}\x{85}\x{1c}-\x{1f}]"
-_TRIM_PATTERN = rf"^{_WS}+|{_WS}+$"
+# White space: the ASCII and C1 controls that Python's str.strip removes, and every Unicode separator.
+WHITE_SPACE = "".join(map(chr, (*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                                0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -23,7 +22,7 @@ def _col(c: ColumnOrName) -> Column:
 
 def trim_ws(c: ColumnOrName) -> Column:
     """Strip leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(_col(c), _TRIM_PATTERN, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def finite_or_null(c: ColumnOrName) -> Column:
