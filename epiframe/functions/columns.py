@@ -135,7 +135,7 @@ def interpret_correlation(m1: ColumnOrName, m2: ColumnOrName, r: ColumnOrName) -
     special = (
         F.when((lo == "total_cases") & (hi == "total_deaths") & (_col(r) > 0),
                F.lit(" Countries reporting more cases also tend to report more deaths."))
-        .when((lo == "population") & (hi == "total_cases"),
+        .when((lo == "population") & (hi == "total_cases") & (_col(r) > 0),
               F.lit(" Case totals move with population size, so per-capita rates compare better."))
         .when((lo == "deaths_per_100k") & (hi == "vaccination_rate"),
               F.lit(" Observational only: vaccination coverage and mortality co-vary across countries."))
