@@ -82,5 +82,6 @@ def component_ids(members: DataFrame, edges: DataFrame) -> DataFrame:
     """
     rooted = members.join(connected_components(edges), "node", "left").select(
         "node", "id", F.coalesce("root", "node").alias("root"))
-    lowest = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
+    # Stored, like the minima above, so that the members of one large component need not meet in one task.
+    lowest = stored(rooted.groupBy("root").agg(F.min("id").alias("component_id")), "lowest")
     return stored(rooted.join(lowest, "root").select("node", "component_id"), "components")

@@ -14,9 +14,22 @@ from pyspark.sql import functions as F
 
 from epiframe.llm.common import broadcast_if_small, read_table, stored
 
-# In any 12 aligned words with at most 2 substitutions this mask fits somewhere.
-MASKS = ("11101",)
 WINDOW, AGREE = 12, 0.8
+# Words of items that every task may hold.
+MOST_WORDS = 2_000_000
+
+
+def masks_for(sizes: set[int]) -> tuple[str, ...]:
+    """Masks that find items of the given numbers of words, whatever substitutions are allowed.
+
+    In 11 or more aligned words with at most 2 substitutions ``11101`` fits
+    somewhere; shorter items need more masks, and those of fewer than 5 words
+    must agree wholly.
+    """
+    masks = {"1" * n for n in sizes if n < 5}
+    if any(4 < n < 11 for n in sizes):
+        masks |= {"10111", "11011", "1111"}
+    return tuple(sorted(masks - {""} | {"11101"}))
 
 
 def word_hashes(text: Column) -> Column:
@@ -46,20 +59,21 @@ def best_overlap(words: Column, item: Column, shift: Column, window: int) -> Col
         F.slice(same, i + 1, F.lit(window)), F.lit(0), lambda a, b: a + b)))
 
 
-def contaminated_texts(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS,
-                       window: int = WINDOW, agree: float = AGREE) -> DataFrame:
+def contaminated_texts(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, agree: float = AGREE) -> DataFrame:
     """Texts that hold a benchmark passage: (text_key, item_id, matched).
 
     A passage is found where, of ``window`` successive words of an item (all of
     a shorter item), at least the share ``agree`` stands in the text at the same
     distances.  ``matched`` is the largest such number.  ``text_key`` is
-    ``xxhash64(text)``.  Null and blank texts and items never match, nor do
-    items shorter than every mask; an item shorter than the window can be
-    missed if words of it are substituted.
+    ``xxhash64(text)``.  Null and blank texts and items never match, and other
+    columns are ignored.
     """
     items = stored(benchmark.where("text is not null").select("item_id", F.filter(
         F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "").alias("w")).select(
         "item_id", F.transform("w", lambda w: F.xxhash64(w)).alias("item")), "items")
+    size = F.size("item")
+    masks = masks_for({r[0] for r in items.select(F.least(size, F.lit(window))).distinct().collect()})
+    few = (items.agg(F.sum(size)).first()[0] or 0) <= MOST_WORDS
     wanted = stored(items.select("item_id", F.explode(seeds(F.col("item"), masks)).alias("s")).select(
         F.col("s.seed").alias("seed"), "item_id", F.col("s.at").alias("item_at")), "seeds")
     keyed = docs.where("text is not null").select("text", F.xxhash64("text").alias("text_key"))
@@ -72,14 +86,17 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
     texts = keyed.join(suspects, "text_key", "left_semi").select("text_key", word_hashes(F.col("text")).alias("w"))
     share = F.ceil(F.least(F.lit(window), F.size("item")) * agree - 1e-9)
     # Small hits go to the texts, so texts stay where they were read.
-    return (texts.join(broadcast_if_small(hits), "text_key").join(broadcast_if_small(items, 100_000), "item_id")
+    return (texts.join(broadcast_if_small(hits), "text_key").join(F.broadcast(items) if few else items, "item_id")
             .withColumn("matched", best_overlap(F.col("w"), F.col("item"), F.col("shift"), window))
             .where(F.col("matched") >= share)
             .groupBy("text_key", "item_id").agg(F.max("matched").alias("matched")))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document and benchmark item found in it: doc_id, item_id, matched words."""
+    """One row per document and benchmark item found in it: doc_id, item_id, matched words.
+
+    Repeated documents each get their rows.  An empty table on either side gives an empty result.
+    """
     found = broadcast_if_small(stored(contaminated_texts(docs, benchmark), "contaminated"))
     return docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_key")).join(
         found, "text_key").select("doc_id", "item_id", "matched")

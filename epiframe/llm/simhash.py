@@ -213,7 +213,7 @@ def one_per_group(docs: DataFrame, width: int = 4, max_distance: int = 4) -> Dat
     It is the one with the smallest doc_id, or any if none has a doc_id.  Rows
     are told apart by themselves, so different texts under one doc_id all count.
     """
-    rows = stored(docs.select(F.struct(*docs.columns).alias("doc"), fingerprints(F.col("text"), width).alias("node"),
+    rows = stored(docs.select(F.struct("*").alias("doc"), fingerprints(F.col("text"), width).alias("node"),
                               F.monotonically_increasing_id().alias("row")), "rows")
     first = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
     nodes = stored(rows.groupBy("node").agg(F.min(first).alias("first")), "nodes")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from epiframe.llm.common import stored
 from epiframe.llm.simhash import one_per_group
 
 
@@ -41,3 +42,17 @@ def test_texts_in_several_known_languages_stay(spark, sf001):
     made = docs.limit(1).withColumn("doc_id", F.lit(-1).cast("long")).withColumn("text", F.lit(mixed))
     kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(made), sf001)
     assert kept.where("doc_id = -1").count() == 1
+
+
+def test_stages_on_odd_and_missing_rows(spark, tmp_path):
+    # Made-up insults teach the first stage; the other rows are odd.
+    rows = [(i, "you gnarfl" if i % 4 == 0 else f"you friend number{i} are welcome here", "en", f"s{i % 2}", 9, "x") for i in range(60)]
+    rows += [(70, None, None, None, None, "x"), (71, "", "en", "s0", 0, None), (None, "you friend again", "en", None, 3, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int, `meta.lang` string")
+    spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(60)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "nothing of this kind")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    mixed = corpus_pipeline.run(spark, str(tmp_path))
+    assert mixed.columns == docs.columns and not {r.doc_id for r in mixed.collect()} & set(range(0, 60, 4))
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, stored(docs.limit(0), "no_documents"), str(tmp_path)).count() == 0, name

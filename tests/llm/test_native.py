@@ -28,7 +28,7 @@ def test_passages_with_substitutions_are_found(spark):
     rng = np.random.default_rng(5)
     items = [sentence(rng, n) for n in (12, 30, 60, 6, 3)]
     bench = [(i, " ".join(w)) for i, w in enumerate(items)] + [(90, None), (91, ""), (92, "one")]
-    docs, expected = [(0, None), (1, ""), (2, "one")], set()
+    docs, expected = [(0, None), (1, ""), (2, "one")], {(2, 92)}
     for d in range(3, 60):
         text = sentence(rng, 80)
         if d % 3 == 0:
@@ -126,3 +126,21 @@ def test_mixture_meets_its_targets(spark, seed):
     counts = Counter(r.doc_id for r in mixed.collect())
     assert counts == Counter({i: r.taken // r.size for i, r in got.items() if r.taken})
     assert mixture(df.limit(0)).count() == 0
+
+
+def test_short_items_are_found_whatever_is_substituted(spark):
+    from itertools import combinations
+
+    from epiframe.llm.decontamination import contaminated_documents
+    # Item n has n made-up words; each text holds one item with as many words replaced as are allowed.
+    items = [(n, " ".join(f"item{n}word{k}" for k in range(n))) for n in range(1, 13)]
+    texts = []
+    for n, text in items:
+        allowed = n - -(-8 * n // 10)
+        for gone in combinations(range(n), allowed):
+            texts.append((n, " ".join(["before", *["other" if k in gone else w for k, w in enumerate(text.split())], "after"])))
+        if n > 1:
+            texts.append((-n, " ".join("other" if k <= allowed else w for k, w in enumerate(text.split()))))
+    docs = spark.createDataFrame([(i, t, n) for i, (n, t) in enumerate(texts)], "doc_id long, text string, item_id int")
+    found = contaminated_documents(docs, spark.createDataFrame(items, "item_id int, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, n) for i, (n, _) in enumerate(texts) if n > 0]
