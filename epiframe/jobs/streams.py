@@ -24,18 +24,18 @@ def stream_row_counts(spark: SparkSession, location: str) -> DataFrame:
 def stream_case_increments(spark: SparkSession, location: str) -> DataFrame:
     """Current daily increments of every counter series, kept by a stream."""
     return jobs.stream_case_increments(
-        spark, location, _dir(spark, location, "case_increments", "output"),
-        _dir(spark, location, "case_increments", "maxima"),
-        _dir(spark, location, "case_increments", "checkpoint"))
+        spark, location, _dir(spark, location, "daily_increments", "output"),
+        _dir(spark, location, "daily_increments", "maxima"),
+        _dir(spark, location, "daily_increments", "checkpoint"))
 
 
 def stream_annotations(spark: SparkSession, location: str) -> DataFrame:
     """Posted notes appended to a note log by a stream, exactly once."""
-    log = _dir(spark, location, "annotations", "log")
+    log = _dir(spark, location, "posted_notes", "log")
     start_log(Sources(spark, location).annotations, log)
     return jobs.stream_annotations(spark, location, log,
-                                   _dir(spark, location, "annotations", "accepted"),
-                                   _dir(spark, location, "annotations", "checkpoint"))
+                                   _dir(spark, location, "posted_notes", "accepted"),
+                                   _dir(spark, location, "posted_notes", "checkpoint"))
 
 
 def stream_latest_figures(spark: SparkSession, location: str) -> DataFrame:

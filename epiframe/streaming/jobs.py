@@ -67,7 +67,7 @@ def stream_row_counts(spark: SparkSession, location: str, output: str, checkpoin
 # --------------------------------------------------------------------------
 # Daily increments
 
-MAXIMA = "country_region string, case_type string, date date, cumulative long, bucket int, batch_id long"
+MAXIMA = "country_region string, case_type string, date date, cumulative long, batch_id long, bucket int, copy int"
 
 
 def series_bucket(buckets: int) -> F.Column:
@@ -75,51 +75,70 @@ def series_bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("country_region", "case_type"), F.lit(int(buckets))).cast("int")
 
 
+def _in_copies(copy_of: dict[int, int]) -> F.Column:
+    """Rows of the given copy of each bucket, as a filter on partition columns alone."""
+    return reduce(lambda x, y: x | y, [
+        (F.col("copy") == copy) & F.col("bucket").isin([b for b, c in copy_of.items() if c == copy]) for copy in (0, 1)])
+
+
 def stream_case_increments(spark: SparkSession, location: str, output: str, state: str,
                            checkpoint: str, buckets: int = 64,
                            max_files_per_trigger: int | None = None, every: str | None = None) -> DataFrame:
     """Keep the daily increments of every counter series current as rows arrive.
 
-    Each batch reduces its rows to the day maximum per series and appends
-    them to a maxima log at ``state``, partitioned by series bucket and
-    batch id (a replayed batch overwrites only its own partitions).  It then
-    recomputes the increments of the buckets it touched from the whole log
-    of those buckets and overwrites just those buckets of ``output``.  A late
-    row thus updates its own date and the date after it, and the output can
-    always be rebuilt from the log.
+    ``state`` holds the day maxima of every series, in two copies per bucket of
+    series.  A batch merges its own maxima with the newer copy of the buckets it
+    touches, writes the result over the older copy, and overwrites just those
+    buckets of ``output``.  It thus reads and writes as much after a thousand
+    batches as after one.  A late row updates its own date and the date after
+    it.  Each copy names the batch that wrote it: a batch that is repeated after
+    a failure starts from the copy it started from before, which it never
+    overwrites.
     """
     rows = stream_table(spark, "case_series", location,
                         max_files_per_trigger=max_files_per_trigger)
+    series_day = ["bucket", "country_region", "case_type", "date"]
+
+    def merge(maxima: DataFrame, batch_id: int) -> dict[int, int]:
+        """Merge a batch's maxima into the state; return the copy written for each bucket."""
+        # There are at most ``buckets`` buckets, so these lists are small.
+        touched = [r.bucket for r in maxima.select("bucket").distinct().collect()]
+        if not touched:
+            return {}
+        newest = {}
+        if path_exists(spark, state):
+            earlier = spark.read.schema(MAXIMA).parquet(state).where(
+                F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id))
+            newest = {r.bucket: r.copy for r in earlier.groupBy("bucket").agg(
+                F.max_by("copy", "batch_id").alias("copy")).collect()}
+        if newest:
+            maxima = maxima.unionByName(earlier.where(_in_copies(newest)).select(*maxima.columns))
+        target = {b: 1 - newest.get(b, 1) for b in touched}
+        (maxima.groupBy(*series_day).agg(F.max("cumulative").alias("cumulative"))
+               .withColumn("batch_id", F.lit(batch_id).cast("long"))
+               .withColumn("copy", F.col("bucket").isin([b for b, c in target.items() if c == 1]).cast("int"))
+               # One task writes a bucket, so each copy is one file.
+               .repartition("bucket")
+               .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy("bucket", "copy").parquet(state))
+        return target
 
     def process(batch: DataFrame, batch_id: int) -> None:
         maxima = (batch.filter(F.col("cases").isNotNull())
-                  .select("country_region", F.upper("case_type").alias("case_type"),
-                          "date", "cases")
-                  .groupBy("country_region", "case_type", "date")
-                  .agg(F.max("cases").alias("cumulative"))
+                  .select("country_region", F.upper("case_type").alias("case_type"), "date", "cases")
                   .withColumn("bucket", series_bucket(buckets))
-                  .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-                  # One task writes a bucket, so a batch adds one file to each.
-                  .repartition("bucket"))
-        (maxima.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy("bucket", "batch_id").parquet(state))
-        # Read back what was written instead of computing the batch again.
-        # Bucket ids are bounded by ``buckets``, so this list is small.
-        if not path_exists(spark, state):
-            return
-        log = spark.read.schema(MAXIMA).parquet(state)
-        touched = [r.bucket for r in log.filter(F.col("batch_id") == int(batch_id)).select("bucket").distinct().collect()]
-        if not touched:
+                  .groupBy(*series_day).agg(F.max("cases").alias("cumulative")).persist())
+        try:
+            written = merge(maxima, int(batch_id))
+        finally:
+            maxima.unpersist()
+        if not written:
             return
-        log = log.filter(F.col("bucket").isin(touched))
-        cum = (log.groupBy("bucket", "country_region", "case_type", "date")
-                  .agg(F.max("cumulative").alias("cumulative")))
-        w = Window.partitionBy("country_region", "case_type").orderBy("date")
-        inc = cum.withColumn("increment", F.greatest(
-            F.coalesce(F.col("cumulative") - F.lag("cumulative").over(w), F.lit(0)),
-            F.lit(0)).cast("long"))
-        (inc.select("country_region", "case_type", "date",
-                    F.col("cumulative").cast("long"), "increment", "bucket")
+        w = Window.partitionBy("bucket", "country_region", "case_type").orderBy("date")
+        inc = spark.read.schema(MAXIMA).parquet(state).where(_in_copies(written)).withColumn(
+            "increment", F.greatest(F.coalesce(F.col("cumulative") - F.lag("cumulative").over(w), F.lit(0)),
+                                    F.lit(0)).cast("long"))
+        (inc.select("country_region", "case_type", "date", "cumulative", "increment", "bucket")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket").parquet(output))
 
@@ -143,36 +162,41 @@ def stream_annotations(spark: SparkSession, location: str, log_path: str, accept
                        checkpoint: str, max_files_per_trigger: int | None = None, every: str | None = None) -> DataFrame:
     """Append posted notes to the note log as they arrive, exactly once.
 
-    Each batch validates its submissions (a missing ``created_at`` becomes
-    the row's ``received_at``), then appends to the accepted table the
-    submissions it does not hold yet and to the log the ids it does not hold
-    yet.  The two anti-joins are independent, so a batch replayed after a
-    failure between the writes completes the missing one and repeats
-    nothing.
+    A missing ``created_at`` becomes the row's ``received_at``.  The stream's
+    state remembers every submission id, so a batch holds new submissions only
+    and is appended without a look at earlier ones.  Their number is all that
+    the state grows with; for very many, let the session keep it in RocksDB.
+
+    A batch first writes its own partition of the accepted table, then appends
+    to the log.  If that partition is there already, an earlier attempt was
+    interrupted, and only ids that the log lacks are appended.  No other job
+    may append the same submissions to this log.
     """
     subs = stream_table(spark, "annotation_submissions", location,
                         max_files_per_trigger=max_files_per_trigger)
 
-    def process(batch: DataFrame, _batch_id: int) -> None:
-        accepted = validate_submissions(batch, F.col("received_at"))
-        accepted = accepted.persist()
-        try:
-            if path_exists(spark, accepted_path):
-                seen = spark.read.schema(ACCEPTED).parquet(accepted_path).select("submission_id")
-                new_rows = accepted.join(seen, "submission_id", "left_anti")
-            else:
-                new_rows = accepted
-            new_rows.select(*ACCEPTED_COLUMNS).write.mode("append").parquet(accepted_path)
-            log = spark.read.schema(ANNOTATIONS).parquet(log_path)
-            (accepted.join(log.select("id"), "id", "left_anti").select(*LOG_COLUMNS)
-                     .write.mode("append").parquet(log_path))
-        finally:
-            accepted.unpersist()
-
-    _run(subs.writeStream.foreachBatch(process), checkpoint, every)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        part = f"{accepted_path}/batch_id={int(batch_id)}"
+        repeated = path_exists(spark, part)
+        if repeated:
+            # The stream's state is complete only once the batch was read.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            (batch.select(*ACCEPTED_COLUMNS, F.lit(int(batch_id)).cast("long").alias("batch_id"))
+                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                  .partitionBy("batch_id").parquet(accepted_path))
+            if not path_exists(spark, part):
+                return
+        notes = spark.read.schema(ACCEPTED).parquet(part)
+        if repeated:
+            notes = notes.join(spark.read.schema(ANNOTATIONS).parquet(log_path).select("id"), "id", "left_anti")
+        notes.select(*LOG_COLUMNS).write.mode("append").parquet(log_path)
+
+    accepted = validate_submissions(subs, F.col("received_at"))
+    _run(accepted.writeStream.foreachBatch(process), checkpoint, every)
     if not path_exists(spark, accepted_path):
         return spark.createDataFrame([], ACCEPTED)
-    return spark.read.schema(ACCEPTED).parquet(accepted_path)
+    return spark.read.schema(ACCEPTED).parquet(accepted_path).select(*ACCEPTED_COLUMNS)
 
 
 # --------------------------------------------------------------------------
