@@ -47,6 +47,17 @@ def case_increments(case_series: DataFrame) -> DataFrame:
                     F.col("cumulative").cast("long"), "increment"))
 
 
+def day_maxima(case_series: DataFrame, countries: Countries = None) -> DataFrame:
+    """The highest count per stored name, counter and day, for requested countries.
+
+    Everything that collapses a day to its maximum gives the same result over
+    these rows as over the case series.  Written once, they spare several such
+    analyses a pass over the whole table each.
+    """
+    rows = restrict(case_series, "country_region", requested_names(_spark(case_series), countries))
+    return collapse_daily_max(rows, ["country_region", F.upper("case_type").alias("case_type")], "date", "cases")
+
+
 def _deaths_rows(case_series: DataFrame, year: int) -> DataFrame:
     rows = case_series.filter(F.upper(F.col("case_type")) == "DEATHS")
     return filter_year(rows, "date", year)

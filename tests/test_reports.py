@@ -46,11 +46,14 @@ def test_comprehensive_report_sections_round_trip(spark, sf001):
 def test_dashboard_sections_match_the_analyses(spark, sf001):
     s = Sources(spark, sf001)
     dash = composite.dashboard_refresh(spark, sf001)
+    assert "case_series" not in dash._jdf.queryExecution().executedPlan().toString()
     request = cases.group_request(s.country_groups, "all")
     assert _same(_records(dash, "mortality"),
                  _rows(cases.mortality_by_country(s.case_series, s.country_stats, YEAR, request)))
     assert _same(_records(dash, "forecast"),
                  _rows(forecast.predict_infections(s.case_series, request, 7)))
+    assert _same(_records(dash, "infection_rate"),
+                 _rows(cases.infection_rate(s.case_series, s.country_stats, request, YEAR, FIRST_DAY, LAST_DAY)))
     bands = _records(dash, "gdp_bands")
     assert [b["band_order"] for b in sorted(bands, key=lambda b: b["band_order"])] == [1, 2, 3]
     totals = _records(dash, "period_totals")
