@@ -247,13 +247,15 @@ def vaccination_progress(vacc: DataFrame, countries: Countries = None, start=Non
     """Slice size, the largest single-country total and distinct countries.
 
     ``total_vaccinations_worldwide`` is the largest total among the
-    countries' newest rows, not a sum.
+    countries' newest rows, not a sum.  Date and total decide which row is
+    newest, so one aggregate per country gives all three figures.
     """
     s, _ = vaccination_slice(vacc, countries, start, end, row_cap)
-    latest = vaccination_latest(vacc, countries, start, end, row_cap)
-    sizes = s.agg(F.count("*").alias("total_records"),
-                  F.count_distinct("country_region").alias("countries_with_data"))
-    largest = latest.agg(F.coalesce(F.max(F.coalesce("total_vaccinations", F.lit(0))),
-                                    F.lit(0)).cast("long").alias("total_vaccinations_worldwide"))
-    return (beside(sizes, largest)
-                 .select("total_records", "total_vaccinations_worldwide", "countries_with_data"))
+    key = _ascending_slice_key([("date", "desc_nulls_first"), ("total_vaccinations", "desc_nulls_first")])
+    per_country = s.groupBy("country_region").agg(
+        F.count("*").alias("records"), F.min_by("total_vaccinations", key).alias("newest_total"))
+    newest = F.when(F.col("country_region").isNotNull(), F.col("newest_total"))
+    return per_country.agg(
+        F.coalesce(F.sum("records"), F.lit(0)).alias("total_records"),
+        F.coalesce(F.max(F.coalesce(newest, F.lit(0))), F.lit(0)).alias("total_vaccinations_worldwide"),
+        F.count("country_region").alias("countries_with_data"))
