@@ -14,7 +14,7 @@ from epiframe.functions.columns import (correlation_direction, correlation_stren
                                         finite_or_null, safe_rate)
 from epiframe.operators.aggregates import ols_slope, pearson
 from epiframe.operators.filters import filter_date_range
-from epiframe.operators.joins import beside, join_aggregates
+from epiframe.operators.joins import join_aggregates
 from epiframe.operators.requests import Countries, optional_names, restrict
 
 
@@ -66,9 +66,8 @@ def _who_new_cases(who: DataFrame, countries: Countries, start, end) -> DataFram
         F.col("cases_new").isNotNull())
 
 
-def restrictions_by_country(travel: DataFrame, who: DataFrame, start, end,
-                            countries: Countries = None) -> DataFrame:
-    """Per country: notice count and span beside WHO new-case totals."""
+def _notices_and_cases(travel: DataFrame, who: DataFrame, start, end,
+                       countries: Countries) -> tuple[DataFrame, DataFrame]:
     n = (_notices(travel, countries, start, end).groupBy("country").agg(
         F.count("*").alias("restrictions_count"),
         F.min("published").alias("first_restriction_date"),
@@ -77,6 +76,13 @@ def restrictions_by_country(travel: DataFrame, who: DataFrame, start, end,
         F.sum("cases_new").cast("long").alias("total_new_cases"),
         F.avg("cases_new").alias("avg_daily_cases"),
         F.max("date").alias("last_report_date")))
+    return n, w
+
+
+def restrictions_by_country(travel: DataFrame, who: DataFrame, start, end,
+                            countries: Countries = None) -> DataFrame:
+    """Per country: notice count and span beside WHO new-case totals."""
+    n, w = _notices_and_cases(travel, who, start, end, countries)
     return join_aggregates(n, w, "country").select(
         "country", "restrictions_count", "first_restriction_date", "last_restriction_date",
         "total_new_cases", "avg_daily_cases", "last_report_date")
@@ -84,20 +90,22 @@ def restrictions_by_country(travel: DataFrame, who: DataFrame, start, end,
 
 def restrictions_impact(travel: DataFrame, who: DataFrame, start, end,
                         countries: Countries = None) -> DataFrame:
-    """Correlation of notice counts with mean daily cases, totals and availability."""
-    rows = restrictions_by_country(travel, who, start, end, countries)
-    stats = rows.agg(
-        F.count("*").alias("countries_analyzed"),
+    """Correlation of notice counts with mean daily cases, totals and availability.
+
+    Only countries with both count in the figures.  The others are kept by the
+    join to tell whether a source has any rows at all, without a second scan.
+    """
+    n, w = _notices_and_cases(travel, who, start, end, countries)
+    both = F.col("restrictions_count").isNotNull() & F.col("total_new_cases").isNotNull()
+    notices = F.when(both, F.col("restrictions_count"))
+    return n.join(w, "country", "full").agg(
+        F.count_if(both).alias("countries_analyzed"),
         pearson("restrictions_count", "avg_daily_cases", min_rows=2).alias("correlation"),
-        F.avg("restrictions_count").alias("avg_restrictions_per_country"),
-        F.coalesce(F.sum("restrictions_count"), F.lit(0)).cast("long").alias(
-            "total_restrictions"),
-        F.coalesce(F.sum("total_new_cases"), F.lit(0)).cast("long").alias("total_new_cases"))
-    flags_n = _notices(travel, countries, start, end).agg(
-        (F.count("*") > 0).alias("restrictions_data_available"))
-    flags_w = _who_new_cases(who, countries, start, end).agg(
-        (F.count("*") > 0).alias("cases_data_available"))
-    return beside(beside(stats, flags_n), flags_w)
+        F.avg(notices).alias("avg_restrictions_per_country"),
+        F.coalesce(F.sum(notices), F.lit(0)).cast("long").alias("total_restrictions"),
+        F.coalesce(F.sum(F.when(both, F.col("total_new_cases"))), F.lit(0)).cast("long").alias("total_new_cases"),
+        (F.count("restrictions_count") > 0).alias("restrictions_data_available"),
+        (F.count("total_new_cases") > 0).alias("cases_data_available"))
 
 
 def restrictions_leaders(travel: DataFrame, who: DataFrame, start, end,

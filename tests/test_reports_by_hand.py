@@ -94,6 +94,12 @@ def test_notices_beside_new_cases(t):
         ("highest_cases", 1, "A", 3, 30), ("highest_cases", 2, "B", 1, 5), ("most_restrictions", 1, "A", 3, 30), ("most_restrictions", 2, "B", 1, 5)]
 
 
+def test_notices_and_cases_of_different_countries(t):
+    notices, cases_of_b = t.travel_restrictions.where("country = 'A'"), t.who_reports.where("country = 'B'")
+    assert values(interventions.restrictions_impact(notices, cases_of_b, START, END)) == [(0, None, None, 0, 0, True, True)]
+    assert values(interventions.restrictions_impact(notices.where("false"), cases_of_b, START, END)) == [(0, None, None, 0, 0, False, True)]
+
+
 def test_timeline(t):
     assert values(timeline.timeline(t.ecdc_global, t.vaccinations, None, START, END)) == [
         ("A", DEC31, 90, 1, 90, 0, None, None, None), ("A", JAN1, 100, 1, 100, 1, 10, 2, None), ("B", JAN1, 10, 0, -5, 0, 5, None, None),
