@@ -31,8 +31,8 @@ def comprehensive_report(spark: SparkSession, location: str) -> DataFrame:
     """Every report section for every country, over whole slices.
 
     The requested list holds every country the sources name, so the county
-    sections are included when the data names Germany.  The list is written
-    once, for every section would otherwise read all sources for it.
+    sections are included when the data names Germany.  The list and each
+    source's grouped figures are written once, for the sections that share them.
     """
     s = Sources(spark, location)
     request = all_countries((s.case_series, "country_region"), (s.ecdc_global, "country_region"),
@@ -42,7 +42,8 @@ def comprehensive_report(spark: SparkSession, location: str) -> DataFrame:
     caps = {k: None for k in ("county", "who", "travel", "ecdc", "vaccination")}
     return report.comprehensive_report(s.case_series, s.who_reports, s.travel_restrictions,
                                        s.ecdc_global, s.vaccinations, s.rki_counties, request,
-                                       FIRST_DAY, LAST_DAY, caps)
+                                       FIRST_DAY, LAST_DAY, caps,
+                                       keep=lambda df, name: _written(df, location, f"report-{name}"))
 
 
 def dashboard_refresh(spark: SparkSession, location: str) -> DataFrame:

@@ -23,17 +23,20 @@ def sum_or_zero(c: str | Column) -> Column:
 
 
 def token_counts(df: DataFrame, column: str, token: str = "token",
-                 alias: str = "mentions") -> DataFrame:
+                 alias: str = "mentions", weight: str | None = None) -> DataFrame:
     """Count comma-separated tokens across rows, stripped of white space.
 
+    A row counts once, or as often as its ``weight`` says.
+
     Null and empty strings are skipped; an empty token between two commas
     counts as the empty string.  ``explode`` keeps the work per row, so no
     group ever holds more than one token value.
     """
     rows = df.filter(F.col(column).isNotNull() & (F.col(column) != ""))
-    tokens = rows.select(F.explode(F.split(F.col(column), ",", -1)).alias("_t"))
-    return (tokens.select(trim_ws("_t").alias(token))
-                  .groupBy(token).agg(F.count("*").alias(alias)))
+    tokens = rows.select(F.explode(F.split(F.col(column), ",", -1)).alias("_t"),
+                         F.col(weight).alias("_n") if weight else F.lit(1).alias("_n"))
+    return (tokens.select(trim_ws("_t").alias(token), "_n")
+                  .groupBy(token).agg(F.sum("_n").alias(alias)))
 
 
 def pearson(x: str | Column, y: str | Column, min_rows: int = 2) -> Column:

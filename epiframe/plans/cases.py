@@ -11,7 +11,7 @@ map side; the window that follows sees one row per series and date.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,19 +98,28 @@ def period_summary(case_series: DataFrame, countries: Countries, start, end,
     ``case_type`` is matched literally ignoring case, so ``cases`` matches no
     stored label and totals 0.
     """
-    if case_type not in CASE_TYPES:
-        raise ValueError(f"case_type must be one of {CASE_TYPES}, got {case_type!r}")
+    return period_summaries(case_series, countries, start, end, [case_type])
+
+
+def period_summaries(case_series: DataFrame, countries: Countries, start, end,
+                     case_types: Sequence[str]) -> DataFrame:
+    """``period_summary`` for several case types from one pass over the series."""
+    for case_type in case_types:
+        if case_type not in CASE_TYPES:
+            raise ValueError(f"case_type must be one of {CASE_TYPES}, got {case_type!r}")
     request = requested_names(_spark(case_series), countries)
     rows = filter_date_range(case_series, "date", start, end)
     rows = rows.filter(F.col("cases").isNotNull()
-                       & (F.upper(F.col("case_type")) == case_type.upper()))
+                       & F.upper(F.col("case_type")).isin([c.upper() for c in case_types]))
     rows = restrict(rows, "country_region", request)
-    rows = rows.select(F.upper("country_region").alias("name_key"), "date", "cases")
-    daily = collapse_daily_max(rows, ["name_key"], "date", "cases")
-    inc = cumulative_to_daily(daily, ["name_key"], "date", "cases")
-    totals = inc.groupBy("name_key").agg(F.sum("increment").alias("value"))
-    return (request.join(totals, "name_key", "left")
-            .select("country", F.lit(case_type).alias("case_type"),
+    series = ["name_key", "case_type"]
+    rows = rows.select(F.upper("country_region").alias("name_key"), F.lower("case_type").alias("case_type"), "date", "cases")
+    daily = collapse_daily_max(rows, series, "date", "cases")
+    inc = cumulative_to_daily(daily, series, "date", "cases")
+    totals = inc.groupBy(*series).agg(F.sum("increment").alias("value"))
+    wanted = request.withColumn("case_type", F.explode(F.array(*map(F.lit, case_types))))
+    return (wanted.join(totals, series, "left")
+            .select("country", "case_type",
                     F.lit(as_date(start)).alias("date_from"),
                     F.lit(as_date(end)).alias("date_to"),
                     F.coalesce("value", F.lit(0)).cast("long").alias("value")))

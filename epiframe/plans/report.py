@@ -3,13 +3,15 @@
 A report is the union of its sections, each row ``(source, section,
 position, record)`` with ``record`` the row's JSON.  Sections are built by
 the analyses themselves, so the report adds no work of its own beyond the
-``to_json`` of each row; sections that share a base (the slices) let Spark
-reuse the exchange within the plan.
+``to_json`` of each row.  Sections over one source share a table of grouped
+figures, which a caller may have written once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.operators.requests import Countries, requested_names
@@ -20,7 +22,7 @@ from epiframe.sources.export import clean_for_json
 REPORT_SCHEMA = "source string, section string, position int, record string"
 
 
-def as_section(df: DataFrame, source: str, section: str, order: list | None = None) -> DataFrame:
+def as_section(df: DataFrame, source: str, section: str | Column, order: list | None = None) -> DataFrame:
     """Rows of ``df`` as report records; ``position`` follows ``order`` or a given column.
 
     Give ``order`` only for sections of a few rows: one task counts them.  A
@@ -35,7 +37,7 @@ def as_section(df: DataFrame, source: str, section: str, order: list | None = No
         pos = F.col("rank").cast("int")
     else:
         pos = F.row_number().over(Window.orderBy(*order)) if order else F.lit(None).cast("int")
-    return clean.select(F.lit(source).alias("source"), F.lit(section).alias("section"),
+    return clean.select(F.lit(source).alias("source"), (F.lit(section) if isinstance(section, str) else section).alias("section"),
                         pos.alias("position"), record.alias("record"))
 
 
@@ -50,49 +52,47 @@ def comprehensive_report(case_series: DataFrame, who: DataFrame, travel: DataFra
                          ecdc: DataFrame, vacc: DataFrame, rki: DataFrame,
                          countries: Countries, start, end,
                          row_caps: dict[str, int | None] | None = None,
-                         germany_requested: bool | None = None) -> DataFrame:
+                         germany_requested: bool | None = None,
+                         keep: Callable[[DataFrame, str], DataFrame] = lambda df, name: df) -> DataFrame:
     """Case totals per requested country and every source's summary sections.
 
     County sections are added when Germany is among the requested names
     (ignoring case), unless ``germany_requested`` forces the choice.  ``row_caps`` overrides each report slice's cap
     (keys ``county``, ``who``, ``travel``, ``ecdc``, ``vaccination``);
     ``None`` keeps whole slices.
+
+    ``keep(df, name)`` gets the grouped figures of each source, which several
+    sections read.  If it writes them and returns the stored table, every source
+    is read at most twice: for its figures and for its first rows.
     """
     caps = {"county": 100, "who": 100, "travel": 100, "ecdc": 200, "vaccination": 300}
     caps.update(row_caps or {})
     request = requested_names(case_series.sparkSession, countries)
+    totals = cases.period_summaries(case_series, request, start, end, ["confirmed", "deaths"])
+    reported = keep(reports.who_groups(reports.who_slice(who, start, end, caps["who"])[0]), "who")
+    notices = keep(reports.travel_groups(reports.travel_slice(travel, start, end, caps["travel"])[0]), "travel")
+    daily = keep(reports.ecdc_groups(reports.ecdc_slice(ecdc, start, end, request, caps["ecdc"])[0]), "ecdc")
+    doses = keep(reports.vaccination_groups(
+        reports.vaccination_slice(vacc, request, start, end, caps["vaccination"])[0]), "vaccination")
     parts = [
-        as_section(cases.period_summary(case_series, request, start, end, "confirmed"),
-                   "jhu", "confirmed_totals"),
-        as_section(cases.period_summary(case_series, request, start, end, "deaths"),
-                   "jhu", "death_totals"),
-        as_section(reports.who_recent_reports(who, start, end, caps["who"]),
-                   "who", "recent_reports"),
-        as_section(reports.who_country_summary(who, start, end, caps["who"]),
-                   "who", "country_summary", [F.col("country")]),
-        as_section(reports.who_transmission_counts(who, start, end, caps["who"]),
-                   "who", "transmission_counts",
+        as_section(totals, "jhu", F.when(F.col("case_type") == "deaths", "death_totals").otherwise("confirmed_totals")),
+        as_section(reports.who_recent_reports(who, start, end, caps["who"], reported), "who", "recent_reports"),
+        as_section(reports.who_countries_of(reported), "who", "country_summary", [F.col("country")]),
+        as_section(reports.who_classes_of(reported), "who", "transmission_counts",
                    [F.col("reports").desc(), F.col("transmission_classification")]),
-        as_section(reports.recent_restrictions(travel, start, end, caps["travel"]),
+        as_section(reports.recent_restrictions(travel, start, end, caps["travel"], notices),
                    "travel", "recent_restrictions"),
-        as_section(reports.most_restricted_countries(travel, start, end, caps["travel"]),
-                   "travel", "most_restricted_countries",
+        as_section(reports.restricted_countries_of(notices), "travel", "most_restricted_countries",
                    [F.col("restrictions_count").desc(), F.col("country")]),
-        as_section(reports.most_affected_airlines(travel, start, end, 10, caps["travel"]),
-                   "travel", "most_affected_airlines",
+        as_section(reports.affected_airlines_of(notices), "travel", "most_affected_airlines",
                    [F.col("restrictions_count").desc(), F.col("airline")]),
-        as_section(reports.ecdc_daily(ecdc, start, end, request, caps["ecdc"]),
-                   "ecdc", "daily"),
-        as_section(reports.ecdc_country_summary(ecdc, start, end, request, caps["ecdc"]),
-                   "ecdc", "country_summary"),
-        as_section(reports.vaccination_latest(vacc, request, start, end, caps["vaccination"]),
-                   "vaccination", "latest"),
-        as_section(reports.top_vaccinated(vacc, request, start, end, 15, caps["vaccination"]),
-                   "vaccination", "top_vaccinated"),
-        as_section(reports.vaccine_usage(vacc, request, start, end, caps["vaccination"]),
-                   "vaccination", "vaccine_usage", [F.col("mentions").desc(), F.col("vaccine")]),
-        as_section(reports.vaccination_progress(vacc, request, start, end, caps["vaccination"]),
-                   "vaccination", "progress"),
+        as_section(reports.ecdc_daily(ecdc, start, end, request, caps["ecdc"], daily), "ecdc", "daily"),
+        as_section(reports.ecdc_countries_of(daily), "ecdc", "country_summary"),
+        as_section(reports.vaccination_latest_of(doses), "vaccination", "latest"),
+        as_section(reports.top_vaccinated_of(doses), "vaccination", "top_vaccinated"),
+        as_section(reports.vaccine_usage_of(doses), "vaccination", "vaccine_usage",
+                   [F.col("mentions").desc(), F.col("vaccine")]),
+        as_section(reports.vaccination_progress_of(doses), "vaccination", "progress"),
     ]
     county = [
         as_section(reports.county_summary(rki, start, end, caps["county"]),

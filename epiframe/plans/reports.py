@@ -6,6 +6,10 @@ largest) first with every remaining column as a tie-break, cut to
 keeps the whole range, which is the form to run at scale.  Aggregates over
 an uncapped slice need no sort at all; only the "first rows" sections sort,
 and those are top-k plans that keep ``k`` rows per partition.
+
+For several reports over one slice, the ``*_groups`` functions reduce it in one
+pass to a row per group.  The functions ending in ``_of`` take such groups, or
+the slice itself, and give the same figures from either.
 """
 
 from __future__ import annotations
@@ -24,7 +28,12 @@ from epiframe.operators.series import latest_per_key
 
 def with_slice_size(rows: DataFrame, slice_df: DataFrame, name: str) -> DataFrame:
     """Attach the slice's row count to every row of ``rows``."""
-    return beside(rows, slice_df.agg(F.count("*").alias(name)))
+    return beside(rows, slice_df.agg(row_count(slice_df).alias(name)))
+
+
+def row_count(s: DataFrame) -> Column:
+    """The number of slice rows, whether ``s`` is the slice or its groups."""
+    return F.coalesce(F.sum("rows"), F.lit(0)) if "rows" in s.columns else F.count("*")
 
 
 # --------------------------------------------------------------------------
@@ -65,19 +74,30 @@ def who_slice(who: DataFrame, start, end, row_cap: int | None = 50):
     return cap_rows(rows, order, row_cap), order
 
 
-def who_recent_reports(who: DataFrame, start, end, row_cap: int | None = 50) -> DataFrame:
-    """The first 20 slice rows, numbered, with the slice's size."""
+def who_recent_reports(who: DataFrame, start, end, row_cap: int | None = 50,
+                       groups: DataFrame | None = None) -> DataFrame:
+    """The first 20 slice rows, numbered, with the slice's size, which ``groups`` of the slice give too."""
     if row_cap is not None:
         check_range("row_cap", row_cap, 1, 200)
     s, order = who_slice(who, start, end, row_cap)
     top = first_rows(s, order, 20, "position")
-    return with_slice_size(top, s, "total_records").select(
+    return with_slice_size(top, s if groups is None else groups, "total_records").select(
         "position", *who.columns, "total_records")
 
 
+def who_groups(rows: DataFrame) -> DataFrame:
+    """Figures per country and transmission class, with the number of ``rows``."""
+    return rows.groupBy("country", "transmission_classification").agg(
+        F.count("*").alias("rows"), F.max("total_cases").alias("total_cases"), F.max("deaths").alias("deaths"),
+        F.sum("cases_new").alias("cases_new"), F.sum("deaths_new").alias("deaths_new"))
+
+
 def who_country_summary(who: DataFrame, start, end, row_cap: int | None = 50) -> DataFrame:
     """Per exact country: max totals and summed new counts; first ten names."""
-    s, _ = who_slice(who, start, end, row_cap)
+    return who_countries_of(who_slice(who, start, end, row_cap)[0])
+
+
+def who_countries_of(s: DataFrame) -> DataFrame:
     agg = (s.filter(F.col("country").isNotNull()).groupBy("country").agg(
         F.coalesce(F.max("total_cases"), F.lit(0)).cast("long").alias("total_cases"),
         F.coalesce(F.max("deaths"), F.lit(0)).cast("long").alias("deaths"),
@@ -88,9 +108,12 @@ def who_country_summary(who: DataFrame, start, end, row_cap: int | None = 50) ->
 
 def who_transmission_counts(who: DataFrame, start, end, row_cap: int | None = 50) -> DataFrame:
     """Slice rows per non-null transmission class."""
-    s, _ = who_slice(who, start, end, row_cap)
+    return who_classes_of(who_slice(who, start, end, row_cap)[0])
+
+
+def who_classes_of(s: DataFrame) -> DataFrame:
     return (s.filter(F.col("transmission_classification").isNotNull())
-             .groupBy("transmission_classification").agg(F.count("*").alias("reports")))
+             .groupBy("transmission_classification").agg(row_count(s).alias("reports")))
 
 
 # --------------------------------------------------------------------------
@@ -102,34 +125,46 @@ def travel_slice(travel: DataFrame, start, end, row_cap: int | None = 100):
     return cap_rows(rows, order, row_cap), order
 
 
-def recent_restrictions(travel: DataFrame, start, end, row_cap: int | None = 100) -> DataFrame:
-    """The newest 15 notices with coordinates cleaned, and the slice's size."""
+def travel_groups(rows: DataFrame) -> DataFrame:
+    """The number of notices per country and airline."""
+    return rows.groupBy("country", "airline").agg(F.count("*").alias("rows"))
+
+
+def recent_restrictions(travel: DataFrame, start, end, row_cap: int | None = 100,
+                        groups: DataFrame | None = None) -> DataFrame:
+    """The newest 15 notices with coordinates cleaned, and the slice's size, which ``groups`` of the slice give too."""
     s, order = travel_slice(travel, start, end, row_cap)
     top = first_rows(s, order, 15, "position")
     top = (top.withColumn("lat", finite_or_null("lat"))
               .withColumn("long", finite_or_null("long")))
-    return with_slice_size(top, s, "total_restrictions").select(
+    return with_slice_size(top, s if groups is None else groups, "total_restrictions").select(
         "position", *travel.columns, "total_restrictions")
 
 
 def most_restricted_countries(travel: DataFrame, start, end,
                               row_cap: int | None = 100) -> DataFrame:
     """The ten exact country strings with most notices in the slice."""
-    s, _ = travel_slice(travel, start, end, row_cap)
+    return restricted_countries_of(travel_slice(travel, start, end, row_cap)[0])
+
+
+def restricted_countries_of(s: DataFrame) -> DataFrame:
     counts = (s.filter(F.col("country").isNotNull()).groupBy("country")
-               .agg(F.count("*").alias("restrictions_count")))
+               .agg(row_count(s).alias("restrictions_count")))
     return counts.orderBy(F.col("restrictions_count").desc(), F.col("country").asc()).limit(10)
 
 
 def most_affected_airlines(travel: DataFrame, start, end, top_n: int = 10,
                            row_cap: int | None = 100) -> DataFrame:
     """The ``top_n`` airlines with most notices, with slice totals on each row."""
+    return affected_airlines_of(travel_slice(travel, start, end, row_cap)[0], top_n)
+
+
+def affected_airlines_of(s: DataFrame, top_n: int = 10) -> DataFrame:
     top_n = check_range("top_n", top_n, 1, 30)
-    s, _ = travel_slice(travel, start, end, row_cap)
     counts = (s.filter(F.col("airline").isNotNull()).groupBy("airline")
-               .agg(F.count("*").alias("restrictions_count")))
+               .agg(row_count(s).alias("restrictions_count")))
     top = counts.orderBy(F.col("restrictions_count").desc(), F.col("airline").asc()).limit(top_n)
-    totals = s.agg(F.count("*").alias("total_restrictions"),
+    totals = s.agg(row_count(s).alias("total_restrictions"),
                    F.count_distinct("country").alias("countries_with_restrictions"))
     return (beside(top, totals)
                .select("airline", "restrictions_count", "total_restrictions",
@@ -148,11 +183,11 @@ def ecdc_slice(ecdc: DataFrame, start, end, countries: Countries = None,
 
 
 def ecdc_daily(ecdc: DataFrame, start, end, countries: Countries = None,
-               row_cap: int | None = 200) -> DataFrame:
-    """The first 50 slice rows, numbered, with the slice's size."""
+               row_cap: int | None = 200, groups: DataFrame | None = None) -> DataFrame:
+    """The first 50 slice rows, numbered, with the slice's size, which ``groups`` of the slice give too."""
     s, order = ecdc_slice(ecdc, start, end, countries, row_cap)
     top = first_rows(s, order, 50, "position")
-    return with_slice_size(top, s, "total_records").select(
+    return with_slice_size(top, s if groups is None else groups, "total_records").select(
         "position", *ecdc.columns, "total_records")
 
 
@@ -176,30 +211,37 @@ def _ascending_slice_key(cols: list[tuple[str, str]]) -> Column:
 
 def ecdc_country_summary(ecdc: DataFrame, start, end, countries: Countries = None,
                          row_cap: int | None = 200) -> DataFrame:
-    """Per exact country: max totals, summed changes, newest population and rates.
+    """Per exact country: max totals, summed changes, newest population and rates."""
+    return ecdc_countries_of(ecdc_groups(ecdc_slice(ecdc, start, end, countries, row_cap)[0]))
+
+
+def ecdc_groups(rows: DataFrame) -> DataFrame:
+    """Figures per exact country, with the number of ``rows``.
 
     The population is that of the first slice row with one; it is picked by
     ``min_by`` over a key that sorts like the slice, so no per-country sort
     or window is needed.
     """
-    s, _ = ecdc_slice(ecdc, start, end, countries, row_cap)
     key = _ascending_slice_key([
         ("date", "desc_nulls_first"), ("cases", "desc_nulls_first"),
         ("deaths", "asc_nulls_last"), ("cases_since_prev_day", "asc_nulls_last"),
         ("deaths_since_prev_day", "asc_nulls_last"), ("population", "asc_nulls_last")])
-    agg = (s.filter(F.col("country_region").isNotNull()).groupBy("country_region").agg(
+    return rows.groupBy("country_region").agg(
         F.coalesce(F.max("cases"), F.lit(0)).cast("long").alias("cases"),
         F.coalesce(F.max("deaths"), F.lit(0)).cast("long").alias("deaths"),
         sum_or_zero("cases_since_prev_day").alias("cases_since_prev_day"),
         sum_or_zero("deaths_since_prev_day").alias("deaths_since_prev_day"),
         F.coalesce(F.min_by("population", F.when(F.col("population").isNotNull(), key)),
-                   F.lit(0)).cast("long").alias("population")))
+                   F.lit(0)).cast("long").alias("population"),
+        F.count("*").alias("rows"))
+
 
+def ecdc_countries_of(groups: DataFrame) -> DataFrame:
     def rate(num: str) -> Column:
         r = round_half_even(safe_rate(num, "population", 100000.0), 2)
         return F.when((F.col("population") > 0) & (F.col(num) != 0), r)
 
-    return (agg.select("*", rate("cases").alias("cases_per_100k"),
+    return (groups.filter(F.col("country_region").isNotNull()).drop("rows").select("*", rate("cases").alias("cases_per_100k"),
                        rate("deaths").alias("deaths_per_100k"))
                .orderBy(F.col("cases").desc(), F.col("country_region").asc()))
 
@@ -215,30 +257,49 @@ def vaccination_slice(vacc: DataFrame, countries: Countries = None, start=None,
     return cap_rows(rows, order, row_cap), order
 
 
+def vaccination_groups(rows: DataFrame) -> DataFrame:
+    """The first slice row of each country and list of vaccines, with the number of ``rows``."""
+    first = ["date", "total_vaccinations"]
+    key = _ascending_slice_key([(c, "desc_nulls_first") for c in first]
+                               + [(c, "asc_nulls_last") for c in rows.columns if c not in first])
+    return rows.groupBy("country_region", "vaccines").agg(
+        F.min_by(F.struct(*rows.columns), key).alias("row"), F.count("*").alias("rows")).select("row.*", "rows")
+
+
 def vaccination_latest(vacc: DataFrame, countries: Countries = None, start=None, end=None,
                        row_cap: int | None = 300) -> DataFrame:
     """Each country's first slice row (its newest), all columns unchanged."""
-    s, order = vaccination_slice(vacc, countries, start, end, row_cap)
-    s = s.filter(F.col("country_region").isNotNull())
-    return latest_per_key(s, ["country_region"], order).select(*vacc.columns)
+    return vaccination_latest_of(vaccination_slice(vacc, countries, start, end, row_cap)[0])
+
+
+def vaccination_latest_of(s: DataFrame) -> DataFrame:
+    order = slice_order(s.drop("rows"), ["date", "total_vaccinations"])
+    return latest_per_key(s.filter(F.col("country_region").isNotNull()), ["country_region"], order).drop("rows")
 
 
 def top_vaccinated(vacc: DataFrame, countries: Countries = None, start=None, end=None,
                    limit: int = 15, row_cap: int | None = 300) -> DataFrame:
     """Countries whose newest row has the highest full-vaccination rate."""
+    return top_vaccinated_of(vaccination_slice(vacc, countries, start, end, row_cap)[0], limit)
+
+
+def top_vaccinated_of(s: DataFrame, limit: int = 15) -> DataFrame:
     limit = check_range("limit", limit, 1, 50)
-    latest = vaccination_latest(vacc, countries, start, end, row_cap)
+    latest = vaccination_latest_of(s)
     rate = "people_fully_vaccinated_per_hundred"
     rows = latest.filter(F.col(rate).isNotNull())
     return first_rows(rows, [F.col(rate).desc(), F.col("country_region").asc()], limit,
-                      "rank").select("rank", *vacc.columns)
+                      "rank").select("rank", *latest.columns)
 
 
 def vaccine_usage(vacc: DataFrame, countries: Countries = None, start=None, end=None,
                   row_cap: int | None = 300) -> DataFrame:
     """The ten most mentioned products, counted once per slice row naming them."""
-    s, _ = vaccination_slice(vacc, countries, start, end, row_cap)
-    counts = token_counts(s, "vaccines", token="vaccine", alias="mentions")
+    return vaccine_usage_of(vaccination_slice(vacc, countries, start, end, row_cap)[0])
+
+
+def vaccine_usage_of(s: DataFrame) -> DataFrame:
+    counts = token_counts(s, "vaccines", token="vaccine", alias="mentions", weight="rows" if "rows" in s.columns else None)
     return counts.orderBy(F.col("mentions").desc(), F.col("vaccine").asc()).limit(10)
 
 
@@ -250,10 +311,13 @@ def vaccination_progress(vacc: DataFrame, countries: Countries = None, start=Non
     countries' newest rows, not a sum.  Date and total decide which row is
     newest, so one aggregate per country gives all three figures.
     """
-    s, _ = vaccination_slice(vacc, countries, start, end, row_cap)
+    return vaccination_progress_of(vaccination_slice(vacc, countries, start, end, row_cap)[0])
+
+
+def vaccination_progress_of(s: DataFrame) -> DataFrame:
     key = _ascending_slice_key([("date", "desc_nulls_first"), ("total_vaccinations", "desc_nulls_first")])
     per_country = s.groupBy("country_region").agg(
-        F.count("*").alias("records"), F.min_by("total_vaccinations", key).alias("newest_total"))
+        row_count(s).alias("records"), F.min_by("total_vaccinations", key).alias("newest_total"))
     newest = F.when(F.col("country_region").isNotNull(), F.col("newest_total"))
     return per_country.agg(
         F.coalesce(F.sum("records"), F.lit(0)).alias("total_records"),

@@ -39,6 +39,9 @@ def test_comprehensive_report_sections_round_trip(spark, sf001):
                  _rows(reports.who_transmission_counts(s.who_reports, FIRST_DAY, LAST_DAY, None)))
     assert _same(_records(rep, "top_counties"),
                  _rows(reports.top_counties(s.rki_counties, FIRST_DAY, LAST_DAY, 10, None)))
+    plan = rep._jdf.queryExecution().executedPlan().toString()
+    assert [plan.count(f"/{name}.parquet]") for name in ("case_series", "who_reports", "travel_restrictions", "ecdc_global")] == [1] * 4
+    assert "/vaccinations.parquet]" not in plan
     positions = [r.position for r in rep.filter(rep.section == "recent_reports").collect()]
     assert sorted(positions) == list(range(1, 21))
 

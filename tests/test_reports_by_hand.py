@@ -77,6 +77,25 @@ def test_vaccination_reports(t):
     assert values(reports.vaccination_progress(t.vaccinations)) == [(4, 20, 3)]
 
 
+def test_reports_from_grouped_figures(t):
+    who, notices = reports.who_groups(t.who_reports), reports.travel_groups(t.travel_restrictions)
+    assert values(reports.who_countries_of(who)) == [("A", 30, 3, 30, 3), ("B", 5, 0, 5, 0)]
+    assert sorted(values(reports.who_classes_of(who))) == [("Clusters", 1), ("Community", 2)]
+    assert values(reports.restricted_countries_of(notices)) == [("A", 3), ("B", 1)]
+    assert values(reports.affected_airlines_of(notices)) == [("X", 2, 4, 2), ("Y", 1, 4, 2)]
+    doses = reports.vaccination_groups(t.vaccinations)
+    assert sorted(values(reports.vaccination_latest_of(doses), "country_region", "date")) == [("A", JAN2), ("B", JAN1), ("C", JAN1)]
+    assert values(reports.vaccine_usage_of(doses)) == [("M", 4), ("P", 4)]
+    assert values(reports.vaccination_progress_of(doses)) == [(4, 20, 3)]
+    assert values(reports.with_slice_size(who.limit(1), who.where("false"), "size"), "size") == [(0,)]
+
+
+def test_totals_of_two_counters_from_one_pass(t):
+    got = cases.period_summaries(t.case_series, ["a", "Nowhere"], START, END, ["confirmed", "deaths"])
+    assert sorted(values(got, "country", "case_type", "value")) == [
+        ("Nowhere", "confirmed", 0), ("Nowhere", "deaths", 0), ("a", "confirmed", 2), ("a", "deaths", 0)]
+
+
 def test_vaccination_beside_mortality(t):
     rows = interventions.vaccination_mortality_by_country(t.vaccinations, t.ecdc_global, None, START, END)
     assert sorted(values(rows)) == [("A", 40.0, 400.0, 1000), ("B", 10.0, 0.0, 2000), ("C", 25.0, 200.0, 1000)]
