@@ -2,10 +2,11 @@
 
 Vectors are scaled to length one and turned so that the directions with most
 energy come first.  Within a label they are cut into tiles by their leading
-coordinates.  Two tiles whose boxes lie too far apart hold no link and never
-meet.  For tiles that meet, products are summed over the leading dimensions
-first; the rest of a product is at most the product of both suffix norms, so a
-vector leaves the comparison once its cosine cannot reach the threshold.
+coordinates, crowded places by more of them.  Boxes that lie too far apart hold
+no link, and nothing within them ever meets.  For tiles that meet, products are
+summed over the leading dimensions first; the rest of a product is at most the
+product of both suffix norms, so a vector leaves the comparison once its cosine
+cannot reach the threshold.
 """
 
 from __future__ import annotations
@@ -22,8 +23,14 @@ from epiframe.llm.common import read_table, stored
 from epiframe.llm.components import component_ids, flatten
 
 TILE = 1024
-# Leading coordinates that place a vector in a tile, and the side of a tile's box.
-LEAD, BOX = 3, 0.2
+# How many leading coordinates place a vector in a box, then in smaller ones, and the side of a box.
+CUTS, BOX = (3, 6, 9), 0.2
+# A box of more tiles than this is cut: smaller boxes prune more, but each has more neighbours.
+CROWD = 8
+# Visitors of a tile that one group of rows holds, in tiles.
+VISITS = 32
+# What a row does in its group: it belongs to the tile and is compared within it, or is only held, or visits.
+OWN, HELD, VISITOR = 0, 1, 2
 # Dimensions after which the bound is tested.
 STEPS = (8, 16, 32)
 SLACK = 1e-9
@@ -118,9 +125,9 @@ class _Tile:
 
 
 def _comparer(axes: dict[int, np.ndarray], threshold: float):
-    """Stream rows sorted by (target, visitor): first a tile's own vectors, then those it meets."""
+    """Stream rows sorted by (target, role): first a tile's own vectors, then those it meets."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, tile, held = None, None, []
+        target, tile, held, within = None, None, [], True
 
         def out(node, links, other) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(node), pa.array(links), pa.array(other)],
@@ -139,16 +146,16 @@ def _comparer(axes: dict[int, np.ndarray], threshold: float):
             node, copies, turned = (np.concatenate(x) for x in zip(*held, strict=True))
             held.clear()
             tile = _Tile(node, copies, turned, threshold)
-            for i in range(0, len(node), TILE):
+            for i in range(0, len(node) if within else 0, TILE):
                 part = slice(i, i + TILE)
                 yield out(*tile.meet(node[part], copies[part], turned[part], True))
 
         for batch in batches:
             if not batch.num_rows:
                 continue
-            to, visitor, node, copies = (batch.column(i).to_numpy(zero_copy_only=False)
+            to, role, node, copies = (batch.column(i).to_numpy(zero_copy_only=False)
                                          for i in range(4))
-            cuts = np.flatnonzero((to[1:] != to[:-1]) | (visitor[1:] != visitor[:-1])) + 1
+            cuts = np.flatnonzero((to[1:] != to[:-1]) | (role[1:] != role[:-1])) + 1
             for a, b in zip([0, *cuts], [*cuts, len(to)], strict=True):
                 if to[a] != target:
                     yield from close()
@@ -156,7 +163,8 @@ def _comparer(axes: dict[int, np.ndarray], threshold: float):
                 flat = batch.column(4).slice(a, b - a)
                 raw = flat.flatten().to_numpy(zero_copy_only=False).reshape(b - a, -1)
                 turned = unit_rows(raw) @ axes[raw.shape[1]]
-                if not visitor[a]:
+                if role[a] != VISITOR:
+                    within = role[a] == OWN
                     held.append((node[a:b], copies[a:b], turned))
                     continue
                 if tile is None:
@@ -168,11 +176,12 @@ def _comparer(axes: dict[int, np.ndarray], threshold: float):
     return compare
 
 
-def near_vectors(distinct: DataFrame, threshold: float) -> DataFrame:
+def near_vectors(distinct: DataFrame, threshold: float, tile: int = TILE) -> DataFrame:
     """Compare ``distinct(node, label, embedding, copies)`` within each label.
 
     Returns rows (node, links, other): partial counts of linked vectors,
-    copies counted, and one vector of the same component.
+    copies counted, and one vector of the same component.  A tile holds about
+    ``tile`` vectors.
     """
     vectors = distinct.withColumn("dim", F.size("embedding"))
     axes = principal_axes(vectors)
@@ -183,38 +192,78 @@ def near_vectors(distinct: DataFrame, threshold: float) -> DataFrame:
         size = embedding.map(len).to_numpy()
         for dim in np.unique(size):
             at = np.flatnonzero(size == dim)
-            turned = unit_rows(np.stack(embedding.iloc[at].to_list())) @ axes[int(dim)][:, :LEAD]
+            turned = unit_rows(np.stack(embedding.iloc[at].to_list())) @ axes[int(dim)][:, :CUTS[-1]]
             for i, row in zip(at, turned, strict=True):
                 out[i] = row
         return pd.Series(out)
 
-    box = ["label", "dim", "box"]
-    placed = stored(vectors.withColumn("lead", lead("embedding")).withColumn(
-        "box", F.transform("lead", lambda x: F.floor(x / BOX))), "placed")
-    parts = stored(placed.groupBy(box).agg(F.ceil(F.count("*") / TILE).alias("parts")), "parts")
-    tiled = stored(placed.join(parts, box).withColumn(
-        "tile", F.xxhash64(*box, F.pmod(F.xxhash64("node", F.lit("part")), F.col("parts"))))
-        .drop("parts", "box"), "tiled")
+    # A crowded box is cut along the next coordinates, and at last into parts of equal spread.
+    boxes = [F.xxhash64("label", "dim", F.transform(F.slice("lead", 1, n), lambda x: F.floor(x / BOX))).alias(f"box{n}")
+             for n in CUTS]
+    placed = stored(vectors.withColumn("lead", lead("embedding")).select("*", *boxes), "placed")
+    names = [f"box{n}" for n in CUTS]
+    cells = placed.groupBy(*names).agg(F.count("*").alias("held"))
+    for name in names:
+        cells = stored(cells, "cells")
+        cells = cells.join(cells.groupBy(name).agg(F.sum("held").alias(f"in_{name}")), name)
+    levels, held = [F.col(names[0])], F.col(f"in_{names[0]}")
+    for name in names[1:]:
+        fits = held <= CROWD * tile
+        levels.append(F.when(fits, levels[-1]).otherwise(F.col(name)))
+        held = F.when(fits, held).otherwise(F.col(f"in_{name}"))
+    levels.append(F.xxhash64(levels[-1], F.pmod(F.xxhash64("node", F.lit("part")), F.ceil(held / tile))))
+    tree = [f"level{i}" for i in range(len(levels))]
+    tiled = stored(placed.join(stored(cells, "cells"), names).select(
+        "label", "dim", "node", "copies", "embedding", "lead", *[x.alias(n) for x, n in zip(levels, tree, strict=True)]), "tiled")
+
+    meet = stored(meeting_tiles(tiled, tree, threshold), "meet")
+    size = tiled.groupBy(F.col(tree[-1]).alias("tile")).agg(F.count("*").alias("size"))
+    # Each share of a tile's visitors meets a copy of the tile; the first share also compares the tile with itself.
+    shares = stored(meet.join(size, "tile").groupBy(F.col("target").alias("tile")).agg(
+        F.ceil(F.sum("size") / (VISITS * tile)).cast("int").alias("shares")), "shares")
+    own = tiled.withColumnRenamed(tree[-1], "tile")
+    share = F.pmod(F.hash("tile"), F.col("shares"))
+    meet = meet.join(shares.withColumnRenamed("tile", "target"), "target").select("target", "tile", share.alias("share"))
+    row = ["target", "share", "role", "node", "copies", "embedding"]
+    rows = own.join(shares, "tile", "left").withColumn(
+        "share", F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1))).select(
+        F.col("tile").alias("target"), "share", F.when(F.col("share") == 0, OWN).otherwise(HELD).alias("role"), *row[3:]).unionByName(
+        own.join(meet, "tile").select("target", "share", F.lit(VISITOR).alias("role"), *row[3:]))
+    return (rows.select(F.xxhash64("target", "share").alias("target"), *row[2:])
+            .repartition("target").sortWithinPartitions("target", "role")
+            .mapInArrow(_comparer(axes, threshold), "node long, links long, other long"))
+
 
+def meeting_tiles(tiled: DataFrame, tree: list[str], threshold: float) -> DataFrame:
+    """Pairs (target, tile) of different tiles that may hold a link.
+
+    ``tree`` names the columns with each vector's box, from coarse to fine, the
+    last being its tile.  Only the parts of boxes that meet are looked at further.
+    """
+    places = range(CUTS[-1])
     edge = [f(F.coalesce(F.get("lead", F.lit(i)), F.lit(0.0))).alias(f"{n}{i}")
-            for i in range(LEAD) for n, f in (("lo", F.min), ("hi", F.max))]
-    a = tiled.groupBy("label", "dim", "tile").agg(*edge)
-    b = a.select("label", "dim", *[F.col(c).alias(f"b_{c}") for c in a.columns[2:]])
+            for i in places for n, f in (("lo", F.min), ("hi", F.max))]
     gap = sum(F.pow(F.greatest(F.col(f"b_lo{i}") - F.col(f"hi{i}"), F.col(f"lo{i}") - F.col(f"b_hi{i}"),
-                               F.lit(0.0)), 2) for i in range(LEAD))
+                               F.lit(0.0)), 2) for i in places)
     # Unit vectors with cosine c lie sqrt(2 - 2c) apart.
-    meet = stored(a.join(b, ["label", "dim"]).where(
-        (F.col("tile") < F.col("b_tile")) & (gap <= 2 - 2 * threshold + SLACK))
-        .select(F.col("tile").alias("target"), F.col("b_tile").alias("tile")), "meet")
-
-    row = ["target", "visitor", "node", "copies", "embedding"]
-    rows = tiled.select(F.col("tile").alias("target"), F.lit(False).alias("visitor"), *row[2:]).unionByName(
-        tiled.join(meet, "tile").select("target", F.lit(True).alias("visitor"), *row[2:]))
-    return (rows.repartition("target").sortWithinPartitions("target", "visitor")
-            .mapInArrow(_comparer(axes, threshold), "node long, links long, other long"))
+    near = gap <= 2 - 2 * threshold + SLACK
+
+    def other(side: DataFrame) -> DataFrame:
+        return side.select(*[F.col(c).alias(f"b_{c}") for c in side.columns])
+
+    top = stored(tiled.groupBy("label", "dim", tree[0]).agg(*edge), "boxes")
+    a, b = F.col(tree[0]), F.col(f"b_{tree[0]}")
+    pairs = top.join(other(top), (F.col("label") == F.col("b_label")) & (F.col("dim") == F.col("b_dim"))).where(
+        (a <= b) & near).select(a.alias("up"), b.alias("b_up"))
+    for level, name in zip(tree, tree[1:], strict=False):
+        boxes = stored(tiled.groupBy(F.col(level).alias("up"), F.col(name).alias("box")).agg(*edge), "boxes")
+        pairs = stored(pairs, "pairs").join(boxes, "up").join(other(boxes), "b_up").where(
+            ((F.col("up") != F.col("b_up")) | (F.col("box") <= F.col("b_box"))) & near).select(
+            F.col("box").alias("up"), F.col("b_box").alias("b_up"))
+    return pairs.where("up <> b_up").select(F.col("up").alias("target"), F.col("b_up").alias("tile"))
 
 
-def vector_groups(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
+def vector_groups(vectors: DataFrame, threshold: float = 0.93, tile: int = TILE) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``threshold``.
 
     Takes (vec_id, embedding, label) and returns, for every row, vec_id,
@@ -223,6 +272,8 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     null label, or a vector that is null, zero or has null or non-finite
     parts, link with nothing and keep their own id.  Vectors of different
     lengths never link.  Equal vectors are compared once and counted in full.
+    Other columns are ignored, and an empty table gives an empty result.
+    ``tile`` is about how many vectors are held at once; it changes no result.
     """
     ok = usable(F.col("embedding")) & F.col("label").isNotNull()
     keyed = vectors.select("vec_id", "embedding", "label", F.coalesce(ok, F.lit(False)).alias("ok")).withColumn(
@@ -230,7 +281,7 @@ def vector_groups(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     distinct = stored(keyed.where("ok").groupBy("node").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("label").alias("label"),
         F.first("embedding").alias("embedding")), "distinct")
-    near = stored(near_vectors(distinct, threshold), "near")
+    near = stored(near_vectors(distinct, threshold, tile), "near")
     edges = near.where("node <> other").select(F.col("node").alias("a"), F.col("other").alias("b"))
     links = near.groupBy("node").agg(F.sum("links").alias("links"))
     groups = stored(component_ids(distinct.select("node", "id"), edges).join(links, "node").join(

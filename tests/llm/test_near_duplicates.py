@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 import xxhash
 
 from epiframe.llm.components import connected_components
@@ -85,7 +86,8 @@ def test_document_groups(spark):
     assert simhash_groups(df.limit(0)).count() == 0
 
 
-def test_vector_groups(spark):
+@pytest.mark.parametrize("tile", [1024, 3, 1])
+def test_vector_groups(spark, tile):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(8, 24))
     rows = []
@@ -96,7 +98,7 @@ def test_vector_groups(spark):
     rows += [(700, None, 1), (701, [0.0] * 24, 1), (702, [float("nan")] * 24, 1), (703, [None] * 24, 1),
              (704, [1.0, 2.0], 1), (705, [2.0, 4.0], 1), (706, [], 1)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
-    got = {r.vec_id: r for r in vector_groups(df).collect()}
+    got = {r.vec_id: r for r in vector_groups(df, tile=tile).collect()}
 
     def cos(a, b):
         if not a or not b or len(a) != len(b) or None in a or None in b:
