@@ -36,6 +36,18 @@ def cumulative_to_daily(df: DataFrame, keys: Sequence[str], date: str, value: st
     return df.withColumn(alias, inc)
 
 
+def deal_out(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by ``keys`` to as many partitions as the session shuffles into.
+
+    For tables in which nearly every row is a group of its own: grouping such
+    rows where they are read would hold a whole file's rows in memory.  The
+    number of partitions is given because rows of counters shrink so much when
+    shuffled that partitions merged by their shuffled size would be too large
+    to sort in memory.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The whole first row per key under ``order`` (newest first), nulls kept.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiframe.functions.columns import trim_ws
+from epiframe.operators.series import deal_out, latest_per_key
 
 
 def figures_as_known(case_series: DataFrame) -> DataFrame:
@@ -15,15 +16,16 @@ def figures_as_known(case_series: DataFrame) -> DataFrame:
     ``known_from <= moment`` whose ``known_until`` is later or null.  Of rows
     updated at the same time the largest count holds; a row that repeats the
     count known at its time makes no version.  A figure's few updates meet in
-    one window, after equal rows have been reduced where they were read.
+    one partition, which is sorted once.
     """
     name = lambda c: F.upper(trim_ws(c))
     figure = ["country", "province", "case_type", "date"]
-    updates = case_series.where("cases is not null").groupBy(
+    updates = case_series.where("cases is not null").select(
         name("country_region").alias("country"), F.nullif(name("province_state"), F.lit("")).alias("province"),
-        name("case_type").alias("case_type"), "date", F.col("last_updated_date").alias("known_from")).agg(F.max("cases").alias("cases"))
+        name("case_type").alias("case_type"), "date", F.col("last_updated_date").alias("known_from"), "cases")
+    latest = latest_per_key(deal_out(updates, *figure), [*figure, "known_from"], [F.desc("cases")])
     order = Window.partitionBy(*figure).orderBy("known_from")
-    changes = updates.withColumn("_before", F.lag("cases").over(order)).where("_before is null or _before <> cases")
+    changes = latest.withColumn("_before", F.lag("cases").over(order)).where("_before is null or _before <> cases")
     return changes.select(
         *figure, F.row_number().over(order).alias("version"), "cases", "known_from",
         F.lead("known_from").over(order).alias("known_until"), (F.col("cases") - F.lag("cases").over(order)).alias("revision"))
