@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiframe.operators.series import deal_out
+
 
 def _measures(df: DataFrame, table: str, country: str, columns: Mapping[str, str]) -> DataFrame:
     """One row per stored row and measure of a table that keeps each total in its own column."""
@@ -23,7 +25,8 @@ def series_anomalies(case_series: DataFrame, ecdc: DataFrame, who: DataFrame) ->
     A series is one measure of one exact stored place in one table.  A date
     conflicts if its rows hold different values; its largest value is then
     compared with the nearest earlier date that has one.  Active cases are not
-    a running total and are left out.
+    a running total and are left out.  A series' rows are sorted once, for its
+    dates and for their comparison.
     """
     counters = case_series.select(
         F.lit("case_series").alias("table_name"), F.col("country_region").alias("country"),
@@ -32,8 +35,10 @@ def series_anomalies(case_series: DataFrame, ecdc: DataFrame, who: DataFrame) ->
     rows = counters.unionByName(_measures(ecdc, "ecdc_global", "country_region", {"cases": "cases", "deaths": "deaths"})
                                 ).unionByName(_measures(who, "who_reports", "country", {"total_cases": "total_cases", "deaths": "deaths"}))
     series = ["table_name", "country", "province_state", "measure"]
-    daily = rows.filter(F.col("value").isNotNull()).groupBy(*series, "date").agg(
-        F.max("value").alias("value"), F.min("value").alias("_least"))
+    date = Window.partitionBy(*series, "date").orderBy(F.desc("value"))
+    least = F.min("value").over(date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    daily = deal_out(rows.filter(F.col("value").isNotNull()), *series).withColumns(
+        {"_least": least, "_place": F.row_number().over(date)}).filter("_place = 1")
     before = Window.partitionBy(*series).orderBy("date")
     compared = daily.withColumns({"previous_date": F.lag("date").over(before),
                                   "previous_value": F.lag("value").over(before)})

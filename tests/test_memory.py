@@ -6,10 +6,12 @@ import datetime as dt
 
 import pytest
 
+from epiframe.plans.anomalies import series_anomalies
 from epiframe.plans.history import figures_as_known
 from epiframe.schemas import CASE_SERIES, ECDC_GLOBAL, TRAVEL_RESTRICTIONS, VACCINATIONS, WHO_REPORTS
 
 QUERIES = {
+    "series_anomalies": lambda cases, ecdc, who, *_: series_anomalies(cases, ecdc, who),
     "figures_as_known": lambda cases, *_: figures_as_known(cases),
 }
 
