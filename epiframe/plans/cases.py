@@ -21,7 +21,7 @@ from epiframe.operators.aggregates import bucket_mean, ols_slope, pearson, sum_o
 from epiframe.operators.filters import as_date, filter_date_range, filter_year
 from epiframe.operators.ranking import check_range
 from epiframe.operators.requests import EVERY, Countries, optional_names, requested_names, restrict
-from epiframe.operators.series import collapse_daily_max, cumulative_to_daily
+from epiframe.operators.series import collapse_daily_max, cumulative_to_daily, deal_out
 
 CASE_TYPES = ("cases", "confirmed", "deaths", "recovered")
 COUNTRY_GROUPS = ("europe", "northamerica", "asia", "all")
@@ -318,8 +318,9 @@ def national_case_totals(case_series: DataFrame) -> DataFrame:
     rows = case_series.where("cases is not null").select(
         name("country_region").alias("country"), F.nullif(name("province_state"), F.lit("")).alias("province"),
         name("case_type").alias("case_type"), "date", F.struct("last_updated_date", "cases").alias("_row"))
-    last = rows.groupBy("country", "province", "case_type", "date").agg(F.max("_row")["cases"].alias("cases"))
-    place = Window.partitionBy("country", "case_type", "province").orderBy("date")
+    series = ["country", "case_type", "province"]
+    last = deal_out(rows, *series).groupBy(*series, "date").agg(F.max("_row")["cases"].alias("cases"))
+    place = Window.partitionBy(*series).orderBy("date")
     change = F.when(F.col("province").isNotNull(), F.col("cases") - F.coalesce(F.lag("cases").over(place), F.lit(0)))
     days = last.withColumn("_change", change).groupBy("country", "case_type", "date").agg(
         F.max(F.when(F.col("province").isNull(), F.col("cases"))).alias("_nation"), F.sum("_change").alias("_change"))
