@@ -8,6 +8,7 @@ import pytest
 
 from epiframe.plans.anomalies import series_anomalies
 from epiframe.plans.cases import national_case_totals
+from epiframe.plans.consensus import consensus_series
 from epiframe.plans.history import figures_as_known
 from epiframe.plans.panel import country_day_panel
 from epiframe.schemas import CASE_SERIES, ECDC_GLOBAL, TRAVEL_RESTRICTIONS, VACCINATIONS, WHO_REPORTS
@@ -17,6 +18,7 @@ QUERIES = {
     "figures_as_known": lambda cases, *_: figures_as_known(cases),
     "national_case_totals": lambda cases, *_: national_case_totals(cases),
     "country_day_panel": lambda *tables: country_day_panel(*tables),
+    "consensus_series": lambda *tables: consensus_series(country_day_panel(*tables)),
 }
 
 
