@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows dealt out to one partition on average; a task sorts them in about 200 MB.
+ROWS_A_PARTITION = 1_000_000
+
 
 def collapse_daily_max(df: DataFrame, keys: Sequence[str | Column], date: str,
                        value: str, alias: str | None = None) -> DataFrame:
@@ -37,15 +40,18 @@ def cumulative_to_daily(df: DataFrame, keys: Sequence[str], date: str, value: st
 
 
 def deal_out(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out by ``keys`` to as many partitions as the session shuffles into.
+    """Deal rows out by ``keys`` to partitions of about ``ROWS_A_PARTITION`` rows.
 
     For tables in which nearly every row is a group of its own: grouping such
     rows where they are read would hold a whole file's rows in memory.  The
-    number of partitions is given because rows of counters shrink so much when
-    shuffled that partitions merged by their shuffled size would be too large
-    to sort in memory.
+    rows are counted first, so that longer tables get more partitions, not
+    larger ones; there are at least as many as the session shuffles into.  The
+    number is given because rows of counters shrink so much when shuffled that
+    partitions merged by their shuffled size would be too large to sort in
+    memory.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, -(-df.count() // ROWS_A_PARTITION)), *keys)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

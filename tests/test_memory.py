@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from epiframe.operators import series
 from epiframe.plans.anomalies import series_anomalies
 from epiframe.plans.cases import national_case_totals
 from epiframe.plans.consensus import consensus_series
@@ -39,3 +40,14 @@ def test_counter_rows_are_dealt_out_before_they_are_grouped(spark, tmp_path, nam
             i -= 1
         assert not [line for line in below if "Aggregate" in line or "Sort" in line or "Window" in line]
         assert "REPARTITION_BY_NUM" in plan[i]
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_longer_tables_are_dealt_out_to_more_partitions(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(series, "ROWS_A_PARTITION", 10)
+    rows = [("Aland", f"Place {i}", dt.date(2021, 1, 1), "Confirmed", i, dt.datetime(2021, 1, 2)) for i in range(205)]
+    spark.createDataFrame(rows, CASE_SERIES).write.parquet(f"{tmp_path}/cases")
+    tables = [spark.read.parquet(f"{tmp_path}/cases"), *[
+        spark.createDataFrame([], schema) for schema in (ECDC_GLOBAL, WHO_REPORTS, VACCINATIONS, TRAVEL_RESTRICTIONS)]]
+    plan = QUERIES[name](*tables)._jdf.queryExecution().executedPlan().toString()
+    assert ", 21), REPARTITION_BY_NUM" in plan
