@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,16 +37,18 @@ def document_tokens(files: DataFrame, end: int, width: int = 2, block: int = BLO
     row enclose a document of 0 tokens; tokens after the last end are a document
     too.  Null and empty parts hold nothing.
     """
-    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for stream, part, content in frame.itertuples(index=False):
-                tokens = np.frombuffer(content or b"", f"<u{width}")
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for stream, part, content in zip(*batch.columns, strict=True):
+                # The tokens are read where Arrow holds them, without a copy of the part.
+                tokens = np.frombuffer(content.as_buffer() or b"", f"<u{width}")
                 for i in range(0, len(tokens), block):
                     sizes, ends = block_parts(tokens[i:i + block], end)
-                    yield pd.DataFrame({"stream": stream, "part": part, "block": i // block, "ends": ends,
-                                        "at": np.arange(len(sizes)), "n": sizes})
+                    same = lambda x: pa.repeat(x, len(sizes))
+                    yield pa.record_batch([same(stream), same(part), same(i // block), same(ends), np.arange(len(sizes)), sizes],
+                                          ["stream", "part", "block", "ends", "at", "n"])
 
-    parts = stored(files.select("stream", "part", "content").mapInPandas(
+    parts = stored(files.select("stream", F.col("part").cast("long"), "content").mapInArrow(
         search, "stream string, part long, block long, ends long, at long, n long"), "parts")
     place = Window.partitionBy("stream").orderBy("part", "block").rowsBetween(Window.unboundedPreceding, -1)
     before = parts.where("at = 0").select("stream", "part", "block", F.coalesce(
