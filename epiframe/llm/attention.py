@@ -8,6 +8,7 @@ over the vocabulary, which keeps scoring cheap.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
@@ -17,23 +18,50 @@ import numpy as np
 FRESH, BEFORE = 32, 16
 WIDTH, PARTS = 16, 128
 MASKED = -1e4
+# Places predicted at once, so that their weights stay in the processor's cache.
+SLICE = 1024
 # The network's weights: those with a row per piece, and those that all pieces share.
 BY_PIECE, COMMON = ("query", "key", "value", "own"), ("near", "out", "bias")
 
 
-def windows(length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping windows over sequences that lie one after another.
+class Scratch(dict):
+    """Arrays by name that are used again and again; fresh memory would cost more time than the arithmetic on it."""
+
+    def __call__(self, name: str, *shape: int) -> np.ndarray:
+        size = math.prod(shape)
+        if name not in self or len(self[name]) < size:
+            self[name] = np.empty(size, np.float32)
+        return self[name][:size].reshape(shape)
+
+    def rows(self, name: str, table: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The rows of ``table`` at ``at``, all of which exist."""
+        # take() copies rows several times faster than indexing does, and straight into ``out`` unless it checks them.
+        return table.take(at, 0, out=self(name, *at.shape, table.shape[1]), mode="clip")
+
 
-    Returns positions (window, BEFORE + FRESH), -1 outside the window's own
-    sequence, and the sequence of each window.  Every position is among the
-    last FRESH of exactly one window.
+def spans(length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Windows over sequences that lie one after another, and the sequence of each.
+
+    A window is given by its first fresh place and by the start and end of its sequence.
     """
     count = -(-length // FRESH)
     owner = np.repeat(np.arange(len(length)), count)
-    first = np.cumsum(length) - length
+    end = np.cumsum(length)
     at = (np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)) * FRESH
-    inside = at[:, None] + np.arange(-BEFORE, FRESH)
-    return np.where((inside >= 0) & (inside < length[owner][:, None]), inside + first[owner][:, None], -1), owner
+    return np.column_stack([at + (end - length)[owner], (end - length)[owner], end[owner]]), owner
+
+
+def places(span: np.ndarray) -> np.ndarray:
+    """Positions (window, BEFORE + FRESH) of the given windows, -1 outside the window's own sequence."""
+    at = span[:, :1] + np.arange(-BEFORE, FRESH)
+    at[(at < span[:, 1:2]) | (at >= span[:, 2:])] = -1
+    return at
+
+
+def windows(length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all windows, and the sequence of each; every position is among the last FRESH of exactly one window."""
+    span, owner = spans(length)
+    return places(span), owner
 
 
 @dataclass
@@ -80,49 +108,69 @@ class Attention:
         back = np.arange(BEFORE, BEFORE + FRESH)[:, None] - np.arange(BEFORE + FRESH)
         return np.where(back >= 0, self.near[np.maximum(back, 0)], np.float32(MASKED))
 
-    def look(self, pieces: np.ndarray) -> tuple:
-        """Attention of the fresh places of each window, and what they see."""
+    def look(self, pieces: np.ndarray, room: Scratch) -> tuple:
+        """Attention of the fresh places of each window, its sums, and what they see."""
         fresh = pieces[:, BEFORE:]
-        # take() copies rows several times faster than indexing does.
-        query, key, value = self.query.take(fresh, 0), self.key.take(pieces, 0), self.value.take(pieces, 0)
-        weight = query @ key.transpose(0, 2, 1)
+        query, key, value = room.rows("query", self.query, fresh), room.rows("key", self.key, pieces), room.rows("value", self.value, pieces)
+        weight = np.matmul(query, key.transpose(0, 2, 1), out=room("weight", *fresh.shape, pieces.shape[1]))
         weight += self.distance()
         np.minimum(weight, 60, out=weight)
         np.exp(weight, out=weight)
         total = weight.sum(axis=2, keepdims=True) + np.float32(1e-30)
-        seen = weight @ value
+        seen = np.matmul(weight, value, out=room("seen", *fresh.shape, WIDTH))
         seen /= total
-        seen += self.own.take(fresh, 0)
+        seen += room.rows("own", self.own, fresh)
         return query, key, value, weight, total, seen
 
-    def predict(self, seen: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Weight of each distribution, its entry for the next piece, and the mixture's probability."""
-        part = seen @ self.out
+    def predict(self, seen: np.ndarray, following: np.ndarray, room: Scratch) -> tuple[np.ndarray, ...]:
+        """Weight of each distribution, the same times its entry for the next piece, and both sums.
+
+        The second sum over the first is the mixture's probability.
+        """
+        part = np.matmul(seen, self.out, out=room("part", len(seen), PARTS))
         part += self.bias
         np.exp(np.minimum(part, 60, out=part), out=part)
-        entry = self.mixture.take(following, 0)
-        return part, entry, np.einsum("ij,ij->i", part, entry) / (part @ np.ones(PARTS, np.float32))
+        earned = room.rows("earned", self.mixture, following)
+        earned *= part
+        ones = np.ones(PARTS, np.float32)
+        return part, earned, part @ ones, earned @ ones
 
-    def log10(self, pieces: np.ndarray, following: np.ndarray, length: np.ndarray, rows: int = 256) -> np.ndarray:
+    def log10(self, pieces: np.ndarray, following: np.ndarray, length: np.ndarray, rows: int = SLICE // FRESH) -> np.ndarray:
         """Log10 probability of each sequence: ``following[i]`` comes after ``pieces[i]``."""
-        place, owner = windows(length)
+        span, _ = spans(length)
         pieces = np.append(pieces, len(self.own) - 1)
-        chance = np.empty(len(following))
-        for i in range(0, len(place), rows):
-            at = place[i:i + rows]
+        chance, room = np.empty(len(following)), Scratch()
+        for i in range(0, len(span), rows):
+            at = places(span[i:i + rows])
             fresh = at[:, BEFORE:]
             real = fresh >= 0
             fresh = fresh[real]
-            chance[fresh] = self.predict(self.look(pieces[at])[-1][real], following[fresh])[2]
+            total, earned = self.predict(self.look(pieces[at], room)[-1][real], following[fresh], room)[2:]
+            chance[fresh] = earned / total
         return np.bincount(np.repeat(np.arange(len(length)), length), np.log10(chance), len(length))
 
 
-def _row_sums(rows: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct rows, and the sums of each table's values that belong to them."""
+def _row_sums(rows: np.ndarray, values: np.ndarray, room: Scratch) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and the sums of the values that belong to them."""
     order = np.argsort(rows, kind="stable")
-    rows = rows[order]
-    start = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-    return rows[start], *(np.add.reduceat(v.take(order, 0), start, axis=0) for v in values)
+    return _sorted_sums(rows[order], room.rows("sorted", values, order), room)
+
+
+def _sorted_sums(rows: np.ndarray, values: np.ndarray, room: Scratch, block: int = 16) -> tuple[np.ndarray, np.ndarray]:
+    """The same for rows in order: matrix products add up each block, and what is left of them is few rows."""
+    new = np.append(True, rows[1:] != rows[:-1])
+    whole = len(rows) // block * block
+    if whole:
+        first = new.copy()
+        first[:whole:block] = True
+        group = np.cumsum(first[:whole].reshape(-1, block), axis=1) - 1
+        member = (group[:, None] == np.arange(block)[:, None]).astype(np.float32)
+        sums = np.matmul(member, values[:whole].reshape(len(group), block, -1), out=room("sums", len(group), block, values.shape[1]))
+        sums = sums.reshape(whole, -1).take(np.flatnonzero(np.arange(block) <= group[:, -1:]), 0)
+        values, rows = np.concatenate([sums, values[whole:]]), np.concatenate([rows[:whole][first[:whole]], rows[whole:]])
+        new = np.append(True, rows[1:] != rows[:-1])
+    start = np.flatnonzero(new)
+    return rows[start], np.add.reduceat(values, start, axis=0)
 
 
 def remixed(credit: np.ndarray, usual: np.ndarray) -> np.ndarray:
@@ -142,33 +190,52 @@ class Learner:
         self.model, self.rate, self.steps = model, rate, 0
         self.spread = {n: np.zeros_like(getattr(model, n)) for n in BY_PIECE + COMMON}
         self.credit = np.zeros((len(model.mixture), PARTS), np.float32)
+        self.room = Scratch()
 
     def step(self, window: np.ndarray, real: np.ndarray, target: np.ndarray) -> None:
         """Learn the ``target`` pieces that follow the ``real`` ones among the fresh places of each window."""
-        model = self.model
-        query, key, value, weight, total, seen = model.look(window)
+        model, room = self.model, self.room
+        query, key, value, weight, total, seen = model.look(window, room)
         weight /= total
-        part, entry, chance = model.predict(seen[real], target)
-        part /= part.sum(axis=1, keepdims=True)
-        share = part * entry / chance[:, None]
-        rows, credit = _row_sums(target, share)
-        self.credit[rows] += credit
-        off = (part - share) / len(target)
-        at_seen = np.zeros_like(seen)
-        at_seen[real] = off @ model.out.T
-        at_weight = at_seen @ value.transpose(0, 2, 1)
-        at_weight = weight * (at_weight - (weight * at_weight).sum(axis=2, keepdims=True))
-        at_key = at_weight.transpose(0, 2, 1) @ query
+        # In order of their targets, places that earn credit for the same piece lie together.
+        order = np.argsort(target, kind="stable")
+        target, place = target[order], np.flatnonzero(real)[order]
+        at_seen = room("at_seen", *seen.shape)
+        at_seen[:] = 0
+        out, bias = np.zeros_like(model.out), np.zeros_like(model.bias)
+        for i in range(0, len(target), SLICE):
+            at, following = place[i:i + SLICE], target[i:i + SLICE]
+            saw = room.rows("saw", seen.reshape(-1, WIDTH), at)
+            part, share, total, earned = model.predict(saw, following, room)
+            part /= total[:, None]
+            share /= earned[:, None]
+            rows, credit = _sorted_sums(following, share, room)
+            self.credit[rows] += credit
+            part -= share
+            at_seen.reshape(-1, WIDTH)[at] = part @ model.out.T
+            out += saw.T @ part
+            bias += np.ones(len(part), np.float32) @ part
+        for slope in (at_seen, out, bias):
+            slope /= len(target)
+        at_weight = np.matmul(at_seen, value.transpose(0, 2, 1), out=room("at_weight", *weight.shape))
+        at_weight -= np.einsum("ijk,ijk->ij", weight, at_weight)[:, :, None]
+        at_weight *= weight
         back = np.arange(BEFORE, BEFORE + FRESH)[:, None] - np.arange(BEFORE + FRESH)
         near = np.bincount(np.maximum(back, 0).ravel(), np.where(back >= 0, at_weight.sum(axis=0), 0).ravel(), BEFORE + FRESH)
-        read, query, own = _row_sums(window[:, BEFORE:].ravel(), (at_weight @ key).reshape(-1, WIDTH + 1), at_seen.reshape(-1, WIDTH))
-        looked, key, value = _row_sums(window.ravel(), at_key.reshape(-1, WIDTH + 1),
-                                       (weight.transpose(0, 2, 1) @ at_seen).reshape(-1, WIDTH))
+        # Slopes of two tables side by side, as both have a row for the same pieces.
+        fresh, every = room("fresh", *seen.shape[:2], 2 * WIDTH + 1), room("every", *window.shape, 2 * WIDTH + 1)
+        np.matmul(at_weight, key, out=fresh[:, :, :WIDTH + 1])
+        fresh[:, :, WIDTH + 1:] = at_seen
+        np.matmul(at_weight.transpose(0, 2, 1), query, out=every[:, :, :WIDTH + 1])
+        np.matmul(weight.transpose(0, 2, 1), at_seen, out=every[:, :, WIDTH + 1:])
+        read, fresh = _row_sums(window[:, BEFORE:].ravel(), fresh.reshape(-1, 2 * WIDTH + 1), room)
+        looked, every = _row_sums(window.ravel(), every.reshape(-1, 2 * WIDTH + 1), room)
+        query, own, key, value = fresh[:, :WIDTH + 1], fresh[:, WIDTH + 1:], every[:, :WIDTH + 1], every[:, WIDTH + 1:]
         query[:, -1] = 0
         key[looked == len(model.own) - 1] = 0
         self.steps += 1
         for name, at, slope in (("query", read, query), ("own", read, own), ("key", looked, key), ("value", looked, value),
-                                ("near", ..., near), ("out", ..., seen[real].T @ off), ("bias", ..., off.sum(axis=0))):
+                                ("near", ..., near), ("out", ..., out), ("bias", ..., bias)):
             spread = self.spread[name][at] * 0.99 + 0.01 * slope ** 2
             self.spread[name][at] = spread
             getattr(model, name)[at] -= self.rate * slope / (np.sqrt(spread / (1 - 0.99 ** self.steps)) + 1e-8)
@@ -205,28 +272,32 @@ def train(pieces: np.ndarray, following: np.ndarray, length: np.ndarray, usual:
 
 
 def study(model: Attention, texts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]],
-          rows: int = 256, rate: float = 0.003, seed: int = 13) -> tuple[np.ndarray, np.ndarray]:
+          rows: int = 256, rate: float = 0.003, seed: int = 13) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Go on training a copy of ``model`` on ``texts``, groups of (pieces, following, length).
 
     Returns what ``joined`` needs, as sums that can be added up over many
-    calls: for each piece how often it was read, the change of its weights times
-    that number, and its credits; then the same for the weights that all share.
+    calls: the pieces read or predicted; for each of them how often it was read,
+    the change of its weights times that number, and its credits; then the same
+    for the weights that all share.
     """
     rng = np.random.default_rng(seed)
     learner = Learner(replace(model, **{n: getattr(model, n).copy() for n in BY_PIECE + COMMON}), rate)
-    read = np.zeros(len(model.own))
+    read, short = np.zeros(len(model.own)), np.min_scalar_type(len(model.own))
     for pieces, following, length in texts:
-        place, _ = windows(length)
+        span, _ = spans(length)
         read += np.bincount(pieces, minlength=len(read))
-        pieces = np.append(pieces, len(read) - 1)
-        for batch in np.array_split(rng.permutation(len(place)), -(-len(place) // rows)):
-            fresh = place[batch][:, BEFORE:]
-            learner.step(pieces[place[batch]], fresh >= 0, following[fresh[fresh >= 0]])
-    change = {n: getattr(learner.model, n) - getattr(model, n) for n in BY_PIECE + COMMON}
-    by_piece = np.column_stack([read, *[change[n] * read[:, None] for n in BY_PIECE],
-                                np.append(learner.credit, np.zeros((1, PARTS)), axis=0)])
-    common = np.concatenate([[1.0], *[change[n].ravel() for n in COMMON]]) * read.sum()
-    return by_piece.astype(np.float32), common.astype(np.float32)
+        # Short integers are sorted several times faster.
+        pieces, following = np.append(pieces, len(read) - 1).astype(short), following.astype(short)
+        for batch in np.array_split(rng.permutation(len(span)), -(-len(span) // rows)):
+            place = places(span[batch])
+            fresh = place[:, BEFORE:]
+            learner.step(pieces[place], fresh >= 0, following[fresh[fresh >= 0]])
+    met = np.flatnonzero((read[:-1] > 0) | learner.credit.any(axis=1))
+    often = read[met, None].astype(np.float32)
+    by_piece = np.concatenate([often, *[(getattr(learner.model, n)[met] - getattr(model, n)[met]) * often for n in BY_PIECE],
+                               learner.credit[met]], axis=1)
+    common = np.concatenate([[1.0], *[(getattr(learner.model, n) - getattr(model, n)).ravel() for n in COMMON]]) * read.sum()
+    return met, by_piece, common.astype(np.float32)
 
 
 def joined(model: Attention, by_piece: np.ndarray, common: np.ndarray, usual: np.ndarray) -> Attention:

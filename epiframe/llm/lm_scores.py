@@ -30,7 +30,7 @@ from epiframe.llm.common import byte_words, fold, read_table, stored
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words whose counts every task holds; rarer words are looked up by a join.
 HEAD = 1 << 17
-# Characters scored together, and distinct words remembered by a task: both bound memory.
+# Characters read or bytes of pieces scored together, and distinct words remembered by a task: both bound memory.
 CHUNK, REMEMBERED = 2_000_000, 400_000
 # Tasks that add up what others have learned; each holds its share of the model's tables.
 ADDERS = 16
@@ -90,12 +90,30 @@ def _chunks(texts: pd.Series, known: Words) -> Iterator[list[str | None]]:
 def _sequences(numbers: list[np.ndarray], known: Words, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pieces, the piece after each, and each text's length; ``end`` stands before and after every text."""
     pieces, size = known.pieces(np.concatenate(numbers))
+    return _between_ends(pieces, _lengths(numbers, size), end)
+
+
+def _lengths(numbers: list[np.ndarray], size: np.ndarray) -> np.ndarray:
+    """How many pieces each text has, from the ``size`` of its words."""
     owner = np.repeat(np.arange(len(numbers)), [len(x) for x in numbers])
-    length = np.bincount(owner, size, len(numbers)).astype(np.int64)
+    return np.bincount(owner, size, len(numbers)).astype(np.int64)
+
+
+def _between_ends(pieces: np.ndarray, length: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     stop = np.cumsum(length)
     return np.insert(pieces, stop - length, end), np.insert(pieces, stop, end), length + 1
 
 
+def _stored_sequences(texts: pd.Series, end: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The sequences of texts whose pieces were read before, about CHUNK bytes at a time."""
+    kind = np.min_scalar_type(end)
+    size = texts.map(len).to_numpy(np.int64)
+    parts = np.cumsum(size) // CHUNK
+    for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(parts)) + 1):
+        if len(part):
+            yield _between_ends(np.frombuffer(b"".join(texts.iloc[part]), kind), size[part] // kind.itemsize, end)
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n) over all of ``docs``; tasks add up their own words before the shuffle."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -148,7 +166,7 @@ def piece_counts(words: DataFrame, ranks: bytes) -> dict[int, int]:
 
 
 def learn_attention(docs: DataFrame, n_docs: int, words: DataFrame, ranks: bytes, rows: int = 4000, span: int = 256) -> Attention:
-    """Train on the whole text of every document.
+    """Train on the whole text of every document, whose pieces ``read_texts`` has found.
 
     The start is a fit to spans of at most ``span`` pieces from about ``rows``
     documents, chosen by a hash of their id.
@@ -161,17 +179,14 @@ def learn_attention(docs: DataFrame, n_docs: int, words: DataFrame, ranks: bytes
 
     @F.pandas_udf("array<int>")
     def cut(texts: pd.Series) -> pd.Series:
-        known = Words(ranks)
-
-        def one(text: str | None) -> np.ndarray:
-            pieces = np.concatenate([[end], known.pieces(known.numbers(byte_words(text)))[0], [end]])
-            known.forget()
+        def one(text: bytes) -> np.ndarray:
+            pieces = np.concatenate([[end], np.frombuffer(text, np.min_scalar_type(end)), [end]])
             at = int(np.random.default_rng(len(pieces)).integers(max(1, len(pieces) - span)))
             return pieces[at:at + span + 1].astype(np.int32)
         return texts.map(one)
 
     draw = F.pmod(F.xxhash64("doc_id", F.lit("span")), F.lit(1 << 30)) / float(1 << 30)
-    spans = docs.where(draw < rows / max(1, n_docs)).select(cut("text").alias("s"), draw.alias("draw")).orderBy("draw").limit(2 * rows).toPandas()["s"]
+    spans = docs.where(draw < rows / max(1, n_docs)).select(cut("pieces").alias("s"), draw.alias("draw")).orderBy("draw").limit(2 * rows).toPandas()["s"]
     spans = sorted((np.asarray(s, np.int64) for s in spans), key=lambda s: s.tobytes()) or [np.array([end, end])]
     usual /= usual.sum()
     return learn_all(docs, train(np.concatenate([s[:-1] for s in spans]), np.concatenate([s[1:] for s in spans]),
@@ -179,21 +194,20 @@ def learn_attention(docs: DataFrame, n_docs: int, words: DataFrame, ranks: bytes
 
 
 def learn_all(docs: DataFrame, model: Attention, usual: np.ndarray, ranks: bytes) -> Attention:
-    """Train ``model`` further on all of ``docs``: each task on its own documents, then their results are joined."""
+    """Train ``model`` further on all of ``docs``: each task on its own documents, then their results are joined.
+
+    Texts are read first unless ``docs`` have their pieces already.
+    """
     end = len(usual) - 1
+    if "pieces" not in docs.columns:
+        docs = read_texts(docs, ranks, {})
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = Words(ranks)
-        by_piece, common = study(model, (
-            _sequences([known.numbers(byte_words(t)) for t in texts], known, end)
-            for batch in batches for texts in _chunks(batch["text"], known)))
+        met, by_piece, common = study(model, (part for batch in batches for part in _stored_sequences(batch["pieces"], end)))
         if common[0]:
             yield pd.DataFrame({"piece": [-1], "sums": [common.tobytes()]})
-            # Pieces that the task neither read nor predicted have nothing to add.
-            met = np.flatnonzero(by_piece.any(axis=1))
             for i in range(0, len(met), 1024):
-                at = met[i:i + 1024]
-                yield pd.DataFrame({"piece": at, "sums": [by_piece[p].tobytes() for p in at]})
+                yield pd.DataFrame({"piece": met[i:i + 1024], "sums": [x.tobytes() for x in by_piece[i:i + 1024]]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
@@ -208,7 +222,7 @@ def learn_all(docs: DataFrame, model: Attention, usual: np.ndarray, ranks: bytes
             yield pd.DataFrame({"piece": list(total), "sums": [s.astype(np.float32).tobytes() for s in total.values()]})
 
     form = "piece int, sums binary"
-    sums = {r["piece"]: np.frombuffer(r["sums"], np.float32) for r in stored(docs.select("text").mapInPandas(
+    sums = {r["piece"]: np.frombuffer(r["sums"], np.float32) for r in stored(docs.select("pieces").mapInPandas(
         learn, form).repartition(ADDERS, "piece").mapInPandas(add, form), "learned").toLocalIterator()}
     if not sums:
         return model
@@ -219,18 +233,24 @@ def learn_all(docs: DataFrame, model: Attention, usual: np.ndarray, ranks: bytes
     return joined(model, by_piece, common, usual)
 
 
-def _scorer(model: Attention, ranks: bytes, head: dict[bytes, int]):
-    """Score texts, look up frequent words, and list the hashes of the others."""
-    end = len(model.mixture) - 1
+def read_texts(docs: DataFrame, ranks: bytes, head: dict[bytes, int]) -> DataFrame:
+    """Replace each text by its subword pieces and by what its words say.
 
-    def score(texts: list[str | None], known: Words) -> pd.DataFrame:
+    That is their number, how many are in ``head`` and what those add to the
+    word-frequency score, and the hashes of the others.
+    """
+    kind = np.min_scalar_type(len(_encoding(ranks)._mergeable_ranks))
+
+    def read(texts: list[str | None], known: Words) -> pd.DataFrame:
         numbers = [known.numbers(byte_words(t)) for t in texts]
         count = np.array([len(x) for x in numbers])
         flat = np.concatenate(numbers)
         owner = np.repeat(np.arange(len(texts)), count)
+        pieces, size = known.pieces(flat)
+        pieces, stop = pieces.astype(kind), np.cumsum(_lengths(numbers, size))
 
         words = np.array(list(known), object)
-        used = np.unique(flat)
+        used = np.flatnonzero(np.bincount(flat, minlength=len(words)))
         often = np.zeros(len(words))
         often[used] = [head.get(w, 0) for w in words[used]]
         rare = used[often[used] == 0]
@@ -239,18 +259,31 @@ def _scorer(model: Attention, ranks: bytes, head: dict[bytes, int]):
         often = often[flat]
         rare = flat[often == 0]
         return pd.DataFrame({
-            "score": model.log10(*_sequences(numbers, known, end)), "n_words": count,
+            "pieces": [pieces[a:b].tobytes() for a, b in zip([0, *stop[:-1]], stop, strict=True)], "n_words": count,
             "n_head": np.bincount(owner[often > 0], minlength=len(texts)),
             "head": np.bincount(owner, np.where(often > 0, np.log10(often + 0.5), math.log10(0.5)), len(texts)),
             "rare": np.split(hashes[rare], np.cumsum(np.bincount(owner[often == 0], minlength=len(texts)))[:-1])})
 
-    @F.pandas_udf("score double, n_words long, n_head long, head double, rare array<long>")
+    @F.pandas_udf("pieces binary, n_words long, n_head long, head double, rare array<long>")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = Words(ranks)
         for texts in batches:
-            out = [score(part, known) for part in _chunks(texts, known)]
+            out = [read(part, known) for part in _chunks(texts, known)]
             yield pd.concat(out, ignore_index=True) if out else pd.DataFrame(
-                columns=["score", "n_words", "n_head", "head", "rare"])
+                columns=["pieces", "n_words", "n_head", "head", "rare"])
+
+    others = [c for c in docs.columns if c != "text"]
+    return docs.select(*others, run("text").alias("_read")).select(*others, "_read.*")
+
+
+def _scorer(model: Attention):
+    """Score texts by their pieces."""
+    end = len(model.mixture) - 1
+
+    @F.pandas_udf("double")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series(np.concatenate([np.zeros(0), *[model.log10(*part) for part in _stored_sequences(texts, end)]]))
     return run
 
 
@@ -276,17 +309,16 @@ def scored_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     tokens, smooth = total + n_docs, 0.5 * (kinds + (n_docs > 0) + 1)
     often = F.col("n") >= frequent(words, HEAD)
     head = {r["word"].encode(): r["n"] for r in words.where(often).collect()}
-    model = learn_attention(learned, n_docs, words, ranks)
-
-    found = _scorer(model, ranks, head)("text")
-    scored = stored(docs.select("doc_id", "held_out", found.alias("s")).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "s.*"), "scored")
+    # Reading words and pieces costs about as much as scoring them, so it is done once for both passes over the texts.
+    read = stored(read_texts(docs, ranks, head).withColumn("row", F.monotonically_increasing_id()), "read")
+    model = learn_attention(read.where("not held_out"), n_docs, words, ranks)
+    scored = stored(read.select("row", "doc_id", "held_out", "n_words", "n_head", "head", _scorer(model)("pieces").alias("score")), "scored")
     # A rare word was counted as unseen; add what its own count makes up.
     rare = words.where(~often).select(F.xxhash64("word").alias("word"), "n")
-    made_up = scored.select("row", F.explode("rare").alias("word")).join(rare, "word").groupBy("row").agg(
+    made_up = read.select("row", F.explode("rare").alias("word")).join(rare, "word").groupBy("row").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10((F.col("n") + 0.5) / 0.5)).alias("more"))
     one_more = F.lit(int(n_docs > 0))
-    return scored.drop("rare").join(made_up, "row", "left").select(
+    return scored.join(made_up, "row", "left").select(
         "doc_id", "held_out", (F.col("n_words") + 1).alias("n_tokens"),
         (F.col("n_head") + F.coalesce("n_rare", F.lit(0)) + one_more).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
 
 from epiframe.llm import lm_scores
-from epiframe.llm.attention import BEFORE, FRESH, Attention, train, windows
+from epiframe.llm.attention import BEFORE, FRESH, PARTS, Attention, Learner, Scratch, _row_sums, train, windows
 from epiframe.llm.common import stored
 
 
@@ -58,6 +59,31 @@ def test_training_learns_a_pattern_that_needs_context():
     assert np.allclose(model.mixture.sum(axis=0), 1, atol=1e-3)
 
 
+def test_rows_are_added_up_by_piece():
+    rng = np.random.default_rng(5)
+    for n in (3, 16, 500):
+        rows, values = rng.zipf(1.3, n) % 40, rng.normal(size=(n, 5)).astype(np.float32)
+        expected = np.zeros((40, 5))
+        np.add.at(expected, rows, values)
+        at, sums = _row_sums(rows, values, Scratch())
+        assert at.tolist() == sorted(set(rows.tolist()))
+        assert np.allclose(sums, expected[at], atol=1e-4)
+
+
+def test_training_steps_use_their_memory_again():
+    rng = np.random.default_rng(6)
+    learner = Learner(Attention.start(np.full(50, 0.02), rng), 0.003)
+    window = rng.integers(0, 50, (256, BEFORE + FRESH))
+    real = np.ones((256, FRESH), bool)
+    step = lambda: learner.step(window, real, rng.integers(0, 50, real.size))
+    step()
+    tracemalloc.start()
+    step()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < real.size * PARTS * 4  # one table with the weight of each distribution at every place
+
+
 def test_word_scores_equal_plain_counts(spark, monkeypatch):
     monkeypatch.setattr(lm_scores, "HEAD", 20)
     rng = np.random.default_rng(3)
