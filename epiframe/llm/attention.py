@@ -20,10 +20,22 @@ WIDTH, PARTS = 16, 128
 MASKED = -1e4
 # Places predicted at once, so that their weights stay in the processor's cache.
 SLICE = 1024
+# Rows of a tall matrix multiplied at once: small products need no repacking and take half the time.
+TALL = 256
+# Rows added up by one small matrix product.
+BLOCK = 16
 # The network's weights: those with a row per piece, and those that all pieces share.
 BY_PIECE, COMMON = ("query", "key", "value", "own"), ("near", "out", "bias")
 
 
+def _exp(weight: np.ndarray) -> np.ndarray:
+    """Exponentials in place, of 60 at most."""
+    # Looking for the largest weight is much cheaper than capping all of them, which is hardly ever needed.
+    if not weight.max(initial=0) <= 60:
+        np.minimum(weight, 60, out=weight)
+    return np.exp(weight, out=weight)
+
+
 class Scratch(dict):
     """Arrays by name that are used again and again; fresh memory would cost more time than the arithmetic on it."""
 
@@ -109,43 +121,46 @@ class Attention:
         return np.where(back >= 0, self.near[np.maximum(back, 0)], np.float32(MASKED))
 
     def look(self, pieces: np.ndarray, room: Scratch) -> tuple:
-        """Attention of the fresh places of each window, its sums, and what they see."""
+        """Attention of the fresh places of each window, its sums, what they see elsewhere, and that with what they see in themselves."""
         fresh = pieces[:, BEFORE:]
         query, key, value = room.rows("query", self.query, fresh), room.rows("key", self.key, pieces), room.rows("value", self.value, pieces)
         weight = np.matmul(query, key.transpose(0, 2, 1), out=room("weight", *fresh.shape, pieces.shape[1]))
         weight += self.distance()
-        np.minimum(weight, 60, out=weight)
-        np.exp(weight, out=weight)
-        total = weight.sum(axis=2, keepdims=True) + np.float32(1e-30)
-        seen = np.matmul(weight, value, out=room("seen", *fresh.shape, WIDTH))
-        seen /= total
-        seen += room.rows("own", self.own, fresh)
-        return query, key, value, weight, total, seen
-
-    def predict(self, seen: np.ndarray, following: np.ndarray, room: Scratch) -> tuple[np.ndarray, ...]:
+        total = (_exp(weight).reshape(-1, pieces.shape[1]) @ np.ones(pieces.shape[1], np.float32)).reshape(*fresh.shape, 1) + np.float32(1e-30)
+        context = np.matmul(weight, value, out=room("context", *fresh.shape, WIDTH))
+        context /= total
+        own = room.rows("own", self.own, fresh)
+        return query, key, value, weight, total, context, np.add(context, own, out=own)
+
+    def predict(self, seen: np.ndarray, following: np.ndarray, favour: np.ndarray, room: Scratch) -> tuple[np.ndarray, ...]:
         """Weight of each distribution, the same times its entry for the next piece, and both sums.
 
-        The second sum over the first is the mixture's probability.
+        The second sum over the first is the mixture's probability.  The sums
+        count each distribution by its ``favour``, the weights themselves don't.
         """
-        part = np.matmul(seen, self.out, out=room("part", len(seen), PARTS))
-        part += self.bias
-        np.exp(np.minimum(part, 60, out=part), out=part)
+        part = room("part", len(seen), PARTS)
+        for i in range(0, len(seen), TALL):
+            np.matmul(seen[i:i + TALL], self.out, out=part[i:i + TALL])
+        _exp(part)
         earned = room.rows("earned", self.mixture, following)
         earned *= part
-        ones = np.ones(PARTS, np.float32)
-        return part, earned, part @ ones, earned @ ones
+        return part, earned, part @ favour, earned @ favour
+
+    def favour(self) -> np.ndarray:
+        """How much each distribution counts whatever is seen, 1 at most."""
+        return np.exp(self.bias - self.bias.max())
 
     def log10(self, pieces: np.ndarray, following: np.ndarray, length: np.ndarray, rows: int = SLICE // FRESH) -> np.ndarray:
         """Log10 probability of each sequence: ``following[i]`` comes after ``pieces[i]``."""
         span, _ = spans(length)
-        pieces = np.append(pieces, len(self.own) - 1)
+        pieces, favour = np.append(pieces, len(self.own) - 1), self.favour()
         chance, room = np.empty(len(following)), Scratch()
         for i in range(0, len(span), rows):
             at = places(span[i:i + rows])
             fresh = at[:, BEFORE:]
             real = fresh >= 0
             fresh = fresh[real]
-            total, earned = self.predict(self.look(pieces[at], room)[-1][real], following[fresh], room)[2:]
+            total, earned = self.predict(self.look(pieces[at], room)[-1][real], following[fresh], favour, room)[2:]
             chance[fresh] = earned / total
         return np.bincount(np.repeat(np.arange(len(length)), length), np.log10(chance), len(length))
 
@@ -156,21 +171,38 @@ def _row_sums(rows: np.ndarray, values: np.ndarray, room: Scratch) -> tuple[np.n
     return _sorted_sums(rows[order], room.rows("sorted", values, order), room)
 
 
-def _sorted_sums(rows: np.ndarray, values: np.ndarray, room: Scratch, block: int = 16) -> tuple[np.ndarray, np.ndarray]:
-    """The same for rows in order: matrix products add up each block, and what is left of them is few rows."""
+def _sorted_sums(rows: np.ndarray, values: np.ndarray, room: Scratch, scale: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The same for rows in order, each of the values times its ``scale``.
+
+    Matrix products add up each block; only the few rows that go on from one
+    block to the next have more than one sum then, and these are added up in turn.
+    """
     new = np.append(True, rows[1:] != rows[:-1])
-    whole = len(rows) // block * block
-    if whole:
-        first = new.copy()
-        first[:whole:block] = True
-        group = np.cumsum(first[:whole].reshape(-1, block), axis=1) - 1
-        member = (group[:, None] == np.arange(block)[:, None]).astype(np.float32)
-        sums = np.matmul(member, values[:whole].reshape(len(group), block, -1), out=room("sums", len(group), block, values.shape[1]))
-        sums = sums.reshape(whole, -1).take(np.flatnonzero(np.arange(block) <= group[:, -1:]), 0)
-        values, rows = np.concatenate([sums, values[whole:]]), np.concatenate([rows[:whole][first[:whole]], rows[whole:]])
-        new = np.append(True, rows[1:] != rows[:-1])
-    start = np.flatnonzero(new)
-    return rows[start], np.add.reduceat(values, start, axis=0)
+    if len(rows) < BLOCK:
+        start = np.flatnonzero(new)
+        return rows[start], np.add.reduceat(values if scale is None else values * scale[:, None], start, axis=0)
+    count = -(-len(rows) // BLOCK)
+    # The last block is filled up with places that count nothing.
+    first = np.zeros(count * BLOCK, bool)
+    first[:len(rows)] = new
+    first[::BLOCK] = True
+    group = np.cumsum(first, dtype=np.int32).reshape(count, BLOCK)
+    group -= group[:, :1].copy()
+    member = np.eye(BLOCK, dtype=np.float32).take(group, 0)
+    if scale is not None:
+        member.reshape(-1, BLOCK)[:len(rows)] *= scale[:, None]
+    sums, whole = room("sums", count * BLOCK, values.shape[1]), len(rows) // BLOCK
+    np.matmul(member[:whole].transpose(0, 2, 1), values[:whole * BLOCK].reshape(whole, BLOCK, -1), out=sums[:whole * BLOCK].reshape(whole, BLOCK, -1))
+    if whole < count:
+        rest = values[whole * BLOCK:]
+        np.matmul(member[whole, :len(rest)].T, rest, out=sums[whole * BLOCK:])
+    group += np.arange(0, count * BLOCK, BLOCK, dtype=np.int32)[:, None]
+    at, new, rows = group.ravel()[first], new[first[:len(rows)]], rows[first[:len(rows)]]
+    total, more = sums.take(at[new], 0), np.flatnonzero(~new)
+    if len(more):
+        again, further = _sorted_sums(rows[more], sums.take(at[more], 0), room)
+        total[np.searchsorted(rows[new], again)] += further
+    return rows[new], total
 
 
 def remixed(credit: np.ndarray, usual: np.ndarray) -> np.ndarray:
@@ -195,50 +227,66 @@ class Learner:
     def step(self, window: np.ndarray, real: np.ndarray, target: np.ndarray) -> None:
         """Learn the ``target`` pieces that follow the ``real`` ones among the fresh places of each window."""
         model, room = self.model, self.room
-        query, key, value, weight, total, seen = model.look(window, room)
-        weight /= total
+        query, key, value, weight, total, context, seen = model.look(window, room)
         # In order of their targets, places that earn credit for the same piece lie together.
         order = np.argsort(target, kind="stable")
         target, place = target[order], np.flatnonzero(real)[order]
         at_seen = room("at_seen", *seen.shape)
         at_seen[:] = 0
         out, bias = np.zeros_like(model.out), np.zeros_like(model.bias)
+        # The favour of each distribution is a factor of whole columns, so it can wait until these are added up.
+        favour = model.favour()
+        back_out = np.ascontiguousarray((model.out * favour).T)
         for i in range(0, len(target), SLICE):
             at, following = place[i:i + SLICE], target[i:i + SLICE]
             saw = room.rows("saw", seen.reshape(-1, WIDTH), at)
-            part, share, total, earned = model.predict(saw, following, room)
-            part /= total[:, None]
-            share /= earned[:, None]
-            rows, credit = _sorted_sums(following, share, room)
+            part, share, sums, earned = model.predict(saw, following, favour, room)
+            rows, credit = _sorted_sums(following, share, room, 1 / earned)
+            credit *= favour
             self.credit[rows] += credit
+            # Slopes are divided by the sums where rows are short.
+            share *= (sums / earned)[:, None]
             part -= share
-            at_seen.reshape(-1, WIDTH)[at] = part @ model.out.T
-            out += saw.T @ part
-            bias += np.ones(len(part), np.float32) @ part
+            each = 1 / sums
+            slope = part @ back_out
+            slope *= each[:, None]
+            at_seen.reshape(-1, WIDTH)[at] = slope
+            saw *= each[:, None]
+            for j in range(0, len(part), TALL):
+                out += saw[j:j + TALL].T @ part[j:j + TALL]
+            bias += each @ part
+        out *= favour
+        bias *= favour
         for slope in (at_seen, out, bias):
             slope /= len(target)
+        # Slopes of two tables side by side, as both have a row for the same pieces.
+        fresh, every = room("fresh", *seen.shape[:2], 2 * WIDTH), room("every", *window.shape, 2 * WIDTH + 1)
+        fresh[:, :, WIDTH:] = at_seen
+        # The attention's weights add up to ``total``, not to 1.
+        at_seen /= total
         at_weight = np.matmul(at_seen, value.transpose(0, 2, 1), out=room("at_weight", *weight.shape))
-        at_weight -= np.einsum("ijk,ijk->ij", weight, at_weight)[:, :, None]
+        at_weight -= np.einsum("ijk,ijk->ij", at_seen, context)[:, :, None]
         at_weight *= weight
         back = np.arange(BEFORE, BEFORE + FRESH)[:, None] - np.arange(BEFORE + FRESH)
         near = np.bincount(np.maximum(back, 0).ravel(), np.where(back >= 0, at_weight.sum(axis=0), 0).ravel(), BEFORE + FRESH)
-        # Slopes of two tables side by side, as both have a row for the same pieces.
-        fresh, every = room("fresh", *seen.shape[:2], 2 * WIDTH + 1), room("every", *window.shape, 2 * WIDTH + 1)
-        np.matmul(at_weight, key, out=fresh[:, :, :WIDTH + 1])
-        fresh[:, :, WIDTH + 1:] = at_seen
+        np.matmul(at_weight, key[:, :, :WIDTH], out=fresh[:, :, :WIDTH])
         np.matmul(at_weight.transpose(0, 2, 1), query, out=every[:, :, :WIDTH + 1])
         np.matmul(weight.transpose(0, 2, 1), at_seen, out=every[:, :, WIDTH + 1:])
-        read, fresh = _row_sums(window[:, BEFORE:].ravel(), fresh.reshape(-1, 2 * WIDTH + 1), room)
+        read, fresh = _row_sums(window[:, BEFORE:].ravel(), fresh.reshape(-1, 2 * WIDTH), room)
         looked, every = _row_sums(window.ravel(), every.reshape(-1, 2 * WIDTH + 1), room)
-        query, own, key, value = fresh[:, :WIDTH + 1], fresh[:, WIDTH + 1:], every[:, :WIDTH + 1], every[:, WIDTH + 1:]
-        query[:, -1] = 0
+        # The last column of the queries stays 1.
+        query, own, key, value = np.pad(fresh[:, :WIDTH], ((0, 0), (0, 1))), fresh[:, WIDTH:], every[:, :WIDTH + 1], every[:, WIDTH + 1:]
         key[looked == len(model.own) - 1] = 0
         self.steps += 1
         for name, at, slope in (("query", read, query), ("own", read, own), ("key", looked, key), ("value", looked, value),
                                 ("near", ..., near), ("out", ..., out), ("bias", ..., bias)):
-            spread = self.spread[name][at] * 0.99 + 0.01 * slope ** 2
+            spread = self.spread[name][at] * 0.99
+            spread += 0.01 * slope ** 2
             self.spread[name][at] = spread
-            getattr(model, name)[at] -= self.rate * slope / (np.sqrt(spread / (1 - 0.99 ** self.steps)) + 1e-8)
+            usual = np.sqrt(spread, out=spread)
+            usual *= (1 - 0.99 ** self.steps) ** -0.5
+            usual += 1e-8
+            getattr(model, name)[at] -= self.rate * slope / usual
 
 
 def train(pieces: np.ndarray, following: np.ndarray, length: np.ndarray, usual: np.ndarray,

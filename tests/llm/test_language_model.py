@@ -11,7 +11,8 @@ from collections import Counter
 import numpy as np
 
 from epiframe.llm import lm_scores
-from epiframe.llm.attention import BEFORE, FRESH, PARTS, Attention, Learner, Scratch, _row_sums, train, windows
+from epiframe.llm.attention import (BEFORE, BY_PIECE, COMMON, FRESH, PARTS, Attention, Learner, Scratch, _exp, _row_sums,
+                                    _sorted_sums, train, windows)
 from epiframe.llm.common import stored
 
 
@@ -70,6 +71,47 @@ def test_rows_are_added_up_by_piece():
         assert np.allclose(sums, expected[at], atol=1e-4)
 
 
+def test_sums_by_piece_take_a_factor_for_each_row():
+    rng = np.random.default_rng(7)
+    for n in (3, 16, 500):
+        rows, values, factor = np.sort(rng.zipf(1.3, n) % 40), rng.normal(size=(n, 5)).astype(np.float32), rng.random(n).astype(np.float32)
+        expected = np.zeros((40, 5))
+        np.add.at(expected, rows, values * factor[:, None])
+        at, sums = _sorted_sums(rows, values, Scratch(), factor)
+        assert at.tolist() == np.unique(rows).tolist()
+        assert np.allclose(sums, expected[at], atol=1e-4)
+
+
+def test_weights_are_capped_only_above_sixty():
+    assert np.allclose(_exp(np.array([0, 60, 61, 1000], np.float32)), np.exp([0, 60, 60, 60]), rtol=1e-5)
+
+
+def test_training_steps_follow_the_slope_of_the_score():
+    rng = np.random.default_rng(8)
+    model = Attention.start(rng.dirichlet(np.ones(12)), rng)
+    model.near, model.bias = (rng.normal(size=x.shape).astype(np.float32) for x in (model.near, model.bias))
+    length = np.array([3, 70])
+    pieces, after = rng.integers(0, 12, (2, length.sum()))
+    loss = lambda: -model.log10(pieces, after, length).sum() * math.log(10) / len(after)
+    expected = {}
+    for name in BY_PIECE + COMMON:
+        weights = getattr(model, name).reshape(-1)
+        for i in range(min(12, len(weights))):
+            kept, sides = weights[i], []
+            for step in (0.02, -0.02):
+                weights[i] = kept + step
+                sides.append(loss())
+            weights[i] = kept
+            expected[name, i] = (sides[0] - sides[1]) / 0.04
+    place, _ = windows(length)
+    fresh = place[:, BEFORE:]
+    learner = Learner(model, 0.003)
+    learner.step(np.append(pieces, 12)[place], fresh >= 0, after[fresh[fresh >= 0]])
+    for (name, i), slope in expected.items():
+        # After one step the spread is a hundredth of the squared slope.
+        assert math.isclose(math.sqrt(100 * learner.spread[name].reshape(-1)[i]), abs(slope), rel_tol=0.02, abs_tol=2e-4), (name, i)
+
+
 def test_training_steps_use_their_memory_again():
     rng = np.random.default_rng(6)
     learner = Learner(Attention.start(np.full(50, 0.02), rng), 0.003)
