@@ -317,9 +317,10 @@ def national_case_totals(case_series: DataFrame) -> DataFrame:
     name = lambda c: F.upper(trim_ws(F.col(c)))
     rows = case_series.where("cases is not null").select(
         name("country_region").alias("country"), F.nullif(name("province_state"), F.lit("")).alias("province"),
-        name("case_type").alias("case_type"), "date", F.struct("last_updated_date", "cases").alias("_row"))
+        name("case_type").alias("case_type"), "date", "last_updated_date", "cases")
     series = ["country", "case_type", "province"]
-    last = deal_out(rows, *series).groupBy(*series, "date").agg(F.max("_row")["cases"].alias("cases"))
+    # Update time and count are paired only after the rows are dealt out: plain columns take less room when shuffled.
+    last = deal_out(rows, *series).groupBy(*series, "date").agg(F.max(F.struct("last_updated_date", "cases"))["cases"].alias("cases"))
     place = Window.partitionBy(*series).orderBy("date")
     change = F.when(F.col("province").isNotNull(), F.col("cases") - F.coalesce(F.lag("cases").over(place), F.lit(0)))
     days = last.withColumn("_change", change).groupBy("country", "case_type", "date").agg(

@@ -23,6 +23,24 @@ def test_national_totals(spark):
         ("A", "DEATHS", day[3], 20, 20, 14), ("A", "OTHER", day[4], 1, None, 1)]
 
 
+def test_national_totals_of_odd_rows(spark):
+    day, later = dt.date(2021, 1, 1), NOON + dt.timedelta(days=1)
+    rows = [(None, "P", day, "Deaths", 5, NOON), ("A", "P", None, "Deaths", 2, NOON), ("A", "P", None, "Deaths", 1, later),
+            ("A", "P", day, None, 7, NOON), ("A", "P", day, "Deaths", 9, None), ("A", "P", day, "Deaths", 4, NOON), ("A", "P", day, "Deaths", 6, NOON)]
+    got = national_case_totals(spark.createDataFrame(rows, TABLES["case_series"])).collect()
+    assert {tuple(r) for r in got} == {
+        (None, "DEATHS", day, 5, None, 5), ("A", "DEATHS", None, 1, None, 1), ("A", None, day, 7, None, 7), ("A", "DEATHS", day, 6, None, 6)}
+    assert len(got) == 4
+    assert national_case_totals(spark.createDataFrame([], TABLES["case_series"])).collect() == []
+
+
+def test_case_rows_are_shuffled_as_plain_columns(spark, tmp_path):
+    spark.createDataFrame([("A", "P", dt.date(2021, 1, 1), "Deaths", 5, NOON)], TABLES["case_series"]).write.parquet(f"{tmp_path}/cases")
+    plan = national_case_totals(spark.read.parquet(f"{tmp_path}/cases"))._jdf.queryExecution().executedPlan().toString()
+    assert "struct(" in plan.split("REPARTITION_BY_NUM")[0]
+    assert "struct(" not in plan.split("REPARTITION_BY_NUM")[1]
+
+
 def test_name_audit(spark):
     frame = lambda *names: spark.createDataFrame([(n,) for n in names], "country string")
     stats = spark.createDataFrame([(n, 1.0, 1, NOON) for n in ("Aland", "ALAND", "Bora")], TABLES["country_stats"])
