figures_as_known: deal rows out by month instead of by day

Symptom: figures_as_known shuffled 202 MB for 42 MB of case rows, and more for each row as partitions grew in number: 252 MB for the same rows in 122 partitions.
Evidence: neighbouring days of a place went to different partitions, so rows that are nearly alike were no longer next to each other when the shuffle compressed them.
Fix: whole months of a place and counter are dealt out together. The month adds 8 bytes a row, so a partition now gets 850,000 rows instead of a million, also in the other queries that deal rows out.
Effect: at 1 GB of input CPU 1161 -> 1030 s, shuffle 2.75 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 6693 -> 5783 s, shuffle 20.88 -> 11.58 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.51 GB, longest task 32 -> 43 s, peak JVM execution memory of a task 839 -> 906 MB; with hot keys, at 1 GB of input CPU 1136 -> 1167 s, shuffle 2.71 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows dealt out to one partition on average; a task sorts them in about 200 MB.
-ROWS_A_PARTITION = 1_000_000
+ROWS_A_PARTITION = 850_000
 
 
 def collapse_daily_max(df: DataFrame, keys: Sequence[str | Column], date: str,
