@@ -132,3 +132,11 @@ def test_an_empty_list_restricts_nothing_where_a_list_is_optional(spark):
     rows = table(spark, "ecdc_global", [ecdc("Aland", 1, 9, 2, 100), ecdc("Borduria", 1, 4, 1, 100)])
     for countries, size in ((None, 2), ([], 2), (["aland"], 1), (["Nowhere"], 0)):
         assert ecdc_daily(rows, D(2021, 1, 1), D(2021, 1, 2), countries).count() == size
+
+
+def test_panel_shuffles_case_rows_as_plain_columns(spark, tmp_path):
+    table(spark, "case_series", [case("Aland", 1, "Deaths", 5, "North")]).write.parquet(f"{tmp_path}/cases")
+    none = [table(spark, t, []) for t in ("ecdc_global", "who_reports", "vaccinations", "travel_restrictions")]
+    panel = country_day_panel(spark.read.parquet(f"{tmp_path}/cases"), *none)
+    below = panel._jdf.queryExecution().executedPlan().toString().split("REPARTITION_BY_NUM")[1].split("FileScan")[0]
+    assert "last_updated_date" in below and "struct(" not in below
